@@ -16,7 +16,8 @@ def _dummy(column: str) -> str:
 _JOINED = f"""
 joined AS (
     SELECT sale_id, purchase_date AT TIME ZONE 'UTC' AS purchased, s.age, gender, location,
-        category, is_returned, nullif(amount, 'NaN') AS amount, nullif(discount, 'NaN') AS discount,
+        category, is_returned, if(isnan(amount), NULL, amount) AS amount,
+        if(isnan(discount), NULL, discount) AS discount,
         {_number("c.age", "age_customer")}, {_number("c.household_size", "household_size")},
         {_number("c.annual_income", "annual_income")},
         {_number("c.tenure_months", "tenure_months")}, {_number("p.list_price", "list_price")},

@@ -21,7 +21,7 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
         for table in Path(data_dir).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
             database.execute(f"CREATE VIEW {table.stem} AS FROM '{files}'")
-        return database.execute(sql).to_arrow_table()
+        return database.sql(sql).to_arrow_table()
 
 
 def table_of(name: str, rows: Iterable[dict | tuple], schema: str | None = None) -> pa.Table:
