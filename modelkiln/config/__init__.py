@@ -1,4 +1,4 @@
-"""Monitoring and relabelling rules, from the files shipped here or from a file of the same form."""
+"""Rules and training settings, from the files shipped here or from a file of the same form."""
 
 import tomllib
 from dataclasses import dataclass
@@ -6,12 +6,15 @@ from importlib.resources import files
 
 from pyspark.sql import SparkSession
 
+from modelkiln.models.epochs import Settings
 from modelkiln.operators.alerts import AlertRule
 from modelkiln.operators.relabel import ACTIONS, Rule
 from modelkiln.operators.signals import Panel, Signal
 from modelkiln.operators.timeseries import Grid
 from modelkiln.sources.documents import read_document
 
+_NET_SIZES = ("hidden_size", "output_size", "image_size")
+
 
 @dataclass(frozen=True)
 class Monitoring:
@@ -55,3 +58,15 @@ def load_relabelling(spark: SparkSession, location: str | None = None) -> dict[s
 
     rules = {name: rule(**fields) for name, fields in document["rules"].items()}
     return {job: [rules[name] for name in names] for job, names in document["jobs"].items()}
+
+
+def load_training(
+    spark: SparkSession, kind: str, location: str | None = None
+) -> tuple[Settings, dict]:
+    """The settings and sizes for a kind of net; values at ``location`` replace the standard ones."""
+    standard, own = _read(spark, None, "training.toml"), _read(spark, location, "training.toml")
+    values = {**standard[kind], **own.get(kind, own)}
+    if unknown := sorted(values.keys() - standard[kind].keys()):
+        raise ValueError(f"Unknown settings {unknown} in {location}")
+    sizes = {name: values.pop(name) for name in _NET_SIZES if name in values}
+    return Settings(**values), {"model_type": kind, **sizes}

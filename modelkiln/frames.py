@@ -1,6 +1,7 @@
-"""Helpers for reusing, spreading, broadcasting and collecting DataFrames safely."""
+"""Helpers for reusing, dividing, broadcasting and collecting DataFrames safely."""
 
 import json
+import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -10,7 +11,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from modelkiln.session import shared_folder
+from modelkiln.session import scratch_folder, shared_folder
 
 CONCURRENT_ACTIONS = 8
 
@@ -21,6 +22,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Like ``materialize``, but as Parquet, so that later passes read only what they need."""
+    folder = scratch_folder(rows.sparkSession, "stage")
+    rows.write.parquet(folder, partitionBy=list(partition_by))
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block; lost partitions are recomputed."""
@@ -31,13 +39,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that is small in bytes but costly per row.
-
-    A scan that already has a partition per core is left alone, so large inputs are not shuffled.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+def task_count(spark: SparkSession, n_rows: int, fewest: int, most: int) -> int:
+    """Into how many tasks to cut costly rows: one per core, of ``fewest`` to ``most`` rows each."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(1, min(cores, n_rows // fewest), math.ceil(n_rows / most))
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = 500_000) -> DataFrame:

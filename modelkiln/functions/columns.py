@@ -1,6 +1,6 @@
 """Small building blocks for column expressions."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_, or_
 
@@ -13,13 +13,17 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once per row and use it any number of times in ``body``.
+def let(values: Column | Sequence[Column], body: Callable[..., Column]) -> Column:
+    """Evaluate one or more ``values`` once per row and use them any number of times in ``body``.
 
     Spark does not share common subexpressions inside array lambdas, so a costly value that is
     simply named there would be computed again for every element.
     """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    if isinstance(values, Column):
+        return F.transform(F.array(values), lambda bound: body(bound))[0]
+    fields = {f"_{number}": value for number, value in enumerate(values)}
+    packed = F.struct(*(value.alias(name) for name, value in fields.items()))
+    return let(packed, lambda bound: body(*(bound[name] for name in fields)))
 
 
 def all_of(conditions: Iterable[Column]) -> Column:

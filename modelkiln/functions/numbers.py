@@ -1,5 +1,6 @@
 """Arithmetic and number parsing that treat bad values as missing."""
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -43,3 +44,8 @@ def settled(value: Column | str) -> Column:
 def draw(seed: int, *identity: Column | str) -> Column:
     """A uniform 64-bit number that depends only on the seed and the identifying columns."""
     return F.xxhash64(F.lit(seed).cast("bigint"), *identity)
+
+
+def generator(*draws: int) -> np.random.Generator:
+    """Random numbers for use inside a task, which depend on nothing but the given draws."""
+    return np.random.default_rng([value % 2**64 for value in draws])

@@ -4,3 +4,35 @@
 a new folder under ``spark.checkpoint.dir``. The ``*_sql`` modules state the same results in plain
 DuckDB SQL, and the tests hold the jobs to them.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+TOPICS = (
+    "sales",
+    "examples",
+    "datasets",
+    "images",
+    "trees",
+    "nets",
+    "evaluation",
+    "history",
+    "tracking",
+    "monitoring",
+    "traffic",
+)
+
+
+def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All those functions by name, topic by topic."""
+    return {
+        name: function
+        for topic in TOPICS
+        for name, function in vars(import_module(f"{__name__}.{topic}")).items()
+        if inspect.isfunction(function)
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    }

@@ -13,7 +13,7 @@ names what a storage life-cycle rule may remove once running readers have finish
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from modelkiln.frames import cached
-from modelkiln.functions.columns import all_of
+from modelkiln.functions.columns import all_of, quoted
 from modelkiln.sources import documents
 
 _FORMAT_OPTIONS = {
@@ -53,10 +53,12 @@ class Table:
         location: str,
         file_format: str = "parquet",
         partition_by: Sequence[str] = (),
+        options: Mapping[str, str] = {},
     ):
         self.spark = spark
         self.location = location.rstrip("/")
         self._layout = {"format": file_format, "partition_by": list(partition_by)}
+        self._options = options
 
     def exists(self) -> bool:
         """Whether anything has been committed, be it no rows."""
@@ -172,7 +174,7 @@ class Table:
             .format(commit["format"])
             .options(basePath=data, **_FORMAT_OPTIONS[commit["format"]])
             .load([f"{data}/{path}" for path in paths])
-            .select(*schema.names)
+            .select(*map(quoted, schema.names))
         )
 
     def _paths_without(self, commit: dict, files: set[str]) -> list[str]:
@@ -185,9 +187,9 @@ class Table:
     def _commit(self, base: dict, kept_paths: list[str], rows: DataFrame) -> "Table":
         folder = f"write_id=w{uuid.uuid4().hex}"
         (
-            rows.select(*StructType.fromJson(base["schema"]).names)
+            rows.select(*map(quoted, StructType.fromJson(base["schema"]).names))
             .write.format(base["format"])
-            .options(**_FORMAT_OPTIONS[base["format"]])
+            .options(**{**_FORMAT_OPTIONS[base["format"]], **self._options})
             .partitionBy(*base["partition_by"])
             .save(f"{self.location}/data/{folder}")
         )
