@@ -68,7 +68,8 @@ def _pick_columns(
 
 def _parse_csv(text: Column, target: str, features: Sequence[str] | None) -> Column:
     def unquoted(name: Column) -> Column:
-        return F.regexp_replace(name, '"("?)', "$1")
+        inner = F.regexp_replace(F.substr(name, F.lit(2)), '"("?)', "$1")
+        return F.when(name.startswith('"'), inner).otherwise(name)
 
     def numbers(line: Column) -> Column:
         return F.transform(F.split(line, ","), lambda cell: cell.try_cast("double"))
@@ -103,7 +104,7 @@ def _parse_json(text: Column, target: str, features: Sequence[str] | None) -> Co
             F.when(data.isNull(), malformed)
             .when(uneven, _rejected("rows of uneven length"))
             .when(F.array_size(targets) != F.size(data), _rejected("not one target per row"))
-            .otherwise(_accepted(data, targets, targets.isNotNull()))
+            .otherwise(_accepted(data, F.coalesce(targets, F.array()), targets.isNotNull()))
         )
 
     def from_members(members: Column) -> Column:

@@ -7,10 +7,11 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from modelkiln.sources.published import Table
 from modelkiln.sources.tables import SCHEMAS
 
 
@@ -78,3 +79,24 @@ def assert_same(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
     assert found.column_names == wanted.column_names
     assert [kind.id for kind in found.schema.types] == [kind.id for kind in wanted.schema.types]
     assert_rows(*([tuple(row.values()) for row in table.to_pylist()] for table in (found, wanted)))
+
+
+def read_input(data_dir: str, name: str) -> list[dict]:
+    """The rows of an input table, read without Spark."""
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
+def stored_files(data_dir: str, folder: str) -> dict[str, bytes]:
+    """The contents of the stored files under one folder, by path."""
+    files = {row["path"]: row["content"] for row in read_input(data_dir, "stored_files")}
+    return {path: content for path, content in files.items() if path.startswith(f"{folder}/")}
+
+
+def frame(spark: SparkSession, name: str, rows: Iterable[dict | tuple]) -> DataFrame:
+    """Rows of an input table as a DataFrame."""
+    return spark.createDataFrame(table_of(name, rows), SCHEMAS[name])
+
+
+def published(spark: SparkSession, location: str | Path) -> list[dict]:
+    """The rows of a published table."""
+    return records(Table(spark, str(location)).read())
