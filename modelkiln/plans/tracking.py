@@ -55,7 +55,7 @@ class TrackingStore:
                 (self.metric_history, ops.metric_calls(known), ["call_id"], lambda c: c.distinct()),
             )
             concurrently(load.sparkSession, *(partial(Table.merge, *merge) for merge in merges))
-            self.held.replace(calls.join(started, "run_id", "left_anti"))
+            self.held.replace(calls.join(started, "run_id", "left_anti").distinct())
 
     def contents(self) -> DataFrame:
         """A row for each run's name and for each of its parameters, tags and metrics."""

@@ -36,6 +36,9 @@ _FORMAT_OPTIONS = {
     },
 }
 
+# Without a null mark of its own, the CSV reader takes a quoted empty text for null.
+_UNUSED_NULL_MARK = "\x00"
+
 
 def _relative(file_url: str) -> str:
     return unquote(re.match(r".*/(write_id=.*)", file_url)[1])
@@ -172,7 +175,8 @@ class Table:
         return (
             self.spark.read.schema(schema)
             .format(commit["format"])
-            .options(basePath=data, **_FORMAT_OPTIONS[commit["format"]])
+            .options(basePath=data, nullValue=_UNUSED_NULL_MARK)
+            .options(**_FORMAT_OPTIONS[commit["format"]])
             .load([f"{data}/{path}" for path in paths])
             .select(*map(quoted, schema.names))
         )
