@@ -45,6 +45,15 @@ def task_count(spark: SparkSession, n_rows: int, fewest: int, most: int) -> int:
     return max(1, min(cores, n_rows // fewest), math.ceil(n_rows / most))
 
 
+def for_hot_keys(aggregate: DataFrame) -> DataFrame:
+    """Prepare an aggregate for being joined, on its own keys, to rows in which some keys are hot.
+
+    Spark splits a hot partition only if both sides of the join come straight from a shuffle. Left
+    as it is, the aggregate would be joined where it lies, and a hot key would go to one task.
+    """
+    return aggregate.hint("rebalance")
+
+
 def broadcast_if_small(rows: DataFrame, max_rows: int = 500_000) -> DataFrame:
     """Prepare narrow ``rows`` for joining: broadcast within ``max_rows``, shuffled beyond."""
     head = rows.limit(max_rows + 1).toArrow()

@@ -24,9 +24,11 @@ def label(labels: Column, name: str) -> Column:
     return F.coalesce(labels[name], F.lit(""))
 
 
-def label_key(labels: Column) -> Column:
-    """The label key of a map."""
+def label_key(labels: Column, defaults: Mapping[str, str] = {}) -> Column:
+    """The label key of a map, with each of the ``defaults`` that the map lacks."""
     pairs = F.zip_with(F.map_keys(labels), F.map_values(labels), _pair)
+    for name, value in defaults.items():
+        pairs = F.array_append(pairs, F.when(label(labels, name) == "", name + _AFTER_NAME + value))
     return F.concat_ws(_AFTER_PAIR, F.sort_array(pairs))
 
 
@@ -52,11 +54,3 @@ def key_text(key: Column | str) -> Column:
 def overlay(base: Column, changes: Column) -> Column:
     """``base`` with the labels that are present in ``changes`` set to their values there."""
     return F.map_zip_with(base, changes, lambda _, old, new: F.when(new != "", new).otherwise(old))
-
-
-def with_defaults(labels: Column, defaults: Mapping[str, str]) -> Column:
-    """Add each default label to the label sets that lack it."""
-    if not defaults:
-        return labels
-    entries = [F.lit(text) for pair in defaults.items() for text in pair]
-    return overlay(F.create_map(*entries), labels)

@@ -77,6 +77,8 @@ def running(
         inside[name] = aggregate(spec.value).over(_window(slice_keys, order, spec.rows))
         combined[name] = combine(F.col(f"_carried_{name}"), F.col(name))
 
+    if by_range and sliced.rdd.getNumPartitions() == 1:
+        return sliced.withColumns(inside).drop("_slice")
     n_slices = F.count("*").over(_window(keys, [], "all"))
     carries = (
         sliced.groupBy(*slice_keys)

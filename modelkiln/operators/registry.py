@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from modelkiln.frames import for_hot_keys
 from modelkiln.operators import tracking
 from modelkiln.operators.ordering import Running, running
 from modelkiln.operators.tracking import CALL_ORDER
@@ -146,10 +147,11 @@ def plan_promotions(versions: DataFrame, log: DataFrame, metric: str = "f1") ->
     """
     active = tracking.runs(log).where("active")
     scores = tracking.metrics(log, [metric]).join(active, "run_id", "left_semi")
-    scored = versions.join(scores.selectExpr("run_id", "value AS score"), "run_id", "left")
+    scores = scores.selectExpr("run_id", "value AS score")
+    scored = versions.join(for_hot_keys(scores), "run_id", "left")
     best = scored.where("score IS NOT NULL").groupBy("model_name")
     best = best.agg(F.max_by("version", F.struct("score", "version")).alias("best"))
-    return scored.join(best, "model_name", "left").selectExpr(
+    return scored.join(for_hot_keys(best), "model_name", "left").selectExpr(
         "model_name",
         "version",
         "run_id",

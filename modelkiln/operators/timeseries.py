@@ -75,39 +75,46 @@ def distinct_samples(samples: DataFrame) -> DataFrame:
     return usable_samples(samples).groupBy(*SERIES, "ts").agg(F.max("value").alias("value"))
 
 
+def _steps(first: str, last: str) -> str:
+    return f"if({first} <= {last}, sequence({first}, {last}), array())"
+
+
 def _linked_samples(samples: DataFrame, grid: Grid) -> DataFrame:
     """Each sample once per block that sees it, with the steps of that block at which it matters.
 
-    From ``from_step`` on, it is the series' latest sample up to ``latest_until``, and it shares the
-    window with its predecessor up to ``paired_until``. ``rise`` is the counter's growth since then;
-    a counter that fell has restarted from 0.
+    A sample is in the window from ``from_step`` to ``until``. It is the latest one up to
+    ``latest_until``, and its predecessor is in the window too up to ``paired_until``. A counter that
+    fell has restarted from 0; up to ``restarted_until`` the window shows it doing so before or at
+    this sample.
     """
     size, reach = grid.block_steps, grid.reach
     blocks = f"explode(sequence(floor(first / {size}), floor((first + {reach}) / {size})))"
-    in_order = Window.partitionBy(*_BLOCK).orderBy("ts")
-    block_end = f"block * {size} + {size - 1}"
+    in_order = Window.partitionBy(*_BLOCK).orderBy("micros")
+    neighbours = {
+        "number": F.row_number(),
+        "previous_value": F.lag("value"),
+        "previous_micros": F.lag("micros"),
+        "paired_until": F.lag(F.col("first") + reach),
+        "next_value": F.lead("value"),
+        "next_first": F.lead("first"),
+    }
+    restart = F.max(F.expr("if(value < previous_value, paired_until, NULL)"))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    rise = "if(value < previous_value, value, value - previous_value)"
     return (
         distinct_samples(samples)
-        .withColumn("first", grid.first_step("ts"))
+        .select(*SERIES, "value", F.unix_micros("ts"), grid.first_step("ts"))
+        .toDF(*SERIES, "value", "micros", "first")
         .withColumn("block", F.expr(blocks))
         .withColumn("block_hash", F.xxhash64("block", *SERIES))
-        .withColumns(
-            {
-                "previous_value": F.lag("value").over(in_order),
-                "previous_ts": F.lag("ts").over(in_order),
-                "next_first": F.lead("first").over(in_order),
-            }
-        )
-        .withColumn("previous_first", grid.first_step("previous_ts"))
+        .withColumns({name: value.over(in_order) for name, value in neighbours.items()})
+        .withColumn("restarted_until", restart.over(so_far))
         .selectExpr(
-            *_BLOCK,
-            "ts",
-            "value",
-            "if(value < previous_value, value, value - previous_value) AS rise",
-            "unix_micros(ts) - unix_micros(previous_ts) AS micros",
+            "*",
+            f"{rise} / ((micros - previous_micros) / {MICROS_PER_SECOND}) AS slope",
             f"greatest(first, block * {size}) AS from_step",
-            f"least(first + {reach}, next_first - 1, {block_end}) AS latest_until",
-            f"nvl2(previous_ts, least(previous_first + {reach}, {block_end}), NULL) paired_until",
+            f"least(first + {reach}, block * {size} + {size - 1}) AS until",
+            "least(until, next_first - 1) AS latest_until",
         )
     )
 
@@ -119,14 +126,8 @@ def latest_values(samples: DataFrame, grid: Grid = Grid()) -> DataFrame:
     """
     return (
         _linked_samples(samples, grid)
-        .where("from_step <= latest_until")
-        .withColumn("step", F.expr("explode(sequence(from_step, latest_until))"))
-        .selectExpr(
-            *SERIES,
-            "step",
-            "value",
-            f"if(step <= paired_until, rise / (micros / {MICROS_PER_SECOND}), NULL) AS slope",
-        )
+        .withColumn("step", F.explode(F.expr(_steps("from_step", "latest_until"))))
+        .selectExpr(*SERIES, "step", "value", "if(step <= paired_until, slope, NULL) AS slope")
     )
 
 
@@ -134,21 +135,27 @@ def window_rates(samples: DataFrame, grid: Grid = Grid()) -> DataFrame:
     """Per counter series and ``step`` with two samples in the window, how fast it grew.
 
     ``rate`` runs from the window's first sample to its last, without extrapolation, and ``irate``
-    covers only the last two. Each window adds up its own rises, so that an outlier cannot blur
-    later windows; that sum stays inside the task that holds the block.
+    covers only the last two. The rises between restarts add up to a difference, so a window needs
+    only its oldest sample and its *peaks*: the latest sample and any just before a restart. A sample
+    thus goes to about two windows, however many hold it.
     """
+    as_peak = _steps("from_step", "peak_until")
+    as_oldest = _steps("greatest(from_step, peak_until + 1, paired_until + 1)", "until")
+    first_peak = "max(if(step <= peak_until AND (step <= restarted_until) IS NOT TRUE, value, NULL))"
+    later_peaks = "sum(if(step <= peak_until AND step <= restarted_until, value, 0))"
     return (
         _linked_samples(samples, grid)
-        .where("from_step <= paired_until")
-        .withColumn("step", F.expr("explode(sequence(from_step, paired_until))"))
+        .withColumn("peak_until", F.expr("if(next_value < value, until, latest_until)"))
+        .withColumn("step", F.expr(f"explode(concat({as_peak}, {as_oldest}))"))
         .groupBy(*_BLOCK, "step")
         .agg(
-            F.expr("count(*) + 1 AS n_samples"),
-            F.expr("sum(rise) AS increase"),
-            F.expr(f"sum(rise) / (sum(micros) / {MICROS_PER_SECOND}) AS rate"),
-            F.expr(f"max_by(rise / (micros / {MICROS_PER_SECOND}), ts) AS irate"),
+            F.expr("max(number) - min(number) + 1L AS n_samples"),
+            F.expr(f"({first_peak} - min_by(value, number)) + {later_peaks} AS increase"),
+            F.expr(f"(max(micros) - min(micros)) / {MICROS_PER_SECOND} AS seconds"),
+            F.expr("max_by(slope, number) AS irate"),
         )
-        .drop("block_hash", "block")
+        .where("n_samples > 1")
+        .selectExpr(*SERIES, "step", "n_samples", "increase", "increase / seconds AS rate", "irate")
     )
 
 

@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelkiln.frames import concurrently, materialize
+from modelkiln.frames import concurrently, for_hot_keys, materialize
 from modelkiln.operators import evaluation, gates, traffic
 from modelkiln.sources.published import publish
 from modelkiln.sources.tables import read_files, read_table
@@ -38,10 +38,11 @@ def package_models(
         "classification_report",
     )
     evaluations = gates.approvals(outcomes, gate_metric, threshold).join(reports, "run_id")
+    evaluations = evaluations.select("run_id", summary.alias("evaluation"))
     models = materialize(
         gates.model_documents(read_files(spark, files, "models"))
         .withColumn("run_id", F.col("document")["run_id"].cast("string"))
-        .join(evaluations.select("run_id", summary.alias("evaluation")), "run_id", "left")
+        .join(for_hot_keys(evaluations), "run_id", "left")
     )
 
     added = {

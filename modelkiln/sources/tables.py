@@ -34,6 +34,9 @@ SCHEMAS = {
         uri string, headers map<string, string>, status int, duration_ms double, body string""",
 }
 
+# A stream works off a backlog in batches of this size, so that a stop loses little work.
+BATCH_BYTES = 2**38
+
 _FORMATS = {".csv": "csv", ".json": "json", ".jsonl": "json", ".orc": "orc"}
 _TEXT_OPTIONS = {"header": "true", "escape": '"', "timeZone": "UTC"}
 
@@ -115,13 +118,10 @@ def read_database(
     )
 
 
-def read_stream(
-    spark: SparkSession, location: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def read_stream(spark: SparkSession, location: str, name: str) -> DataFrame:
     """Follow a file, or the files arriving in a folder, with the declared schema of ``name``."""
     reader = spark.readStream.schema(SCHEMAS[name]).format(_format(location))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     # The file source refuses a plain path to a single file, but accepts a pattern for it.
     parent, slash, last = location.rstrip("/").rpartition("/")
     return reader.load(f"{parent}{slash}{{{last}}}", **_TEXT_OPTIONS)

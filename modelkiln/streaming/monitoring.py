@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from modelkiln.config import load_monitoring
 from modelkiln.frames import concurrently
 from modelkiln.functions.columns import any_of
-from modelkiln.functions.labels import key_text, label_key, with_defaults
+from modelkiln.functions.labels import key_text, label_key
 from modelkiln.functions.times import utc_day
 from modelkiln.operators import alerts, timeseries
 from modelkiln.operators.timeseries import SERIES
@@ -53,7 +53,7 @@ def ingest_samples(
         )
 
     def keyed(rows: DataFrame) -> DataFrame:
-        key = label_key(with_defaults(F.col("labels"), external_labels))
+        key = label_key(F.col("labels"), external_labels)
         return rows.withColumns({"label_key": key, "day": utc_day("ts")}).drop("labels")
 
     run_batches(read_stream(spark, samples, "metric_samples"), apply, output, every)

@@ -28,10 +28,11 @@ def follow_predictions(
     table = Table(spark, f"{output}/predictions", partition_by=["day", "ok"])
 
     def apply(batch: DataFrame) -> None:
+        new = batch.distinct()
         if table.exists():
             answered = table.read().where(near("ts", touched_spans(batch), 0, 0))
-            batch = batch.join(answered.where("row_no <= 0"), "request_id", "left_anti")
-        vectors = request_vectors(batch.distinct(), model.config["input_size"])
+            new = new.join(answered.where("row_no <= 0"), "request_id", "left_anti")
+        vectors = request_vectors(new, model.config["input_size"])
         scored = score_vectors(vectors, model, F.col("features"))
         kept = scored.select("request_id", "row_no", *PREDICTION, "ts", "service", "reason", "body")
         table.append(kept.withColumns({"day": utc_day("ts"), "ok": F.isnull("reason")}))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelkiln.frames import cached
+from modelkiln.frames import cached, for_hot_keys
 from modelkiln.functions.times import period_number, utc_day
 from modelkiln.operators import traffic
 from modelkiln.operators.timeseries import Grid
@@ -59,7 +59,7 @@ def _anchors(batch: DataFrame, marks: DataFrame) -> DataFrame:
 
 def _after_anchor(rows: DataFrame, anchors: DataFrame, ts: str, request_id: str) -> DataFrame:
     later = f"anchor IS NULL OR struct({ts} AS ts, {request_id} AS request_id) > anchor"
-    return rows.join(anchors, "pod").where(later).select(*rows.columns)
+    return rows.join(for_hot_keys(anchors), "pod").where(later).select(*rows.columns)
 
 
 def follow_ejections(

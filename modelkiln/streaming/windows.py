@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelkiln.frames import cached
+from modelkiln.frames import cached, for_hot_keys
 from modelkiln.functions.times import SECONDS_PER_DAY, period_number, utc_day
 from modelkiln.sources.published import Table
 from modelkiln.streaming.runner import run_batches
@@ -82,7 +82,7 @@ def maintain_windows(
             context = context.where(near("ts", spans, reach_seconds, reach_seconds))
             touched = batch.select(*keys).distinct() if keys else None
             if keys:
-                context = context.join(touched, list(keys), "left_semi")
+                context = context.join(for_hot_keys(touched), list(keys), "left_semi")
             affected = near(time_column, spans, 0, reach_seconds)
             results.rewrite(dated_results(context).where(affected), affected, touched)
 
