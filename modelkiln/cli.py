@@ -25,6 +25,7 @@ from modelkiln.plans import (
     sales_etl,
     sales_training,
     tracking,
+    tree_scoring,
     tree_training,
 )
 from modelkiln.session import build_session
@@ -74,7 +75,8 @@ COMMANDS = {
     "train-dense-net": net_training.train_dense_net,
     "train-convolutional-net": net_training.train_convolutional_net,
     "continue-training": net_training.continue_training,
-    "predict": tree_training.predict,
+    "predict": tree_scoring.predict,
+    "predict-registered": tree_scoring.predict_registered,
     "score-datasets": inference.score_datasets,
     "score-vectors": inference.score_vector_files,
     "score-images": inference.score_image_folder,
@@ -86,9 +88,12 @@ COMMANDS = {
     "threshold-tables": reports.write_threshold_tables,
     "package-models": release.package_models,
     "validate-models": release.validate_for_release,
+    "best-runs": tracking.best_runs,
     "compare-runs": tracking.compare_runs,
     "record-winners": tracking.record_daily_winners,
     "log-evaluations": tracking.log_evaluations,
+    "register-model": registry.register_model,
+    "move-version": registry.move_version,
     "update-registry": registry.update_registry,
     "promote-best": registry.promote_best,
     "resolve-model": registry.resolve_model,
@@ -138,10 +143,10 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="modelkiln")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, job in COMMANDS.items():
-        description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        text = inspect.getdoc(job).replace("``", "")
+        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
         _add_options(command, job)
-        command.add_argument("--result", help="publish the result here instead of showing its start")
+        command.add_argument("--result", help="publish the result here instead of showing it")
     return parser
 
 

@@ -63,7 +63,7 @@ def load_relabelling(spark: SparkSession, location: str | None = None) -> dict[s
 def load_training(
     spark: SparkSession, kind: str, location: str | None = None
 ) -> tuple[Settings, dict]:
-    """The settings and sizes for a kind of net; values at ``location`` replace the standard ones."""
+    """The settings and sizes for a kind of net; those at ``location`` replace the standard ones."""
     standard, own = _read(spark, None, "training.toml"), _read(spark, location, "training.toml")
     values = {**standard[kind], **own.get(kind, own)}
     if unknown := sorted(values.keys() - standard[kind].keys()):

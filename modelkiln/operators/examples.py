@@ -1,6 +1,6 @@
 """Numeric training tables: a ``row_id``, a ``target``, and features in all other columns."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelkiln.frames import materialize
@@ -18,7 +18,7 @@ def feature_names(examples: DataFrame) -> list[str]:
 
 
 def with_row_id(table: DataFrame) -> DataFrame:
-    """Give ids to a table that has none. They are checkpointed, so that retries cannot move them."""
+    """Give ids to a table that has none. They are checkpointed, so retries cannot move them."""
     if ROW_ID in table.columns:
         return table.withColumn(ROW_ID, F.col(ROW_ID).cast("bigint"))
     return materialize(table.withColumn(ROW_ID, F.monotonically_increasing_id()))
@@ -31,6 +31,14 @@ def as_examples(table: DataFrame, target: str = TARGET) -> DataFrame:
     return with_row_id(renamed.withColumn(TARGET, F.col(TARGET).cast("int")))
 
 
+def from_vectors(rows: DataFrame) -> DataFrame:
+    """The rows of one dataset file as examples, with a column for each place of their vectors."""
+    first = rows.select(F.size("features")).first()
+    columns = [f"features[{place}] AS f{place}" for place in range(first[0] if first else 0)]
+    target = f"if(has_target, target, NULL) AS {TARGET}"
+    return as_examples(rows.selectExpr(f"row_no AS {ROW_ID}", *columns, target))
+
+
 def labelled(examples: DataFrame) -> DataFrame:
     """The examples that have a target."""
     return examples.where(F.col(TARGET).isNotNull())
@@ -53,10 +61,7 @@ def minibatches(examples: DataFrame, batch_size: int) -> DataFrame:
 
 
 def class_balance(examples: DataFrame) -> DataFrame:
-    """Per target, its rows, their share of the table and how many of them lack some feature."""
+    """Per target, how many rows it has and how many of them lack some feature."""
     gaps = " OR ".join(f"{quoted(name)} IS NULL" for name in feature_names(examples))
-    return (
-        examples.groupBy(TARGET)
-        .agg(F.count("*").alias("n_rows"), F.expr(f"count_if({gaps}) AS n_incomplete"))
-        .withColumn("share", F.col("n_rows") / F.sum("n_rows").over(Window.partitionBy()))
-    )
+    counts = F.count("*").alias("n_rows"), F.expr(f"count_if({gaps}) AS n_incomplete")
+    return examples.groupBy(TARGET).agg(*counts)

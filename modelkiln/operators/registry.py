@@ -109,6 +109,12 @@ def replay(log: DataFrame) -> Replay:
     return Replay(versions, history, calls.where("reason IS NOT NULL").drop("n_versions"))
 
 
+def model_tags(log: DataFrame) -> DataFrame:
+    """The last ``text_value`` of each registered model's tags."""
+    calls = log.where("action = 'set_model_tag'").groupBy("model_name", "name")
+    return calls.agg(F.max_by("text_value", F.struct(*CALL_ORDER)).alias("text_value"))
+
+
 def _artifact_uri() -> Column:
     return F.expr("concat('runs:/', run_id, '/model')")
 

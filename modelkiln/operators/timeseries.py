@@ -83,9 +83,9 @@ def _linked_samples(samples: DataFrame, grid: Grid) -> DataFrame:
     """Each sample once per block that sees it, with the steps of that block at which it matters.
 
     A sample is in the window from ``from_step`` to ``until``. It is the latest one up to
-    ``latest_until``, and its predecessor is in the window too up to ``paired_until``. A counter that
-    fell has restarted from 0; up to ``restarted_until`` the window shows it doing so before or at
-    this sample.
+    ``latest_until``, and its predecessor is in the window too up to ``paired_until``. A counter
+    that fell has restarted from 0; up to ``restarted_until`` the window shows it doing so before or
+    at this sample.
     """
     size, reach = grid.block_steps, grid.reach
     blocks = f"explode(sequence(floor(first / {size}), floor((first + {reach}) / {size})))"
@@ -136,13 +136,14 @@ def window_rates(samples: DataFrame, grid: Grid = Grid()) -> DataFrame:
 
     ``rate`` runs from the window's first sample to its last, without extrapolation, and ``irate``
     covers only the last two. The rises between restarts add up to a difference, so a window needs
-    only its oldest sample and its *peaks*: the latest sample and any just before a restart. A sample
-    thus goes to about two windows, however many hold it.
+    only its oldest sample and its *peaks*: the latest sample and any just before a restart. A
+    sample thus goes to about two windows, however many hold it.
     """
     as_peak = _steps("from_step", "peak_until")
     as_oldest = _steps("greatest(from_step, peak_until + 1, paired_until + 1)", "until")
-    first_peak = "max(if(step <= peak_until AND (step <= restarted_until) IS NOT TRUE, value, NULL))"
-    later_peaks = "sum(if(step <= peak_until AND step <= restarted_until, value, 0))"
+    is_peak, has_restarted = "step <= peak_until", "step <= restarted_until"
+    first_peak = f"max(if({is_peak} AND ({has_restarted}) IS NOT TRUE, value, NULL))"
+    later_peaks = f"sum(if({is_peak} AND {has_restarted}, value, 0))"
     return (
         _linked_samples(samples, grid)
         .withColumn("peak_until", F.expr("if(next_value < value, until, latest_until)"))

@@ -130,27 +130,31 @@ def _short_tags(log: DataFrame, run_ids: DataFrame) -> DataFrame:
     )
 
 
-def best_runs(
-    log: DataFrame, highest: Sequence[str] = (), lowest: Sequence[str] = (), n: int = 5
-) -> DataFrame:
-    """The ``n`` best active runs of every experiment by each named metric, with their tags.
-
-    Ties go to the later start and then the smaller run id. Spark applies the rank limit before the
-    shuffle too, so a large experiment sends only ``n`` rows per task.
-    """
+def _ranked(log: DataFrame, highest: Sequence[str], lowest: Sequence[str], n: int) -> DataFrame:
+    """Spark applies the rank limit before the shuffle too, so a task sends ``n`` rows a group."""
     signs = {**dict.fromkeys(highest, -1), **dict.fromkeys(lowest, 1)}
     if not signs:
         raise ValueError("Name at least one metric to rank by")
     best_first = Window.partitionBy("experiment", "name").orderBy(
         F.col("value") * switch(F.col("name"), signs), F.desc("start_ms"), "run_id"
     )
-    best = (
+    return (
         runs(log)
         .where("active AND experiment IS NOT NULL")
         .join(metrics(log, list(signs)), "run_id")
         .withColumn("rank", F.row_number().over(best_first))
         .where(F.col("rank") <= n)
     )
+
+
+def best_runs(
+    log: DataFrame, highest: Sequence[str] = (), lowest: Sequence[str] = (), n: int = 5
+) -> DataFrame:
+    """The ``n`` best active runs of every experiment by each named metric, with their tags.
+
+    Ties go to the later start and then the smaller run id.
+    """
+    best = _ranked(log, highest, lowest, n)
     return best.join(_short_tags(log, best.select("run_id")), "run_id", "left").select(
         "experiment",
         F.col("name").alias("metric"),
@@ -162,6 +166,12 @@ def best_runs(
     )
 
 
+def best_run_metrics(log: DataFrame, metric: str = "accuracy") -> DataFrame:
+    """All metrics of the active run that has the highest ``metric`` in its experiment."""
+    winners = _ranked(log, [metric], [], 1).select("experiment", "run_id")
+    return winners.join(metrics(log), "run_id").select("experiment", *NAMED, "value")
+
+
 def _names_in(calls: DataFrame) -> list[str]:
     found = collect_at_most(calls.select("name").distinct(), MAX_COMPARED_NAMES, "names to compare")
     return [row.name for row in found]

@@ -104,10 +104,13 @@ def mean_latencies(requests: DataFrame) -> DataFrame:
 
 def latency_per_prediction(requests: DataFrame) -> DataFrame:
     """Each service's time per successful request, and per row that those requests carried."""
-    n_rows = let(
-        parse_strict(F.col("body"), "struct<data: array<array<string>>>")["data"],
-        lambda rows: F.when(F.forall(rows, F.isnotnull), F.array_size(rows)),
-    )
+
+    def count_rows(cell_type: str) -> Column:
+        data = parse_strict(F.col("body"), f"struct<data: array<array<{cell_type}>>>")["data"]
+        return let(data, lambda rows: F.when(F.forall(rows, F.isnotnull), F.array_size(rows)))
+
+    # Any value can be read as a string, but the usual numbers are read much faster as such.
+    n_rows = F.coalesce(count_rows("double"), count_rows("string"))
     return (
         _timed(model_requests(requests))
         .where("status = 200")

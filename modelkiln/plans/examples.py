@@ -4,12 +4,23 @@ from dataclasses import asdict
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from modelkiln.frames import concurrently
+from modelkiln.frames import concurrently, materialize
 from modelkiln.operators import splits
-from modelkiln.operators.examples import ROW_ID, TARGET, as_examples, feature_names, labelled
+from modelkiln.operators.datasets import dataset_rows, rejections
+from modelkiln.operators.examples import (
+    ROW_ID,
+    TARGET,
+    as_examples,
+    feature_names,
+    from_vectors,
+    labelled,
+)
 from modelkiln.operators.features import FeatureScale, fit_scales, standardize
+from modelkiln.sources.datasets import parse_files
 from modelkiln.sources.documents import write_document
+from modelkiln.sources.npy import read_array
 from modelkiln.sources.published import publish
 from modelkiln.sources.tables import read_table
 
@@ -22,15 +33,34 @@ class Standardized(NamedTuple):
     n_rows: int
 
 
-def read_examples(spark: SparkSession, location: str, target: str = TARGET) -> DataFrame:
-    """Read a numeric table of any supported format; fails if it lacks the target column."""
-    return as_examples(read_table(spark, location), target)
+def _json_rows(spark: SparkSession, location: str, target: str) -> DataFrame:
+    file = spark.read.load(location, "binaryFile").select("path", "content")
+    parsed = materialize(parse_files(file, ["json"], target))
+    if fault := rejections(parsed).first():
+        raise ValueError(f"Cannot read {location}: {fault.reason}")
+    return dataset_rows(parsed)
+
+
+def read_examples(spark: SparkSession, location: str, target: str | None = TARGET) -> DataFrame:
+    """Read a numeric table, or a dataset file ending in ``.npy`` or ``.json``, as examples.
+
+    A table must have the ``target`` column, unless that is None.
+    """
+    if location.endswith(".npy"):
+        return from_vectors(read_array(spark, location))
+    if location.endswith(".json"):
+        return from_vectors(_json_rows(spark, location, target or TARGET))
+    table = read_table(spark, location)
+    if target is None and TARGET not in table.columns:
+        table = table.withColumn(TARGET, F.lit(None))
+    return as_examples(table, target or TARGET)
 
 
 def fit_scaler(examples: DataFrame, output: str) -> Standardized:
     """Standardise the labelled examples, leaving ``scaler.json`` and ``features.json`` behind."""
     spark, features, kept = examples.sparkSession, feature_names(examples), labelled(examples)
-    (scales, n_rows), n_all = concurrently(spark, lambda: fit_scales(kept, features), examples.count)
+    fit, n_all = concurrently(spark, lambda: fit_scales(kept, features), examples.count)
+    scales, n_rows = fit
     summary = {
         "features": features,
         "num_samples": n_rows,

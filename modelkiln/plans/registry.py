@@ -1,6 +1,7 @@
 """The stored model registry and the jobs that maintain it."""
 
 import time
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -10,6 +11,7 @@ from modelkiln.frames import concurrently, materialize
 from modelkiln.operators import registry as ops
 from modelkiln.sources.published import Table
 from modelkiln.sources.tables import read_table
+from modelkiln.sources.tracker import Tracker
 
 
 class Registry:
@@ -60,6 +62,34 @@ class Registry:
             self.apply(calls)
 
 
+def register_model(
+    spark: SparkSession, log: str, model_name: str, run_id: str, tags: Mapping[str, str] = {}
+) -> int:
+    """Log that a run's model is the next version of ``model_name``, and return that version."""
+    with Tracker(spark, log) as tracker:
+        tracker.register(model_name, run_id, tags)
+    versions = logged_versions(spark, log, model_name).where(F.col("run_id") == run_id)
+    return versions.agg(F.max("version")).first()[0]
+
+
+def move_version(
+    spark: SparkSession, log: str, model_name: str, version: int, stage: str = "Production"
+) -> DataFrame:
+    """Log that a version moves to ``stage``, archiving those it displaces; return all versions."""
+    if stage not in ops.STAGES:
+        raise ValueError(f"Unknown stage {stage!r}; choose one of {ops.STAGES}")
+    ops.resolve_model(logged_versions(spark, log, model_name), model_name, version)
+    with Tracker(spark, log) as tracker:
+        tracker.transition(model_name, version, stage)
+    return logged_versions(spark, log, model_name)
+
+
+def logged_versions(spark: SparkSession, log: str, model_name: str) -> DataFrame:
+    """One model's versions, straight from a call log."""
+    calls = read_table(spark, log, "tracking_log").where(F.col("model_name") == model_name)
+    return ops.replay(calls).versions
+
+
 def update_registry(spark: SparkSession, log: str, registry: str) -> DataFrame:
     """Bring the registry up to date with a call log and return its versions."""
     store = Registry(spark, registry)

@@ -79,6 +79,17 @@ class TrackingStore:
         return names.union(values.join(runs, "run_id").select(*names.columns))
 
 
+def best_runs(
+    spark: SparkSession,
+    log: str,
+    highest: Sequence[str] = (),
+    lowest: Sequence[str] = (),
+    top: int = 1,
+) -> DataFrame:
+    """Find each experiment's best active runs by the metrics that should be highest or lowest."""
+    return ops.best_runs(read_table(spark, log, "tracking_log"), highest, lowest, top)
+
+
 def compare_runs(
     spark: SparkSession,
     log: str,

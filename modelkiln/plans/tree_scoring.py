@@ -1,0 +1,38 @@
+"""Batch scoring with a saved tree ensemble, found by its folder or through the registry."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from modelkiln.models.trees import TreeModel
+from modelkiln.operators import registry, tracking
+from modelkiln.plans.registry import logged_versions
+from modelkiln.plans.tree_runs import MODEL_PATH_TAG
+from modelkiln.sources.published import publish
+from modelkiln.sources.tables import read_table
+
+
+def predict(spark: SparkSession, model: str, table: str, output: str) -> DataFrame:
+    """Publish a table's rows with the class and probability that a saved model gives them."""
+    loaded = TreeModel.load(spark, model)
+    predicted = loaded.predict(loaded.prepare(read_table(spark, table)))
+    return publish(predicted.drop(*loaded.fill_values), f"{output}/predictions").read()
+
+
+def predict_registered(
+    spark: SparkSession,
+    log: str,
+    model_name: str,
+    table: str,
+    output: str,
+    version: int | None = None,
+    stage: str = "Production",
+) -> DataFrame:
+    """Predict with a registered model, chosen by version number or else by stage."""
+    versions = logged_versions(spark, log, model_name)
+    run_id = registry.resolve_model(versions, model_name, version, stage).run_id
+    calls = tracking.tag_calls(read_table(spark, log, "tracking_log"))
+    wanted = (F.col("run_id") == run_id) & (F.col("name") == MODEL_PATH_TAG)
+    tag = tracking.current_tags(calls.where(wanted)).first()
+    if tag is None:
+        raise LookupError(f"Run {run_id} of model {model_name!r} has saved no model")
+    return predict(spark, tag.text_value, table, output)

@@ -63,6 +63,11 @@ FROM runs JOIN metrics USING (run_id) LEFT JOIN tag_lists USING (run_id)
 WHERE active AND experiment IS NOT NULL AND name IN ('accuracy', 'val_loss')
 QUALIFY rank <= 5"""
 
+BEST_RUN_METRICS = f"""
+WITH {_RUNS}
+SELECT experiment, run_id, name, metrics.value
+FROM ({BEST_RUNS}) JOIN metrics USING (run_id) WHERE metric = 'accuracy' AND rank = 1"""
+
 RUN_COMPARISON = f"""
 WITH {_RUNS}
 SELECT run_id, strftime(started, '%Y-%m-%d %H:%M:%S') AS start_time,

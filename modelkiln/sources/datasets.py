@@ -5,23 +5,18 @@ exploded. CSV and JSON are parsed inside the scan. Only NPY files are shuffled,
 companion files that hold their targets.
 """
 
-import io
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import reduce
-from tokenize import TokenError
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelkiln.functions.columns import let
 from modelkiln.functions.json import parse_strict, utf8_text
 from modelkiln.functions.numbers import DECIMAL
+from modelkiln.sources.npy import parse_array_files
 
 FORMATS = ("csv", "json", "npy")
-COMPANION_SUFFIX = "_targets.npy"
 
 # Besides an empty cell, these mark a missing value in a CSV file.
 MISSING_MARKS = ("NA", "N/A", "nan", "NaN", "NULL", "null")
@@ -114,8 +109,8 @@ def _parse_json(text: Column, target: str, features: Sequence[str] | None) -> Co
     def from_records(records: Column) -> Column:
         def in_order(names: Column) -> Column:
             def row(record: Column) -> Column:
-                looked_up = F.transform(names, lambda name: record[name])
-                return F.when(F.map_keys(record) == names, F.map_values(record)).otherwise(looked_up)
+                as_it_is = F.when(F.map_keys(record) == names, F.map_values(record))
+                return as_it_is.otherwise(F.transform(names, lambda name: record[name]))
 
             table = F.transform(records, row)
             return let(table, lambda rows: _pick_columns(names, rows, target, features))
@@ -133,76 +128,6 @@ def _parse_json(text: Column, target: str, features: Sequence[str] | None) -> Co
     )
 
 
-def _read_array(content: bytes, dimensions: int, what: str) -> np.ndarray:
-    """A view of an NPY file's numbers. Nothing is allocated on the word of its header."""
-    stream, npy = io.BytesIO(content), np.lib.format
-    try:
-        is_first_version = npy.read_magic(stream) == (1, 0)
-        read_header = npy.read_array_header_1_0 if is_first_version else npy.read_array_header_2_0
-        shape, by_column, dtype = read_header(stream)
-    except (ValueError, TypeError, SyntaxError, TokenError):
-        raise ValueError(f"the {what} file has no NPY header") from None
-    if len(shape) != dimensions or min(shape) < 0 or dtype.kind not in "iuf":
-        raise ValueError(f"the {what} file is no {dimensions}-dimensional array of numbers")
-    if len(content) - stream.tell() < math.prod(shape) * dtype.itemsize:
-        raise ValueError(f"the {what} file is cut off")
-    values = np.frombuffer(content, dtype, math.prod(shape), stream.tell())
-    return values.reshape(shape, order="F" if by_column else "C")
-
-
-def _read_pair(data: bytes, companion: bytes | None) -> tuple[np.ndarray, np.ndarray]:
-    features = _read_array(data, 2, "data")
-    if companion is None:
-        return features, np.zeros(len(features))
-    targets = _read_array(companion, 1, "target")
-    if len(targets) != len(features):
-        raise ValueError("not one target per row")
-    return features, targets
-
-
-def _lists(values: pa.Array, lengths: Sequence[int]) -> pa.Array:
-    return pa.ListArray.from_arrays(np.insert(np.cumsum(lengths, dtype=np.int32), 0, 0), values)
-
-
-def _parse_array_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        reasons, pairs = [], []
-        for data, companion in zip(batch["data"].to_pylist(), batch["companion"].to_pylist()):
-            try:
-                pairs.append(_read_pair(data, companion))
-                reasons.append(None)
-            except ValueError as fault:
-                pairs.append((np.empty((0, 0)), np.empty(0)))
-                reasons.append(str(fault))
-        tables, targets = zip(*pairs)
-        heights, widths = zip(*(table.shape for table in tables))
-        cells = pa.array(np.concatenate(tables, axis=None, dtype=np.float32), from_pandas=True)
-        yield pa.record_batch(
-            {
-                "path": batch["path"],
-                "format": pa.repeat("npy", len(batch)),
-                "reason": pa.array(reasons, pa.string()),
-                "has_target": batch["companion"].is_valid(),
-                "features": _lists(_lists(cells, np.repeat(widths, heights)), heights),
-                "targets": _lists(pa.array(np.concatenate(targets, dtype=np.float64)), heights),
-            }
-        )
-
-
-def _array_files(files: DataFrame) -> DataFrame:
-    is_companion = F.col("path").endswith(COMPANION_SUFFIX)
-    return (
-        files.where(F.col("path").endswith(".npy"))
-        .groupBy(F.regexp_replace("path", r"_targets\.npy\z", ".npy").alias("path"))
-        .agg(
-            F.max(F.when(~is_companion, F.col("content"))).alias("data"),
-            F.max(F.when(is_companion, F.col("content"))).alias("companion"),
-        )
-        .where("data IS NOT NULL")
-        .mapInArrow(_parse_array_files, f"path string, format string, {_PARSED}")
-    )
-
-
 def _text_files(
     files: DataFrame, formats: Sequence[str] | None, target: str, features: Sequence[str] | None
 ) -> DataFrame:
@@ -240,5 +165,6 @@ def parse_files(
     if not wanted or not wanted <= set(FORMATS):
         raise ValueError(f"Choose formats among {FORMATS}, not {formats}")
     parts = [_text_files(files, formats, target, features)] if wanted != {"npy"} else []
-    parts += [_array_files(files)] if "npy" in wanted else []
+    if "npy" in wanted:
+        parts.append(parse_array_files(files).withColumn("format", F.lit("npy")))
     return reduce(DataFrame.unionByName, parts)

@@ -43,7 +43,9 @@ def read_bytes(spark: SparkSession, location: str) -> bytes:
     system, path = _locate(spark, location)
     stream = system.open(path)
     try:
-        return bytes(stream.readAllBytes())
+        # Text comes over from the JVM far faster than a byte array does.
+        text = spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "ISO-8859-1")
+        return text.encode("iso-8859-1")
     finally:
         stream.close()
 

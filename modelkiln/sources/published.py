@@ -109,7 +109,7 @@ class Table:
         combine: Callable[[DataFrame], DataFrame],
         where: Column | None = None,
     ) -> "Table":
-        """Upsert what ``combine`` makes of ``rows`` and the stored rows with their non-null keys."""
+        """Upsert what ``combine`` makes of ``rows`` and the stored rows with the same keys."""
         if self.exists():
             stored = self.read() if where is None else self.read().where(where)
             touched = rows.select(*keys).distinct()

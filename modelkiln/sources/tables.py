@@ -120,6 +120,8 @@ def read_database(
 
 def read_stream(spark: SparkSession, location: str, name: str) -> DataFrame:
     """Follow a file, or the files arriving in a folder, with the declared schema of ``name``."""
+    if not documents.exists(spark, location):
+        raise FileNotFoundError(f"There is nothing to follow at {location}")
     reader = spark.readStream.schema(SCHEMAS[name]).format(_format(location))
     reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     # The file source refuses a plain path to a single file, but accepts a pattern for it.

@@ -29,7 +29,8 @@ def file_vectors(files: DataFrame, size: int) -> DataFrame:
         return _checked(cells, reason, "features")
 
     line = F.regexp_replace(utf8_text(F.col("content")), r"(?U)\A\s++|(?<!\s)\s++\z", "")
-    return files.select("path", F.inline(let(F.transform(F.split(line, ","), parse_decimal), check)))
+    numbers = F.transform(F.split(line, ","), parse_decimal)
+    return files.select("path", F.inline(let(numbers, check)))
 
 
 def request_vectors(requests: DataFrame, size: int) -> DataFrame:

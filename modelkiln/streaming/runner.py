@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from modelkiln.sources.documents import last_file
+
 
 def run_writer(writer: DataStreamWriter, output: str, every: str | None) -> None:
     """Run a stream from where it last stopped.
@@ -27,6 +29,12 @@ def run_batches(
     every: str | None,
     mode: str = "append",
 ) -> None:
-    """Run a stream through ``apply``, which after a stop may be given its last batch again."""
+    """Run a stream through ``apply``, which after a stop may be given its last batch again.
+
+    If nothing has ever arrived, it is given an empty batch, so that its tables can be read.
+    """
     writer = stream.writeStream.outputMode(mode).foreachBatch(lambda batch, _: apply(batch))
     run_writer(writer, output, every)
+    spark = stream.sparkSession
+    if last_file(spark, f"{output}/progress/commits", "[0-9]*") is None:
+        apply(spark.createDataFrame([], stream.schema).limit(0))

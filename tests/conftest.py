@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from modelkiln.session import build_session
+from tests.odd_tables import odd_tables
+from tests.support import add_file
 
 
 @pytest.fixture(scope="session")
@@ -45,3 +47,14 @@ def dirty(data_root, small) -> str:
     """The copy of the tables with extra nulls and repeats, where there is one."""
     odd = data_root / "odd"
     return str(odd) if odd.is_dir() else small
+
+
+@pytest.fixture(scope="session", params=["dirty", "odd", "empty"])
+def data_dir(request, spark, dirty, tmp_path_factory) -> str:
+    """In turn the dirty tables, made-up odd ones, and tables without rows."""
+    if request.param == "dirty":
+        return dirty
+    folder = tmp_path_factory.mktemp(request.param)
+    for name, rows in odd_tables(seed=1).items():
+        add_file(folder, name, rows if request.param == "odd" else [])
+    return str(folder)

@@ -75,7 +75,7 @@ def _sales(lot: random.Random) -> dict:
             is_returned=[None, 0, 1],
             **dict.fromkeys(["gender", "location", "category"], levels),
         ),
-        "customer_demographics": _rows(lot, 6, None, customer_id=keys, age=cells, tenure_months=cells),
+        "customer_demographics": _rows(lot, 6, None, customer_id=keys, age=cells),
         "product_features": _rows(lot, 5, None, product_id=keys, rating=cells, weight_kg=cells),
     }
 
@@ -89,7 +89,8 @@ def _predictions(lot: random.Random) -> list[dict]:
 
 
 def _batches(lot: random.Random) -> list[tuple]:
-    losses = [[1.0], [NAN, INF, 2.0], [1 - n / 30_000 for n in range(9)], [-1.0, -0.99995, 0.0, NAN]]
+    creeping = [1 - n / 30_000 for n in range(9)]
+    losses = [[1.0], [NAN, INF, 2.0], creeping, [-1.0, -0.99995, 0.0, NAN]]
     rows = [
         (f"r{run}", epoch, batch, phase, lot.choice(values), lot.randrange(2), lot.choice([0, 3]))
         for run, values in enumerate(losses * 2)
@@ -184,10 +185,11 @@ def _targets(lot: random.Random) -> list[tuple]:
 def _requests(lot: random.Random) -> list[dict]:
     start = datetime(2025, 3, 15, 23, 59, tzinfo=UTC)
     # Deliberately includes malformed bodies.
-    data = ["[[]]", '[[1], ["x", null, [2]]]', "[]", "[1]", "[[1], null]", '["[1]"]', "[[1]", "null"]
+    data = ["[[]]", '[[1], ["x", null, [2]]]']
+    data += ["[]", "[1]", "[[1], null]", '["[1]"]', "[[1]", "null"]
     rows = _rows(
         lot,
-        300,
+        2000,
         "request_id",
         ts=[start + timedelta(seconds=seconds) for seconds in (0, 15 - 1e-6, 15, 60, 300, 9000)],
         service=[None, "", "m0", "M0", "m1", "m2"],

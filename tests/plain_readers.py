@@ -81,7 +81,7 @@ def read_datasets(files: dict[str, bytes]) -> dict[str, list[tuple]]:
         except (ValueError, KeyError, EOFError):
             continue
         accepted[path] = [
-            (path, n, list(map(_single, row)), None if target is None else float(target), has_target)
-            for n, (row, target) in enumerate(rows)
+            (path, n, list(map(_single, row)), None if y is None else float(y), has_target)
+            for n, (row, y) in enumerate(rows)
         ]
     return accepted

@@ -103,7 +103,7 @@ COMPANIONS = [npy([2, 0, 1]), npy([0.5, 1, 2]), npy([1, 2]), npy(GRID), npy(list
 
 
 @pytest.fixture(scope="module")
-def odd_files(tmp_path_factory):
+def odd_files(spark, tmp_path_factory):
     files = {
         f"datasets/{suffix}{number}/train.{suffix}": content
         for suffix, contents in ODD_FILES.items()
@@ -112,7 +112,8 @@ def odd_files(tmp_path_factory):
     for number, companion in enumerate(COMPANIONS):
         files[f"datasets/pair{number}/train.npy"] = npy(GRID)
         files[f"datasets/pair{number}/train_targets.npy"] = companion
-    files |= {"datasets/lone/x_targets.npy": npy([1]), "datasets/csv": b"", "other/a.csv": b"target"}
+    files["datasets/lone/x_targets.npy"] = npy([1])
+    files |= {"datasets/csv": b"", "other/a.csv": b"target"}
     folder = tmp_path_factory.mktemp("odd-files")
     add_file(folder, "stored_files", files.items())
     return str(folder)
@@ -154,10 +155,10 @@ def test_named_columns_are_read_from_real_files_and_faults_reported(spark, tmp_p
     (folder / "two.json").write_text('[{"c": 5, "a": 6, "label": 7}]')
     (folder / "short.csv").write_text("a,label\n1,2\n")
     output = tmp_path / "output"
-    rows = load_datasets(spark, str(folder.parent), str(output), None, "label", ["c", "a"], "tables")
+    locations = (str(folder.parent), str(output))
+    rows = load_datasets(spark, *locations, target="label", features=["c", "a"], folder="tables")
     assert_rows(
-        rows,
-        [("tables/é 1.csv", 0, [4.0, 1.0], 2.0, True), ("tables/two.json", 0, [5.0, 6.0], 7.0, True)],
+        rows, [("tables/é 1.csv", 0, [4, 1], 2, True), ("tables/two.json", 0, [5, 6], 7, True)]
     )
     assert published(spark, output / "rejected") == [
         {"path": "tables/short.csv", "status": "rejected", "reason": "a feature column is missing"}
@@ -191,7 +192,8 @@ def test_loaders_use_given_splits_or_divide_the_train_file(spark, store):
 
 def test_loaders_shuffle_repeatably_transform_and_report_ignored_files(spark, tmp_path):
     column = npy(np.arange(200).reshape(-1, 1))
-    files = {"datasets/a/train.npy": column, "datasets/a/val.npy": column, "datasets/a/test.npy": b""}
+    contents = {"train": column, "val": column, "test": b""}
+    files = {f"datasets/a/{name}.npy": content for name, content in contents.items()}
     location, output = add_file(tmp_path, "stored_files", files.items()), tmp_path / "output"
 
     def negated(features):

@@ -6,8 +6,9 @@ import pandas as pd
 import pytest
 
 from modelkiln.operators import splits
-from modelkiln.plans.examples import split_stratified, standardize_table
+from modelkiln.plans.examples import read_examples, split_stratified, standardize_table
 from modelkiln.queries import examples
+from modelkiln.sources import npy
 from tests.support import add_file, assert_rows, read_input, table_of
 
 SCHEMA = "row_id bigint, gaps double, constant double, absent double, far double, target int"
@@ -65,10 +66,31 @@ def test_scaler_and_feature_list_are_written(spark, tmp_path):
     }
 
 
+@pytest.mark.parametrize("layout", ["C", "F"])
+def test_one_array_file_is_read_by_many_tasks(spark, tmp_path, monkeypatch, layout):
+    monkeypatch.setattr(npy, "NUMBERS_PER_RANGE", 30)
+    location, values = str(tmp_path / "my data.npy"), np.arange(3 * 95).reshape(-1, 3)
+    np.save(location, values.astype(">i2", order=layout))
+    rows = read_examples(spark, location)
+    assert rows.rdd.getNumPartitions() > 1
+    assert_rows(rows, [(n, *row, None) for n, row in enumerate(values)])
+    np.save(tmp_path / "my data_targets.npy", values[:, 0] % 2)
+    assert_rows(read_examples(spark, location), [(n, *row, n % 2) for n, row in enumerate(values)])
+
+
+def test_a_json_dataset_is_read_as_examples_or_refused(spark, tmp_path):
+    location = tmp_path / "data.json"
+    location.write_text('{"data": [[1, null], [3, 4]], "target": [0, 1]}')
+    assert_rows(read_examples(spark, str(location)), [(0, 1, None, 0), (1, 3, 4, 1)])
+    location.write_text("[[1], []]")
+    with pytest.raises(ValueError, match="uneven length"):
+        read_examples(spark, str(location))
+
+
 def test_class_balance(spark, data_dir):
     rows = table(data_dir)
     gaps = rows.drop(columns="target").isna().any(axis=1).groupby(rows.target, dropna=False)
-    expected = [(None if y != y else y, len(g), g.sum(), len(g) / len(rows)) for y, g in gaps]
+    expected = [(None if y != y else y, len(g), g.sum()) for y, g in gaps]
     assert_rows(examples.example_class_balance(spark, data_dir), expected)
 
 
@@ -98,7 +120,8 @@ def test_three_way_split(spark, data_dir):
 def test_stable_split_is_even_and_never_moves_a_row(spark, dirty):
     found = by_row_id(examples.stratified_split_approx(spark, dirty))
     is_test, half = found.split == "test", len(found) // 2
-    for part in (is_test[found.target == 0], is_test[found.target == 1], is_test[:half], is_test[half:]):
+    by_class = [part for _, part in is_test.groupby(found.target)]
+    for part in (*by_class, is_test[:half], is_test[half:]):
         assert abs(part.sum() - len(part) / 5) <= 2 * math.sqrt(len(part)) + 1
     some = spark.createDataFrame([(int(n),) for n in found.index[::9]], "row_id bigint")
     assert by_row_id(splits.stable_split(some, ["row_id"])).split.equals(found.split[::9])

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from modelkiln.operators import registry as registry_ops
+from modelkiln.operators.tracking import etl_waits
 from modelkiln.plans import monitoring, registry, release, reports, sales_etl, tracking
 from modelkiln.queries import monitoring_sql, sales_sql
 from modelkiln.queries.monitoring import NOW
@@ -60,8 +61,9 @@ def test_pruning_leaves_later_days_alone_and_is_finished_after_one_run(spark, sm
 
 
 def test_alerts_are_recorded_once_with_their_text(spark, small, tmp_path):
+    samples = table_location(small, "metric_samples")
     for _ in range(2):
-        history = monitoring.raise_alerts(spark, table_location(small, "metric_samples"), str(tmp_path))
+        history = monitoring.raise_alerts(spark, samples, str(tmp_path))
     assert_same(history.drop("description"), run_sql(monitoring_sql.ALERT_FIRINGS, small))
     for row in history.where("alert = 'NodeMemoryUsageHigh'").collect():
         assert all(part in row.description for part in (row.instance, f"{row.value:.2f}%", "85%"))
@@ -70,8 +72,9 @@ def test_alerts_are_recorded_once_with_their_text(spark, small, tmp_path):
 def test_dashboards_read_the_ingested_store_and_replace_their_view(spark, tiny, tmp_path):
     ingest_samples(spark, table_location(tiny, "metric_samples"), str(tmp_path))
     assert {row["reason"] for row in published(spark, tmp_path / "rejected")} >= {"no value"}
+    store = str(tmp_path / "samples")
     for hours in (9, 3):
-        view = monitoring.refresh_dashboards(spark, f"{tmp_path}/samples", str(tmp_path), NOW, hours)
+        view = monitoring.refresh_dashboards(spark, store, str(tmp_path), NOW, hours)
     assert_same(view, run_sql(monitoring_sql.RECENT_DASHBOARD_POINTS, tiny))
 
 
@@ -90,6 +93,7 @@ def test_promotion_is_stored_with_its_history_and_happens_once(spark, small, tmp
 def test_tracked_calls_reach_the_registry_and_the_comparison(spark, tmp_path):
     log, location = str(tmp_path / "log"), str(tmp_path / "registry")
     with Tracker(spark, log, "trial") as tracker:
+        tracker.report_etl("completed")
         for run_id, layers in (("a", [1, 2]), ("b", None)):
             tracker.start_run(run_id=run_id)
             tracker.log_params(run_id, {"net.layers": layers})
@@ -106,6 +110,7 @@ def test_tracked_calls_reach_the_registry_and_the_comparison(spark, tmp_path):
     with pytest.raises(LookupError, match="no version in stage Staging"):
         registry.resolve_model(spark, location, "model", stage="Staging")
 
+    assert {row.outcome for row in etl_waits(spark.read.parquet(log)).collect()} == {"ready"}
     table = tracking.compare_runs(spark, log)
     names = ["metric_diverged", "metric_only_a", "metric_only_b", "param_net.layers"]
     assert table.columns[3:] == names
@@ -135,7 +140,8 @@ def test_a_later_winner_of_the_same_day_takes_over_the_tag(spark, tmp_path):
 
     tie = run(1, "random_forest", 0.5) + run(2, "gradient_boosting", 0.5)
     for calls, winner in ((tie, "2"), (run(3, "random_forest", 0.6), "3")):
-        tracking.record_daily_winners(spark, add_file(tmp_path, "tracking_log", calls), str(tmp_path))
+        log = add_file(tmp_path, "tracking_log", calls)
+        tracking.record_daily_winners(spark, log, str(tmp_path))
         assert [tag["run_id"] for tag in published(spark, tmp_path / "tags")] == [winner]
         (record,) = published(spark, tmp_path / "best_models")
         assert (record["day"], record["run_id"]) == (date(1970, 1, 1), winner)
@@ -144,9 +150,10 @@ def test_a_later_winner_of_the_same_day_takes_over_the_tag(spark, tmp_path):
 def test_evaluations_are_stored_once_and_unknown_runs_reported(spark, tmp_path):
     start = {"call_id": 1, "time_ms": 1, "action": "start_run", "run_id": "known"}
     rows = [("known", 1, 1, 1, 0.9), ("known", 2, 0, 1, 0.6), ("stray", 1, 1, 1, 0.9)]
-    inputs = add_file(tmp_path, "test_predictions", rows), add_file(tmp_path, "tracking_log", [start])
+    predictions = add_file(tmp_path, "test_predictions", rows)
+    log = add_file(tmp_path, "tracking_log", [start])
     for _ in range(2):
-        assert tracking.log_evaluations(spark, *inputs, str(tmp_path)).count() == 4
+        assert tracking.log_evaluations(spark, predictions, log, str(tmp_path)).count() == 4
         tables = ("confusion_matrices", "classification_reports", "roc_points")
         assert [len(published(spark, tmp_path / name)) for name in tables] == [4, 5, 3]
     assert published(spark, tmp_path / "unknown_runs") == [{"run_id": "stray", "n_predictions": 1}]
@@ -179,9 +186,10 @@ def test_packages_hold_metadata_version_and_evaluation(spark, small, tmp_path):
 
 def test_only_valid_models_get_a_deployment_record(spark, small, tmp_path):
     inputs = [table_location(small, name) for name in ("stored_files", "predict_requests")]
-    models = release.validate_for_release(spark, *inputs, str(tmp_path), '{"accuracy": 0.85}').collect()
-    validations = json_lines(tmp_path / "validations")
-    assert [line["limits"] for line in validations] == [dict(accuracy=0.85, latency_ms=100)] * len(models)
+    limits = '{"accuracy": 0.85}'
+    models = release.validate_for_release(spark, *inputs, str(tmp_path), limits).collect()
+    stated = [line["limits"] for line in json_lines(tmp_path / "validations")]
+    assert stated == [{"accuracy": 0.85, "latency_ms": 100}] * len(models)
     valid = {row.model for row in models if row.status == "valid"}
     assert valid and {line["model"] for line in json_lines(tmp_path / "deployments")} == valid
     for row in (row for row in models if row.status == "invalid"):

@@ -37,7 +37,8 @@ def test_one_group_is_divided_among_tasks(spark):
 
 @pytest.mark.parametrize("fraction", [0.0, 0.5, 0.8, 1.0])
 def test_quantiles_of_weighted_values_equal_numpy(spark, fraction):
-    groups = {"one": {3.0: 1}, "tied": {1.0: 7, 2.0: 1}, "wide": {n**3 - 99.5: n for n in range(1, 60)}}
+    wide = {n**3 - 99.5: n for n in range(1, 60)}
+    groups = {"one": {3.0: 1}, "tied": {1.0: 7, 2.0: 1}, "wide": wide}
     counts = [(key, *count) for key, values in groups.items() for count in values.items()]
     expected = []
     for key, weights in groups.items():

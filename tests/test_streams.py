@@ -36,8 +36,9 @@ each_stream = pytest.mark.parametrize("follow", STREAMS, ids=lambda follow: foll
 
 def arrivals(table):
     """Two halves in order, and then the tenth of the rows that came late along with repeats."""
-    lot, is_early = np.random.default_rng(5).random(len(table)), np.arange(len(table)) < len(table) / 2
-    return [table.filter(mask) for mask in ((lot > 0.1) & is_early, (lot > 0.1) & ~is_early, lot < 0.15)]
+    lot = np.random.default_rng(5).random(len(table))
+    on_time, is_early = lot > 0.1, np.arange(len(table)) < len(table) / 2
+    return [table.filter(mask) for mask in (on_time & is_early, on_time & ~is_early, lot < 0.15)]
 
 
 @each_stream
@@ -70,9 +71,12 @@ def test_a_batch_that_stopped_between_two_writes_is_completed(
 @each_stream
 def test_a_stream_without_rows_gives_an_empty_table(spark, tmp_path, follow):
     name, sql = STREAMS[follow]
-    for _ in range(2):
-        result = follow(spark, add_file(tmp_path, name, []), str(tmp_path / "output"))
-        assert_same(result, run_sql(sql, tmp_path))
+    folder, output = tmp_path / f"{name}.parquet", str(tmp_path / "output")
+    with pytest.raises(FileNotFoundError, match="nothing to follow"):
+        follow(spark, str(folder), output)
+    folder.mkdir()
+    assert follow(spark, str(folder), output).isEmpty()
+    assert_same(follow(spark, add_file(tmp_path, name, []), output), run_sql(sql, tmp_path))
 
 
 def test_sales_keep_the_first_fit_across_restarts(spark, tiny, tmp_path):
