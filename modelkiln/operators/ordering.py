@@ -46,6 +46,19 @@ def _window(keys: Sequence[str], order: Sequence[str], rows: str) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, 0 if rows == "through" else -1)
 
 
+def _carries(sliced: DataFrame, keys: Sequence[str], aggregates: dict[str, Running]) -> DataFrame:
+    """What the other slices of its group add to each slice, for the groups that have several."""
+    totals, carried = [], []
+    for name, spec in aggregates.items():
+        aggregate = _AGGREGATE[spec.function]
+        other_slices = _window(keys, ["_slice"], "before" if spec.rows == "through" else spec.rows)
+        totals.append(aggregate(spec.value).alias(name))
+        carried.append(aggregate(name).over(other_slices).alias(f"_carried_{name}"))
+    n_slices = F.count("*").over(_window(keys, [], "all")).alias("_n_slices")
+    per_slice = sliced.groupBy(*keys, "_slice").agg(*totals)
+    return per_slice.select(*keys, "_slice", *carried, n_slices).where("_n_slices > 1")
+
+
 def running(
     rows: DataFrame,
     keys: Sequence[str],
@@ -59,37 +72,26 @@ def running(
     Without it the rows are range-partitioned, which adapts to any distribution, and checkpointed,
     so that the sampled bounds hold for every later pass and retry.
     """
-    by_range = slices is None
-    if by_range:
-        ranged = rows.repartitionByRange(*keys, *order)
-        sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
-    else:
-        sliced = rows.withColumn("_slice", slices)
-    slice_keys = [*keys, "_slice"]
-
-    totals, carried, inside, combined = [], [], {}, {}
+    slice_keys, inside, combined = [*keys, "_slice"], {}, {}
     for name, spec in aggregates.items():
-        aggregate = _AGGREGATE[spec.function]
-        other_slices = _window(keys, ["_slice"], "before" if spec.rows == "through" else spec.rows)
         combine = F.coalesce if spec.rows == "all" else _COMBINE[spec.function]
-        totals.append(aggregate(spec.value).alias(name))
-        carried.append(aggregate(name).over(other_slices).alias(f"_carried_{name}"))
-        inside[name] = aggregate(spec.value).over(_window(slice_keys, order, spec.rows))
+        own_slice = _window(slice_keys, order, spec.rows)
+        inside[name] = _AGGREGATE[spec.function](spec.value).over(own_slice)
         combined[name] = combine(F.col(f"_carried_{name}"), F.col(name))
 
-    if by_range and sliced.rdd.getNumPartitions() == 1:
-        return sliced.withColumns(inside).drop("_slice")
-    n_slices = F.count("*").over(_window(keys, [], "all"))
-    carries = (
-        sliced.groupBy(*slice_keys)
-        .agg(*totals)
-        .select(*slice_keys, *carried, n_slices.alias("_n_slices"))
-        .where("_n_slices > 1")
-    )
-    if by_range:
+    if slices is None:
+        ranged = rows.repartitionByRange(*keys, *order)
+        sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+        n_slices = sliced.rdd.getNumPartitions()
+        if n_slices <= 1:
+            return sliced.withColumns(inside).drop("_slice")
         # Only the first and the last group of a partition can reach into another one, so there
         # are at most two carries per partition.
-        carries = F.broadcast(carries)
+        carries = F.broadcast(_carries(sliced, keys, aggregates))
+        sliced = sliced.repartitionById(n_slices, "_slice")
+    else:
+        sliced = rows.withColumn("_slice", slices)
+        carries = _carries(sliced, keys, aggregates)
     return (
         sliced.withColumns(inside)
         .join(carries, slice_keys, "left")

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from modelkiln.frames import concurrently, stage
 from modelkiln.operators import datasets as ops
 from modelkiln.sources.datasets import parse_files
+from modelkiln.sources.files import read_files
 from modelkiln.sources.published import publish
-from modelkiln.sources.tables import read_files
 
 FOLDER = "datasets"
 

@@ -6,9 +6,9 @@ from modelkiln.frames import materialize
 from modelkiln.models.pixels import SIDE
 from modelkiln.operators import images as ops
 from modelkiln.sources.documents import read_document, write_document
+from modelkiln.sources.files import read_files
 from modelkiln.sources.images import FOLDER, class_names, image_classes, read_image_folder
 from modelkiln.sources.published import Table
-from modelkiln.sources.tables import read_files
 
 # Each row is over half a megabyte of floats that neither repeat nor compress well. Small pages and
 # row groups keep the writer's and the reader's buffers small.

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from modelkiln.frames import concurrently, for_hot_keys, materialize
 from modelkiln.operators import evaluation, gates, traffic
+from modelkiln.sources.files import read_files
 from modelkiln.sources.published import publish
-from modelkiln.sources.tables import read_files, read_table
+from modelkiln.sources.tables import read_table
 
 
 def package_models(

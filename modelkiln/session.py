@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split hot join keys even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Logs and samples compress so well that a megabyte of Parquet is already worth a task.
+    "spark.sql.files.openCostInBytes": "1m",
     # The default encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.streaming.stateStore.providerClass": (
@@ -23,9 +25,8 @@ RECOMMENDED_SETTINGS = {
 
 def build_session(name: str = "modelkiln", settings: Mapping[str, str] = {}) -> SparkSession:
     """Start or join a session with the recommended settings; results do not depend on them."""
-    return SparkSession.builder.appName(name).config(
-        map={**RECOMMENDED_SETTINGS, **settings}
-    ).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map={**RECOMMENDED_SETTINGS, **settings})
+    return builder.getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -20,20 +20,19 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
-def absolute_path(spark: SparkSession, location: str) -> str:
-    """The path of a location from the root of its file system, without scheme and host."""
-    system, path = _locate(spark, location)
-    return system.makeQualified(path).toUri().getPath()
+def folder_size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files under a folder."""
+    system, path = _locate(spark, folder)
+    return system.getContentSummary(path).getLength()
 
 
-def escape_glob(location: str) -> str:
-    """A glob pattern that matches just this location."""
+def _escape_glob(location: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location)
 
 
 def last_file(spark: SparkSession, folder: str, pattern: str) -> str | None:
     """The file of ``folder`` that sorts last among those matching a glob pattern, if any."""
-    system, path = _locate(spark, f"{escape_glob(folder)}/{pattern}")
+    system, path = _locate(spark, f"{_escape_glob(folder)}/{pattern}")
     found = system.globStatus(path)
     return found[len(found) - 1].getPath().toString() if found else None
 

@@ -2,7 +2,6 @@
 
 import io
 import math
-import os
 import re
 from collections.abc import Iterator, Sequence
 from tokenize import TokenError
@@ -10,12 +9,12 @@ from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelkiln.frames import task_count
 from modelkiln.sources.documents import exists
+from modelkiln.sources.files import absolute, file_system
 
 COMPANION_SUFFIX = "_targets.npy"
 
@@ -121,7 +120,7 @@ def parse_array_files(files: DataFrame) -> DataFrame:
 
 
 def _open(location: str) -> BinaryIO:
-    system, path = FileSystem.from_uri(location.replace("s3a://", "s3://"))
+    system, path = file_system(location)
     return system.open_input_file(path)
 
 
@@ -130,7 +129,7 @@ def read_array(spark: SparkSession, location: str) -> DataFrame:
 
     Each task reads its own ranges of rows, through PyArrow's file systems.
     """
-    location = location if ":/" in location else os.path.abspath(location)
+    location = absolute(location)
     companion = location.removesuffix(".npy") + COMPANION_SUFFIX
     locations = [location, companion] if exists(spark, companion) else [location]
     matrix = _Dataset(*map(_open, locations)).features

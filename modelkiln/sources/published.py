@@ -24,6 +24,10 @@ from modelkiln.frames import cached
 from modelkiln.functions.columns import all_of, quoted
 from modelkiln.sources import documents
 
+# Once a stream has left this many small writes, the next write takes in their rows.
+MAX_SMALL_WRITES = 16
+SMALL_WRITE_BYTES = 64 * 2**20
+
 _FORMAT_OPTIONS = {
     "parquet": {"compression": "zstd"},
     "json": {"ignoreNullFields": "false"},
@@ -44,6 +48,10 @@ def _relative(file_url: str) -> str:
     return unquote(re.match(r".*/(write_id=.*)", file_url)[1])
 
 
+def _write_of(path: str) -> str:
+    return path.partition("/")[0]
+
+
 class Table:
     """A Parquet, JSON or CSV output with atomic replace, append and upsert.
 
@@ -62,6 +70,7 @@ class Table:
         self.location = location.rstrip("/")
         self._layout = {"format": file_format, "partition_by": list(partition_by)}
         self._options = options
+        self._seen = 0
 
     def exists(self) -> bool:
         """Whether anything has been committed, be it no rows."""
@@ -84,6 +93,7 @@ class Table:
             "number": last["number"] if last else 0,
             "schema": rows.schema.jsonValue(),
             "notes": notes or {},
+            "small_writes": [],
         }
         return self._commit(base, [], rows)
 
@@ -146,12 +156,6 @@ class Table:
             survivors = survivors.join(keys, same_keys & where, "left_anti")
         return self._commit(last, self._paths_without(last, stale), survivors.unionByName(rows))
 
-    def compact(self) -> "Table":
-        """Rewrite the many small files that a stream leaves as few large ones."""
-        last = self._required_commit()
-        rows = self._load(last, last["paths"]).hint("rebalance", *last["partition_by"])
-        return self._commit(last, [], rows)
-
     def superseded_files(self) -> list[str]:
         """The data files that are no part of the table now. Ask while no job is writing to it."""
         live = {_relative(url) for url in self.read().inputFiles()}
@@ -159,9 +163,20 @@ class Table:
         stored = reader.load(f"{self.location}/data").inputFiles()
         return sorted(url for url in stored if _relative(url) not in live)
 
+    def _commit_file(self, number: int) -> str:
+        return f"{self.location}/_commits/{number:012d}.json"
+
     def _last_commit(self) -> dict | None:
-        file = documents.last_file(self.spark, f"{self.location}/_commits", "[0-9]*.json")
-        return documents.read_document(self.spark, file) if file else None
+        """Search on from the last commit seen, since a stream leaves too many to list each time."""
+        stride = 1
+        while stride:
+            if documents.exists(self.spark, self._commit_file(self._seen + stride)):
+                self._seen, stride = self._seen + stride, stride * 2
+            else:
+                stride //= 2
+        if self._seen == 0:
+            return None
+        return documents.read_document(self.spark, self._commit_file(self._seen))
 
     def _required_commit(self) -> dict:
         commit = self._last_commit()
@@ -184,22 +199,30 @@ class Table:
     def _paths_without(self, commit: dict, files: set[str]) -> list[str]:
         """A write is listed as one folder until it loses a file, and file by file afterwards."""
         listed = set(commit["paths"])
-        opened = listed & {file.split("/")[0] for file in files}
+        opened = listed.intersection(map(_write_of, files))
         inside = {_relative(url) for url in self._load(commit, sorted(opened)).inputFiles()}
         return sorted((listed - opened | inside) - files)
 
-    def _commit(self, base: dict, kept_paths: list[str], rows: DataFrame) -> "Table":
-        folder = f"write_id=w{uuid.uuid4().hex}"
+    def _commit(self, base: dict, kept: list[str], rows: DataFrame) -> "Table":
+        small = set(base["small_writes"]).intersection(map(_write_of, kept))
+        if len(small) >= MAX_SMALL_WRITES:
+            absorbed = self._load(base, [path for path in kept if _write_of(path) in small])
+            rows = absorbed.unionByName(rows).hint("rebalance", *base["partition_by"])
+            kept, small = [path for path in kept if _write_of(path) not in small], set()
+        write = f"write_id=w{uuid.uuid4().hex}"
+        folder = f"{self.location}/data/{write}"
         (
             rows.select(*map(quoted, StructType.fromJson(base["schema"]).names))
             .write.format(base["format"])
             .options(**{**_FORMAT_OPTIONS[base["format"]], **self._options})
             .partitionBy(*base["partition_by"])
-            .save(f"{self.location}/data/{folder}")
+            .save(folder)
         )
-        commit = {**base, "number": base["number"] + 1, "paths": [*kept_paths, folder]}
-        file = f"{self.location}/_commits/{commit['number']:012d}.json"
-        documents.write_document(self.spark, file, commit, new=True)
+        if kept and documents.folder_size(self.spark, folder) < SMALL_WRITE_BYTES:
+            small.add(write)
+        number = base["number"] + 1
+        commit = {**base, "number": number, "paths": [*kept, write], "small_writes": sorted(small)}
+        documents.write_document(self.spark, self._commit_file(number), commit, new=True)
         return self
 
 

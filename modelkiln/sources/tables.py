@@ -1,6 +1,5 @@
 """The input tables: their declared schemas, and batch and stream readers."""
 
-import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -127,19 +126,3 @@ def read_stream(spark: SparkSession, location: str, name: str) -> DataFrame:
     # The file source refuses a plain path to a single file, but accepts a pattern for it.
     parent, slash, last = location.rstrip("/").rpartition("/")
     return reader.load(f"{parent}{slash}{{{last}}}", **_TEXT_OPTIONS)
-
-
-def read_files(spark: SparkSession, location: str, folder: str) -> DataFrame:
-    """The ``path`` and ``content`` of the files under one top-level folder of a store.
-
-    The store is either a tree of real files or a ``.parquet`` table of paths and contents, which
-    is far cheaper to list when the files are small. Paths are relative to the store.
-    """
-    if location.rstrip("/").endswith(".parquet"):
-        files = read_table(spark, location, "stored_files")
-        return files.where(F.col("path").startswith(f"{folder}/"))
-    root = documents.absolute_path(spark, location).rstrip("/")
-    prefix = rf"\A[^:/]+:(?://[^/]*)?{re.escape(root)}/"
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    files = reader.load(f"{location}/{folder}")
-    return files.select(F.regexp_replace("path", prefix, "").alias("path"), "content")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from modelkiln.plans.datasets import build_loaders, load_datasets
 from modelkiln.queries import datasets
+from modelkiln.sources.files import read_files
 from tests.plain_readers import npy, read_datasets
 from tests.support import add_file, assert_rows, published, records, stored_files
 
@@ -148,6 +149,15 @@ def test_catalog_lists_every_file_but_companions(spark, store):
     assert_rows(catalog.withColumn("reason", F.isnotnull("reason")), expected)
 
 
+def test_a_folder_tree_gives_all_its_files_even_hidden_and_empty_ones(spark, tmp_path):
+    files = {"top/a": b"1", "top/_b/c/d.gz": b"2", "top/é [1]/.e": b"3", "top/f/empty": b""}
+    for path, content in {**files, "topmost/g": b"4"}.items():
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_bytes(content)
+    (tmp_path / "top/vacant").mkdir()
+    assert_rows(read_files(spark, tmp_path.as_uri(), "top"), files.items())
+
+
 def test_named_columns_are_read_from_real_files_and_faults_reported(spark, tmp_path):
     folder = tmp_path / "a store" / "tables"
     folder.mkdir(parents=True)

@@ -32,7 +32,7 @@ def test_one_group_is_divided_among_tasks(spark):
     rows = spark.range(20_000).selectExpr("'hot' AS key", "id")
     counted = running(rows, ["key"], ["id"], n=Running("sum", F.lit(1)))
     sizes = counted.groupBy(F.spark_partition_id()).agg(F.count("n")).collect()
-    assert max(size for _, size in sizes) < 10_000
+    assert max(size for _, size in sizes) < 20_000 / 5
 
 
 @pytest.mark.parametrize("fraction", [0.0, 0.5, 0.8, 1.0])

@@ -16,6 +16,7 @@ SCALED_DOWN = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
 }
+HOT = "if(id % 3 = 0, id, 1)"
 
 
 def plan_of(rows) -> str:
@@ -39,9 +40,9 @@ def filled(session, data_dir, name, *columns):
 
 
 def test_hot_customers_and_products_are_split_among_tasks(session, tiny):
-    hot = "if(id % 3 = 0, id, 1)"
+    keys = ("id AS sale_id", f"{HOT} AS customer_id", f"{HOT} AS product_id")
     tables = (
-        filled(session, tiny, "sales_data", "id sale_id", f"{hot} customer_id", f"{hot} product_id"),
+        filled(session, tiny, "sales_data", *keys),
         filled(session, tiny, "customer_demographics", "id div 2 AS customer_id"),
         filled(session, tiny, "product_features", "id div 2 AS product_id"),
     )
@@ -51,7 +52,7 @@ def test_hot_customers_and_products_are_split_among_tasks(session, tiny):
 
 def test_the_versions_of_a_hot_model_are_split_among_tasks(session, tiny):
     versions = session.range(0, 30_000, 1, 8).selectExpr(
-        "string(if(id % 3 = 0, id, 1)) model_name", "id version", "string(id) run_id", "'None' stage"
+        f"string({HOT}) model_name", "id version", "string(id) run_id", "'None' stage"
     )
     call = ("id call_id", "id time_ms", "if(id % 2 = 0, 'start_run', 'log_metric') action")
     metric = ("string(id div 2) run_id", "'f1' name", "double(id) num_value")
