@@ -7,9 +7,12 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from modelkiln.session import scratch_folder, shared_folder
 
@@ -76,6 +79,11 @@ def literal_frame(spark: SparkSession, rows: Sequence[Mapping], schema: str) ->
     return spark.range(1, numPartitions=1).select(F.inline(records))
 
 
+def arrow_table(rows: Sequence[Mapping], schema: str) -> pa.Table:
+    """A few records as an Arrow table that Spark reads with the given schema."""
+    return pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(schema)))
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:

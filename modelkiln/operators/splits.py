@@ -42,7 +42,7 @@ def _exact_split(
     A histogram of the draws tells which ranks each slice of them covers. Nearly all slices lie
     inside one split; only the rows of a slice that a cut runs through are ranked.
     """
-    columns = [quoted(name) for name in rows.columns]
+    columns = [quoted(name) for name in rows.columns if name != "split"]
     drawn = rows.withColumn("_draw", draw(seed, *identity))
     drawn = drawn.withColumn("_slice", draw_slice(rows, "_draw"))
     stratum = Window.partitionBy(*strata)

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from modelkiln.frames import concurrently
 from modelkiln.operators import registry as registry_ops
 from modelkiln.operators.tracking import etl_waits
 from modelkiln.plans import monitoring, registry, release, reports, sales_etl, tracking
@@ -118,6 +119,16 @@ def test_tracked_calls_reach_the_registry_and_the_comparison(spark, tmp_path):
     assert row[2:] == ("Unknown", 0.5, "[1, 2]")
 
 
+def test_trackers_can_write_to_one_log_at_the_same_time(spark, tmp_path):
+    def log_runs():
+        for _ in range(3):
+            with Tracker(spark, str(tmp_path), "busy") as tracker:
+                tracker.start_run()
+
+    concurrently(spark, *[log_runs] * 8)
+    assert spark.read.parquet(str(tmp_path)).select("run_id").distinct().count() == 24
+
+
 def test_calls_are_held_until_their_run_starts(spark, tmp_path):
     metric = {"action": "log_metric", "run_id": "r", "name": "loss", "num_value": 1.0, "time_ms": 5}
     start = {"action": "start_run", "run_id": "r", "experiment": "e", "time_ms": 9}
