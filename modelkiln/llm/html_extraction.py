@@ -139,44 +139,45 @@ def _extract(rule: Boilerplate, rows: pa.Table, counted: pa.Table) -> pa.Table:
     return rows.select(["page_id", "url"]).append_column("text", text)
 
 
-def _print_blocks(rule: Boilerplate, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _print_pages(rule: Boilerplate, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def block_prints(page: Page) -> set[int]:
+        blocks = (block for block in page.blocks if not block.in_furniture)
+        return {_block_print(page, block, rule.min_tokens) for block in blocks}
+
     for batch in slices(batches, "html", rule.array_bytes):
-        prints = [
-            [_block_print(page, own, rule.min_tokens) for own in page.blocks if not own.in_furniture]
-            for page in map(Page, batch["html"].to_pylist())
-        ]
-        yield batch.drop_columns("html").append_column("prints", pa.array(prints, pa.list_(pa.int64())))
+        pages = [Page(source) for source in batch["html"].to_pylist()]
+        prints = {
+            "page": pa.array([_fingerprint(page.tokens) for page in pages], pa.int64()),
+            "prints": pa.array(map(block_prints, pages), pa.list_(pa.int64())),
+        }
+        yield pa.record_batch({"host": batch["host"], "part": batch["part"], **prints})
 
 
 def _count_across_parts(pages: DataFrame, rule: Boilerplate) -> DataFrame:
-    """For each part of a salted host, its blocks that other parts have too, with host-wide counts."""
-    by_part = (
-        pages.select("host", "part", "n_host_pages", "html")
-        .mapInArrow(
-            partial(_print_blocks, rule),
-            "host bigint, part bigint, n_host_pages bigint, prints array<bigint>",
-        )
-        .select("host", "part", "n_host_pages", F.explode(F.array_distinct("prints")).alias("print"))
-    )
-    by_part = settle(by_part)
+    """For each part of a salted host, its repeated blocks with their counts on the whole host."""
+    schema = "host bigint, part bigint, page bigint, prints array<bigint>"
+    sources = pages.select("host", "part", "html")
+    printed = settle(sources.mapInArrow(partial(_print_pages, rule), schema))
+    distinct, block = printed.dropDuplicates(["host", "page"]), F.explode("prints").alias("print")
     totals = (
-        by_part.groupBy("host", "print")
-        .agg(F.count("*").alias("n_pages"), (F.min("part") != F.max("part")).alias("across"))
-        .where("across")
+        distinct.select("host", block)
+        .groupBy("host", "print")
+        .agg(F.count("*").alias("n_pages"))
+        .where("n_pages > 1")
+        .join(for_hot_keys(distinct.groupBy("host").count()), "host")
+        .selectExpr("host", "print", "n_pages", "n_pages / count AS share")
     )
-    share = (F.col("n_pages") / F.col("n_host_pages")).alias("share")
-    joined = by_part.join(for_hot_keys(totals), ["host", "print"])
-    return settle(joined.select("host", "part", "print", "n_pages", share).distinct())
+    return settle(printed.select("host", "part", block).distinct().join(totals, ["host", "print"]))
 
 
 def extract_main_text(pages: DataFrame, rule: Boilerplate = Boilerplate()) -> DataFrame:
     """For every row its ``page_id``, its ``url`` and the main ``text`` of its whole ``html``.
 
-    Character references are decoded, white space in a block becomes one space, and blocks are joined
-    in page order by an empty line. Null or empty HTML, and a page of nothing but furniture, give the
-    empty text. A page whose URL is null or has no host is compared with no other. A repeated row is
-    answered each time, and copies of a page count once in a suffix array. Other columns are ignored,
-    and an empty table gives an empty result.
+    Character references are decoded, white space in a block becomes one space, and blocks are
+    joined in page order by an empty line. Null or empty HTML, and a page of nothing but furniture,
+    give the empty text. A page whose URL is null or has no host is compared with no other. Copies
+    of a page count once, but a repeated row is answered each time. Other columns are ignored, and
+    an empty table gives an empty result.
     """
     name = F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit(""))
     pages = pages.select(
