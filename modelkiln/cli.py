@@ -17,6 +17,8 @@ from modelkiln.plans import (
     examples,
     images,
     inference,
+    loaders,
+    model_scoring,
     monitoring,
     net_training,
     registry,
@@ -25,7 +27,6 @@ from modelkiln.plans import (
     sales_etl,
     sales_training,
     tracking,
-    tree_scoring,
     tree_training,
 )
 from modelkiln.session import build_session
@@ -52,6 +53,7 @@ def run_query(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
 
 COMMANDS = {
     "sales-etl": sales_etl.run_sales_etl,
+    "skip-sales-etl": sales_etl.skip_sales_etl,
     "dummy-levels": sales_etl.store_dummy_levels,
     "standardize": examples.standardize_table,
     "split-stratified": examples.split_stratified,
@@ -59,19 +61,23 @@ COMMANDS = {
     "load-datasets": datasets.load_datasets,
     "catalog-datasets": datasets.catalog_datasets,
     "build-loaders": datasets.build_loaders,
+    "build-loader": loaders.build_loader,
     "map-classes": images.map_classes,
     "index-images": images.index_images,
     "prepare-images": images.prepare_images,
     "train-nightly": sales_training.train_nightly,
+    "score-sales": sales_training.score_sales,
     "rank-features": sales_training.rank_features,
     "train-and-package": tree_training.train_and_package,
     "train-and-predict": tree_training.train_and_predict,
+    "train-and-log": tree_training.train_and_log,
     "retrain-model-types": tree_training.retrain_model_types,
     "train-dense-net": net_training.train_dense_net,
     "train-convolutional-net": net_training.train_convolutional_net,
     "continue-training": net_training.continue_training,
-    "predict": tree_scoring.predict,
-    "predict-registered": tree_scoring.predict_registered,
+    "log-net": model_scoring.log_net,
+    "predict": model_scoring.predict,
+    "predict-registered": model_scoring.predict_registered,
     "score-datasets": inference.score_datasets,
     "score-vectors": inference.score_vector_files,
     "score-images": inference.score_image_folder,
@@ -83,6 +89,8 @@ COMMANDS = {
     "threshold-tables": reports.write_threshold_tables,
     "package-models": release.package_models,
     "validate-models": release.validate_for_release,
+    "release-package": release.release_package,
+    "train-and-release": release.train_and_release,
     "best-runs": tracking.best_runs,
     "compare-runs": tracking.compare_runs,
     "record-winners": tracking.record_daily_winners,
@@ -151,6 +159,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("modelkiln").setLevel(logging.INFO)
     result = COMMANDS[command](build_session(f"modelkiln {command}"), **options)
+    if result is None:
+        return
     if not isinstance(result, DataFrame):
         print(result)
     elif location:

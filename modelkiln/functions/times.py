@@ -25,6 +25,13 @@ def utc_text(millis: Column) -> Column:
     return F.timestamp_add("SECOND", F.floor(millis / 1000), epoch).cast("string")
 
 
+def parse_utc(text: Column) -> Column:
+    """A text as a timestamp, in UTC unless it names a zone; null if it is no time."""
+    has_zone = text.rlike(r":\d++(?:\.\d*+)?\s*+[A-Za-z+-]")
+    in_utc = F.concat(text.try_cast("timestamp_ntz").cast("string"), F.lit("Z"))
+    return F.when(has_zone, text).otherwise(in_utc).try_cast("timestamp")
+
+
 def midnight(day: date) -> datetime:
     """The instant at which a UTC day begins."""
     return datetime.combine(day, time(), UTC)

@@ -6,6 +6,7 @@ to how the log is cut up, so the same functions also merge new calls into stored
 """
 
 from collections.abc import Callable, Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -172,16 +173,28 @@ def best_run_metrics(log: DataFrame, metric: str = "accuracy") -> DataFrame:
     return winners.join(metrics(log), "run_id").select("experiment", *NAMED, "value")
 
 
-def _names_in(calls: DataFrame) -> list[str]:
-    found = collect_at_most(calls.select("name").distinct(), MAX_COMPARED_NAMES, "names to compare")
+def _names_in(calls: DataFrame, max_names: int) -> list[str]:
+    found = collect_at_most(calls.select("name").distinct(), max_names, "names to compare")
     return [row.name for row in found]
 
 
+def _column_names(names: Sequence[str]) -> list[str]:
+    """The names, with ``_2``, ``_3`` and so on for those that differ from another only by case."""
+    reserved, used, columns = {name.lower() for name in names}, set(), []
+    for name in names:
+        numbered = (f"{name}_{number}" for number in count(2))
+        free = (other for other in numbered if other.lower() not in reserved | used)
+        columns.append(next(free) if name.lower() in used else name)
+        used.add(columns[-1].lower())
+    return columns
+
+
 def compare_runs(
     log: DataFrame,
     run_ids: Sequence[str] | None = None,
     metric_names: Sequence[str] | None = None,
     param_names: Sequence[str] | None = None,
+    max_names: int = MAX_COMPARED_NAMES,
 ) -> DataFrame:
     """A row per run with a ``metric_`` or ``param_`` column per name; by default, all there are."""
     if run_ids is not None:
@@ -197,10 +210,10 @@ def compare_runs(
         ("metric", metric_names, metric_calls(log), current_metrics, "num_value"),
         ("param", param_names, param_calls(log), current_params, "text_value"),
     ):
-        names = sorted(_names_in(calls) if names is None else set(names))
+        names = sorted(_names_in(calls, max_names) if names is None else set(names))
         columns = [
-            F.max(F.when(F.col("name") == name, F.col(value))).alias(f"{kind}_{name}")
-            for name in names
+            F.max(F.when(F.col("name") == name, F.col(value))).alias(f"{kind}_{column}")
+            for name, column in zip(names, _column_names(names))
         ]
         if columns:
             wide = current(calls.where(F.col("name").isin(names))).groupBy("run_id").agg(*columns)

@@ -7,12 +7,18 @@ from modelkiln.models.pixels import SIDE
 from modelkiln.operators import images as ops
 from modelkiln.sources.documents import read_document, write_document
 from modelkiln.sources.files import read_files
-from modelkiln.sources.images import FOLDER, class_names, image_classes, read_image_folder
-from modelkiln.sources.published import Table
+from modelkiln.sources.images import (
+    FOLDER,
+    MAX_MAPPED_CLASSES,
+    class_names,
+    image_classes,
+    read_image_folder,
+)
+from modelkiln.sources.published import publish
 
 # Each row is over half a megabyte of floats that neither repeat nor compress well. Small pages and
 # row groups keep the writer's and the reader's buffers small.
-_WIDE_ROWS = {
+WIDE_ROWS = {
     "compression": "snappy",
     "parquet.enable.dictionary": "false",
     "parquet.block.size": str(16 * 2**20),
@@ -25,10 +31,19 @@ def read_class_mapping(spark: SparkSession, location: str) -> dict[int, str]:
     return {int(number): name for number, name in read_document(spark, location).items()}
 
 
-def map_classes(spark: SparkSession, files: str, output: str, folder: str = FOLDER) -> DataFrame:
-    """Number and count the classes of an image folder, and write ``output/class_mapping.json``."""
+def map_classes(
+    spark: SparkSession,
+    files: str,
+    output: str,
+    folder: str = FOLDER,
+    max_classes: int = MAX_MAPPED_CLASSES,
+) -> DataFrame:
+    """Number and count the classes of an image folder, and write ``output/class_mapping.json``.
+
+    The mapping is a single document, so more than ``max_classes`` are refused.
+    """
     classes = materialize(image_classes(read_files(spark, files, folder)))
-    names, location = class_names(classes), f"{output}/class_mapping.json"
+    names, location = class_names(classes, max_classes), f"{output}/class_mapping.json"
     write_document(spark, location, names)
     if read_class_mapping(spark, location) != names:
         raise OSError(f"{location} does not read back as it was written")
@@ -54,5 +69,5 @@ def prepare_images(
     ``preparation`` is ``resize``, ``center_crop`` for evaluation, or ``augment`` for training.
     """
     images = read_image_folder(spark, files, folder).balanced()
-    table = Table(spark, f"{output}/tensors", options=_WIDE_ROWS)
-    return table.replace(ops.with_tensors(images, preparation, side, seed)).read()
+    tensors = ops.with_tensors(images, preparation, side, seed)
+    return publish(tensors, f"{output}/tensors", options=WIDE_ROWS).read()

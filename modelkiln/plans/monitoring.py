@@ -7,55 +7,86 @@ from pyspark.sql import functions as F
 
 from modelkiln.config import load_monitoring, load_relabelling
 from modelkiln.frames import materialize
-from modelkiln.functions.times import as_utc, utc_day
+from modelkiln.functions.times import MICROS_PER_SECOND, as_utc
 from modelkiln.operators import alerts, relabel, signals
-from modelkiln.sources.published import Table, publish
+from modelkiln.sources.ledgers import KeyedTable, Ledger
+from modelkiln.sources.published import find_published, publish
+from modelkiln.sources.sample_store import (
+    FOLDERS,
+    expiry_list,
+    in_folders,
+    is_kept,
+    retention_limit,
+)
 from modelkiln.sources.tables import read_table
 
 RETENTION_DAYS = 15
 
 
 def store_samples(spark: SparkSession, samples: str, store: str) -> DataFrame:
-    """Make the samples, exactly as they are, the content of a store partitioned by UTC day."""
-    dated = read_table(spark, samples, "metric_samples").withColumn("day", utc_day("ts"))
-    return publish(dated, store, partition_by=["day"]).read()
+    """Publish the samples, exactly as they are, as a store with a folder per UTC day and hour."""
+    dated = in_folders(read_table(spark, samples, "metric_samples"))
+    return publish(dated.hint("rebalance", *FOLDERS), store, partition_by=FOLDERS).read()
 
 
 def prune_samples(
     spark: SparkSession, store: str, now: datetime, days: int = RETENTION_DAYS
 ) -> DataFrame:
-    """Take the samples older than ``days`` days out of a store; report each day's loss.
+    """Let the samples of a store that are older than ``days`` days expire; report each day's loss.
 
-    Only files of the day on which the limit falls are rewritten. The change is a single commit, so
-    an interrupted run has changed nothing.
+    From then on no job reads them. Their files stay, since this library deletes nothing that it did
+    not just make: ``store/_expired`` lists each ``folder`` that holds only expired samples, for the
+    storage's own rule to remove. An hour that the limit cuts through is listed by a later run.
+    List and limit are published together, so an interrupted run has changed nothing.
     """
-    table = Table(spark, store)
     limit = as_utc(now) - timedelta(days)
-    expired = (F.col("day") <= limit.date()) & (F.col("ts") < limit)
+    limit = max(limit, retention_limit(spark, store) or limit)
+    kept = is_kept(limit)
     report = materialize(
-        table.read()
+        read_table(spark, store)
         .groupBy("day")
         .agg(
-            F.count_if(expired).alias("n_expired"),
-            F.count_if(~expired).alias("n_kept"),
-            F.min(F.when(~expired, F.col("ts"))).alias("oldest_kept"),
+            F.count_if(~kept).alias("n_expired"),
+            F.count_if(kept).alias("n_kept"),
+            F.min(F.when(kept, F.col("ts"))).alias("oldest_kept"),
         )
     )
-    if not report.where("n_expired > 0").isEmpty():
-        table.delete(expired)
+    files = (find_published(spark, store) or Ledger(spark, store)).read()
+    day, hour = F.col("day"), F.col("hour")
+    is_over = (day < limit.date()) | ((day == limit.date()) & (hour < limit.hour))
+    folder = F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("folder")
+    expired = files.where(is_over).select(folder).distinct()
+    publish(expired, expiry_list(store), "csv", notes={"limit": limit.isoformat()})
     return report
 
 
 def raise_alerts(
     spark: SparkSession, samples: str, output: str, config: str | None = None
 ) -> DataFrame:
-    """Evaluate all alert rules and keep each firing once in ``output/alert_history``."""
+    """Evaluate all alert rules and keep each firing once in ``output/alert_history``.
+
+    The firings from the time that the samples cover replace those stored for it, since late samples
+    may have moved them. Earlier ones stay, and one that lasts into that time is not raised again.
+    """
     monitoring = load_monitoring(spark, config)
     history = read_table(spark, samples, "metric_samples")
     periods = alerts.alert_periods(history, monitoring.alerts, monitoring.grid)
     firings = alerts.notifications(periods, monitoring.alerts)
-    table = Table(spark, f"{output}/alert_history")
-    return table.upsert(firings, ["alert", "instance", "labels", "firing_at"]).read()
+    identity = ["alert", "instance", "labels"]
+    table = KeyedTable(spark, f"{output}/alert_history", [*identity, "firing_at"])
+    if not table.exists():
+        table.restate(firings)
+        return table.read()
+
+    first, last = history.selectExpr("unix_micros(min(ts))", "unix_micros(max(ts))").first()
+    if first is not None:
+        fired = F.unix_micros("firing_at")
+        covered = fired.between(first, last + monitoring.grid.window_seconds * MICROS_PER_SECOND)
+        earlier = table.read(lambda rows: rows.where(fired < first)).groupBy(identity)
+        lasting = earlier.agg(F.max("resolved_at").alias("until"))
+        new = firings.join(lasting, identity, "left").where("until IS NULL OR firing_at >= until")
+        table.restate(new.select(firings.columns), lambda rows: rows.where(covered))
+    return table.read()
 
 
 def refresh_dashboards(

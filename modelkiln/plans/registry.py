@@ -9,19 +9,24 @@ from pyspark.sql import functions as F
 
 from modelkiln.frames import concurrently, materialize
 from modelkiln.operators import registry as ops
-from modelkiln.sources.published import Table
+from modelkiln.sources.ledgers import KeyedTable, Ledger, everything, matching
 from modelkiln.sources.tables import read_table
 from modelkiln.sources.tracker import Tracker
 
 
 class Registry:
-    """The tables ``versions``, ``history`` and ``ignored``, and the ``calls`` they follow from."""
+    """The tables ``versions``, ``history`` and ``ignored``, and the ``calls`` they follow from.
+
+    ``tags`` has each model's description and other tags.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
-        self.calls = Table(spark, f"{location}/calls")
-        self.versions = Table(spark, f"{location}/versions")
-        self.history = Table(spark, f"{location}/history")
-        self.ignored = Table(spark, f"{location}/ignored")
+        version, call = ["model_name", "version"], ["time_ms", "call_id"]
+        self.calls = Ledger(spark, f"{location}/calls")
+        self.versions = KeyedTable(spark, f"{location}/versions", version)
+        self.history = KeyedTable(spark, f"{location}/history", [*version, *call])
+        self.ignored = KeyedTable(spark, f"{location}/ignored", ["model_name", *call])
+        self.tags = KeyedTable(spark, f"{location}/tags", ["model_name", "name"])
 
     def apply(self, log: DataFrame) -> None:
         """Take in calls, which may be late or known already, and replay the models they name.
@@ -29,16 +34,15 @@ class Registry:
         Those models are replayed even if no call is new, which completes an interrupted attempt.
         """
         calls = ops.registry_calls(log).distinct()
-        models = calls.select("model_name").distinct()
+        named = everything
         if self.calls.exists():
-            self.calls.append(calls.join(self.calls.read(), "call_id", "left_anti"))
-            same_model = F.expr("model_name <=> named")
-            relevant = self.calls.read().join(models.toDF("named"), same_model, "left_semi")
-        else:
-            relevant = self.calls.replace(calls).read()
-        results = zip((self.versions, self.history, self.ignored), ops.replay(relevant))
-        rewrites = [partial(table.rewrite, rows, keys=models) for table, rows in results]
-        concurrently(log.sparkSession, *rewrites)
+            named = matching(calls.select("model_name").distinct())
+            calls = calls.join(self.calls.read(named), "call_id", "left_anti")
+        self.calls.append(calls)
+        tables = (self.versions, self.history, self.ignored)
+        results = zip(tables, ops.replay(self.calls.read(named)))
+        updates = [partial(table.restate, rows, named) for table, rows in results]
+        concurrently(log.sparkSession, *updates)
 
     def promote(self, chosen: DataFrame) -> None:
         """Move each ``model_name`` and ``version`` to Production, archiving what was there.
@@ -92,8 +96,9 @@ def logged_versions(spark: SparkSession, log: str, model_name: str) -> DataFrame
 
 def update_registry(spark: SparkSession, log: str, registry: str) -> DataFrame:
     """Bring the registry up to date with a call log and return its versions."""
-    store = Registry(spark, registry)
-    store.apply(read_table(spark, log, "tracking_log"))
+    store, calls = Registry(spark, registry), read_table(spark, log, "tracking_log")
+    tags = ops.model_tags(calls)
+    concurrently(spark, lambda: store.apply(calls), lambda: store.tags.upsert(tags))
     return store.versions.read()
 
 

@@ -1,17 +1,28 @@
 """Jobs that package approved models and validate models for release."""
 
+import logging
+import time
 from dataclasses import asdict
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelkiln.frames import concurrently, for_hot_keys, materialize
+from modelkiln.frames import concurrently, for_hot_keys, literal_frame, materialize
+from modelkiln.models.trees import TreeModel
 from modelkiln.operators import evaluation, gates, traffic
+from modelkiln.plans.model_scoring import model_metadata
+from modelkiln.plans.tree_training import train_and_package
+from modelkiln.sources.documents import write_document
 from modelkiln.sources.files import read_files
 from modelkiln.sources.published import publish
 from modelkiln.sources.tables import read_table
 
+logger = logging.getLogger(__name__)
+
+_RELEASE = """status string, accuracy double, n_timed bigint, latency_ms double,
+    failed array<string>, deployment string"""
+
 
 def package_models(
     spark: SparkSession,
@@ -98,3 +109,71 @@ def validate_for_release(
         lambda: publish(deployments, f"{output}/deployments", "json"),
     )
     return models.drop("document")
+
+
+def _time_predictions(spark: SparkSession, model: TreeModel, n_rows: int) -> tuple[int, float]:
+    """How many rows of random features the model predicted, and in how many milliseconds each."""
+    features = [F.rand(seed).alias(name) for seed, name in enumerate(model.fill_values)]
+    probes = materialize(spark.range(n_rows, numPartitions=1).select(features))
+    started = time.perf_counter()
+    n_timed = model.predict(model.prepare(probes)).agg(F.count("y_prob")).first()[0]
+    return n_timed, 1000 * (time.perf_counter() - started) / n_timed
+
+
+def release_package(
+    spark: SparkSession,
+    package: str,
+    model_name: str,
+    output: str,
+    limits: str = "{}",
+    timed_rows: int = 1000,
+) -> DataFrame:
+    """Validate a packaged model that has never served, by its accuracy and by timing it.
+
+    ``limits`` is JSON as for ``validate_for_release``. ``output/MODEL_NAME/VERSION`` gets a
+    ``validation.json`` and, only if the model is valid, a dry-run ``deployment.json``.
+    """
+    bounds, metadata = asdict(gates.ReleaseLimits.from_json(limits)), model_metadata(spark, package)
+    n_timed, latency_ms = _time_predictions(spark, TreeModel.load(spark, package), timed_rows)
+    accuracy = metadata.get("metrics", {}).get("accuracy") or 0.0
+    values = {"accuracy": accuracy, "latency_ms": latency_ms}
+    passed = {
+        "accuracy": accuracy >= bounds["accuracy"],
+        "latency_ms": latency_ms <= bounds["latency_ms"],
+    }
+    failed = [name for name in passed if not passed[name]]
+    reasons = [f"{name} {values[name]:.4g}, limit {bounds[name]:g}" for name in failed]
+
+    model = {"model": model_name, "version": metadata.get("version", gates.DEFAULT_VERSION)}
+    folder = f"{output}/{model_name}/{model['version']}"
+    findings = {"values": values, "limits": bounds, "passed": passed, "reasons": reasons}
+    write_document(spark, f"{folder}/validation.json", model | findings | {"metadata": metadata})
+    if failed:
+        logger.warning("%s may not be released: %s", model_name, "; ".join(reasons))
+        verdict = {"status": "invalid"}
+    else:
+        record = dict(package=package, dry_run=True, deployed=False, recorded_at=datetime.now(UTC))
+        write_document(spark, f"{folder}/deployment.json", model | record)
+        verdict = {"status": "valid", "deployment": "dry_run"}
+    return literal_frame(spark, [dict(n_timed=n_timed, failed=failed) | values | verdict], _RELEASE)
+
+
+def train_and_release(
+    spark: SparkSession,
+    examples: str,
+    model_name: str,
+    output: str,
+    model_type: str = "random_forest",
+    hyperparameters: str = "{}",
+    limits: str = "{}",
+    threshold: float = gates.APPROVAL_THRESHOLD,
+) -> DataFrame:
+    """Train and package a model, and put its package, if it gets one, up for release."""
+    settings = (model_type, hyperparameters)
+    trained = train_and_package(spark, examples, output, *settings, threshold=threshold).first()
+    verdict = {"status": "not_approved", "accuracy": None}
+    if trained.approved:
+        released = release_package(spark, trained.package, model_name, f"{output}/releases", limits)
+        verdict = released.first().asDict()
+    schema = f"num_samples bigint, weighted_f1 double, approved boolean, version string, {_RELEASE}"
+    return literal_frame(spark, [trained.asDict() | verdict], schema)

@@ -11,7 +11,8 @@ from modelkiln.frames import cached, concurrently, materialize
 from modelkiln.functions.times import utc_text
 from modelkiln.operators import curves, evaluation
 from modelkiln.operators import tracking as ops
-from modelkiln.sources.published import Table, publish
+from modelkiln.sources.ledgers import KeyedTable, matching
+from modelkiln.sources.published import publish
 from modelkiln.sources.tables import read_table
 
 _RUN_ACTIONS = ("start_run", "delete_run", "log_param", "set_tag", "log_metric")
@@ -26,13 +27,13 @@ class TrackingStore:
     """
 
     def __init__(self, spark: SparkSession, location: str):
-        self.experiments = Table(spark, f"{location}/experiments")
-        self.runs = Table(spark, f"{location}/runs")
-        self.params = Table(spark, f"{location}/params")
-        self.tags = Table(spark, f"{location}/tags")
-        self.metrics = Table(spark, f"{location}/metrics")
-        self.metric_history = Table(spark, f"{location}/metric_history")
-        self.held = Table(spark, f"{location}/held")
+        self.experiments = KeyedTable(spark, f"{location}/experiments", ["experiment"])
+        self.runs = KeyedTable(spark, f"{location}/runs", ["run_id"])
+        self.params = KeyedTable(spark, f"{location}/params", ops.NAMED)
+        self.tags = KeyedTable(spark, f"{location}/tags", ops.NAMED)
+        self.metrics = KeyedTable(spark, f"{location}/metrics", ops.NAMED)
+        self.metric_history = KeyedTable(spark, f"{location}/metric_history", ["call_id"])
+        self.held = KeyedTable(spark, f"{location}/held", ["call_id"])
 
     def merge(self, load: DataFrame) -> None:
         """Merge a load of calls. Loads may overlap and come in any order.
@@ -44,18 +45,18 @@ class TrackingStore:
         if self.held.exists():
             calls = calls.unionByName(self.held.read())
         with cached(calls):
-            self.runs.merge(ops.run_calls(calls), ["run_id"], ops.current_runs)
+            self.runs.merge(ops.run_calls(calls), ops.current_runs)
             started = self.runs.read().select("run_id")
             known = calls.join(started, "run_id", "left_semi")
-            merges = (
-                (self.experiments, ops.experiment_calls(calls), ["experiment"], ops.first_uses),
-                (self.params, ops.param_calls(known), ops.NAMED, ops.current_params),
-                (self.tags, ops.tag_calls(known), ops.NAMED, ops.current_tags),
-                (self.metrics, ops.metric_calls(known), ops.NAMED, ops.current_metrics),
-                (self.metric_history, ops.metric_calls(known), ["call_id"], lambda c: c.distinct()),
+            concurrently(
+                load.sparkSession,
+                partial(self.experiments.merge, ops.experiment_calls(calls), ops.first_uses),
+                partial(self.params.merge, ops.param_calls(known), ops.current_params),
+                partial(self.tags.merge, ops.tag_calls(known), ops.current_tags),
+                partial(self.metrics.merge, ops.metric_calls(known), ops.current_metrics),
+                partial(self.metric_history.upsert, ops.metric_calls(known).distinct()),
             )
-            concurrently(load.sparkSession, *(partial(Table.merge, *merge) for merge in merges))
-            self.held.replace(calls.join(started, "run_id", "left_anti").distinct())
+            self.held.restate(calls.join(started, "run_id", "left_anti").distinct())
 
     def contents(self) -> DataFrame:
         """A row for each run's name and for each of its parameters, tags and metrics."""
@@ -96,9 +97,14 @@ def compare_runs(
     runs: Sequence[str] | None = None,
     metrics: Sequence[str] | None = None,
     params: Sequence[str] | None = None,
+    max_names: int = ops.MAX_COMPARED_NAMES,
 ) -> DataFrame:
-    """Lay runs side by side; a list that is left out stands for everything in the log."""
-    return ops.compare_runs(read_table(spark, log, "tracking_log"), runs, metrics, params)
+    """Lay runs side by side; a list that is left out stands for everything in the log.
+
+    Every name becomes a column, so the job fails if it finds more than ``max_names`` of a kind.
+    """
+    calls = read_table(spark, log, "tracking_log")
+    return ops.compare_runs(calls, runs, metrics, params, max_names)
 
 
 def record_daily_winners(spark: SparkSession, log: str, store: str) -> DataFrame:
@@ -108,10 +114,10 @@ def record_daily_winners(spark: SparkSession, log: str, store: str) -> DataFrame
     its day's winner loses the tag.
     """
     winners = materialize(ops.daily_winners(read_table(spark, log, "tracking_log")))
-    records = Table(spark, f"{store}/best_models", partition_by=["day"])
-    days, retagged = winners.select("day").distinct(), winners.select("run_id")
+    records = KeyedTable(spark, f"{store}/best_models", ["experiment", "day"])
+    days, retagged = matching(winners.select("day").distinct()), winners.select("run_id")
     if records.exists():
-        retagged = retagged.union(records.read().join(days, "day", "left_semi").select("run_id"))
+        retagged = retagged.union(records.read(days).select("run_id"))
     tags = winners.selectExpr(
         "run_id",
         "'best_model' AS name",
@@ -120,8 +126,8 @@ def record_daily_winners(spark: SparkSession, log: str, store: str) -> DataFrame
         "'true' AS text_value",
     )
     tag_keys = retagged.withColumn("name", F.lit("best_model"))
-    TrackingStore(spark, store).tags.rewrite(tags, keys=tag_keys)
-    records.rewrite(winners, keys=days)
+    TrackingStore(spark, store).tags.restate(tags, matching(tag_keys))
+    records.restate(winners, days)
     return winners
 
 
@@ -152,21 +158,22 @@ def log_evaluations(spark: SparkSession, predictions: str, log: str, output: str
         .agg(F.expr("max_by(struct(value, source), source = 'evaluated') AS chosen"))
         .select(*ops.NAMED, "chosen.*")
     )
-    run_metrics = Table(spark, f"{output}/run_metrics")
+    run_metrics = KeyedTable(spark, f"{output}/run_metrics", ops.NAMED)
     run_sizes = predicted.groupBy("run_id").agg(F.count("*").alias("n_predictions"))
     details = {
-        "confusion_matrices": evaluation.confusion_matrix(outcomes),
-        "classification_reports": evaluation.classification_report(outcomes),
-        "roc_points": curves.roc_curve(ranked),
+        "confusion_matrices": (evaluation.confusion_matrix(outcomes), ["y_true", "y_pred"]),
+        "classification_reports": (evaluation.classification_report(outcomes), ["label"]),
+        "roc_points": (curves.roc_curve(ranked), ["threshold"]),
     }
 
-    def store(name: str, rows: DataFrame) -> None:
-        Table(spark, f"{output}/{name}").rewrite(tracked(rows), keys=run_sizes.select("run_id"))
+    def store(name: str, rows: DataFrame, keys: list[str]) -> None:
+        table = KeyedTable(spark, f"{output}/{name}", ["run_id", *keys])
+        table.restate(tracked(rows), matching(run_sizes.select("run_id")))
 
     concurrently(
         spark,
-        lambda: run_metrics.upsert(tracked(merged), ops.NAMED),
+        lambda: run_metrics.upsert(tracked(merged)),
         lambda: publish(run_sizes.join(started, "run_id", "left_anti"), f"{output}/unknown_runs"),
-        *(partial(store, name, rows) for name, rows in details.items()),
+        *(partial(store, name, *detail) for name, detail in details.items()),
     )
     return run_metrics.read()

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from modelkiln.models.pixels import Augmentation
 from modelkiln.plans.images import index_images, map_classes, prepare_images
+from modelkiln.plans.loaders import build_loader
 from modelkiln.session import scratch_folder
+from modelkiln.sources.images import FOLDER
 from modelkiln.sources.tables import table_location
 
 _FILES = "stored_files"
@@ -39,3 +41,11 @@ def image_tensors_center_crop(spark: SparkSession, data_dir: str) -> DataFrame:
 def image_augment_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """The random crop, mirroring and colour change behind every image's stored tensor."""
     return _prepared(spark, data_dir, "augment", *Augmentation._fields, "channel_means")
+
+
+def build_image_loaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every image's split and mini-batch, with a summary of its stored tensor."""
+    output = scratch_folder(spark, "image-loaders")
+    splits = build_loader(spark, table_location(data_dir, _FILES), FOLDER, output)
+    columns = ["path", "class_idx", "decode_ok", "split", "position", "batch", "channel_means"]
+    return splits.select(columns)

@@ -5,6 +5,7 @@ import re
 import tomllib
 import uuid
 from typing import Any
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -20,10 +21,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
-def folder_size(spark: SparkSession, folder: str) -> int:
-    """The bytes of all files under a folder."""
-    system, path = _locate(spark, folder)
-    return system.getContentSummary(path).getLength()
+def qualified(spark: SparkSession, location: str) -> str:
+    """The URL of what Spark takes ``location`` for, which means the same on every executor."""
+    system, path = _locate(spark, location)
+    scheme, _, rest = system.makeQualified(path).toString().partition(":")
+    return f"{scheme}:{quote(rest, safe='/:@')}"
 
 
 def _escape_glob(location: str) -> str:

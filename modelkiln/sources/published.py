@@ -1,32 +1,26 @@
-"""Job outputs that change all at once.
+"""Job outputs that replace their predecessor all at once.
 
 Spark's overwrite mode empties a folder before it fills it, so a job that stops in between loses
-data. Here every write goes to a new folder, and a numbered commit document then lists the files
-that make up the table::
+data. Here each run gets a plain folder from Spark's own writer, and a marker is written last::
 
-    TABLE/data/write_id=.../day=.../part-....parquet
-    TABLE/_commits/000000000007.json
+    OUTPUT/run-000002/split=train/part-....parquet
+    OUTPUT/run-000002/_published.json
 
-Readers see one commit or the next, never a mixture. Nothing is deleted: ``superseded_files``
-names what a storage life-cycle rule may remove once running readers have finished.
+The last folder with a marker is the current output, and any tool can read it. Nothing is deleted;
+the other folders may be removed whole once their readers have finished.
 """
 
-import re
-import uuid
-from collections.abc import Callable, Mapping, Sequence
-from urllib.parse import unquote
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from modelkiln.frames import cached
-from modelkiln.functions.columns import all_of, quoted
+from modelkiln.functions.columns import quoted
 from modelkiln.sources import documents
 
-# Once a stream has left this many small writes, the next write takes in their rows.
-MAX_SMALL_WRITES = 16
-SMALL_WRITE_BYTES = 64 * 2**20
+_MARKER = "_published.json"
+_RUNS = "run-[0-9]*"
 
 _FORMAT_OPTIONS = {
     "parquet": {"compression": "zstd"},
@@ -44,190 +38,54 @@ _FORMAT_OPTIONS = {
 _UNUSED_NULL_MARK = "\x00"
 
 
-def _relative(file_url: str) -> str:
-    return unquote(re.match(r".*/(write_id=.*)", file_url)[1])
+@dataclass(frozen=True)
+class Published:
+    """One complete run's ``folder``, with the ``notes`` that were published along with its rows."""
 
-
-def _write_of(path: str) -> str:
-    return path.partition("/")[0]
-
-
-class Table:
-    """A Parquet, JSON or CSV output with atomic replace, append and upsert.
-
-    Of two writers that start from the same commit, the second fails and can simply be run again.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        file_format: str = "parquet",
-        partition_by: Sequence[str] = (),
-        options: Mapping[str, str] = {},
-    ):
-        self.spark = spark
-        self.location = location.rstrip("/")
-        self._layout = {"format": file_format, "partition_by": list(partition_by)}
-        self._options = options
-        self._seen = 0
-
-    def exists(self) -> bool:
-        """Whether anything has been committed, be it no rows."""
-        return self._last_commit() is not None
+    spark: SparkSession
+    folder: str
+    file_format: str
+    schema: dict
+    notes: dict
 
     def read(self) -> DataFrame:
-        """The rows as they are now; later commits do not change the DataFrame."""
-        commit = self._required_commit()
-        return self._load(commit, commit["paths"])
-
-    def notes(self) -> dict:
-        """The notes that were committed with the last ``replace``."""
-        return self._required_commit()["notes"]
-
-    def replace(self, rows: DataFrame, notes: dict | None = None) -> "Table":
-        """Make ``rows`` the whole content. ``notes`` holds what must stay in step with them."""
-        last = self._last_commit()
-        base = {
-            **self._layout,
-            "number": last["number"] if last else 0,
-            "schema": rows.schema.jsonValue(),
-            "notes": notes or {},
-            "small_writes": [],
-        }
-        return self._commit(base, [], rows)
-
-    def append(self, rows: DataFrame) -> "Table":
-        """Add ``rows``."""
-        last = self._last_commit()
-        return self._commit(last, last["paths"], rows) if last else self.replace(rows)
-
-    def upsert(self, rows: DataFrame, keys: Sequence[str], where: Column | None = None) -> "Table":
-        """Add ``rows`` in place of the stored rows with the same keys.
-
-        ``where`` confines the search for those rows, typically to a few partitions.
-        """
-        if not self.exists():
-            return self.replace(rows)
-        with cached(rows):
-            return self.rewrite(rows, where, rows.select(*keys))
-
-    def merge(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        combine: Callable[[DataFrame], DataFrame],
-        where: Column | None = None,
-    ) -> "Table":
-        """Upsert what ``combine`` makes of ``rows`` and the stored rows with the same keys."""
-        if self.exists():
-            stored = self.read() if where is None else self.read().where(where)
-            touched = rows.select(*keys).distinct()
-            rows = rows.unionByName(stored.join(touched, list(keys), "left_semi"))
-        return self.upsert(combine(rows), keys, where)
-
-    def delete(self, where: Column) -> "Table":
-        """Take the rows that satisfy ``where`` out of the table."""
-        return self.rewrite(self.read().limit(0), where)
-
-    def rewrite(
-        self, rows: DataFrame, where: Column | None = None, keys: DataFrame | None = None
-    ) -> "Table":
-        """Add ``rows`` in place of the stored rows that satisfy ``where`` and match ``keys``.
-
-        Only the files that hold such a row are written anew.
-        """
-        last = self._last_commit()
-        if last is None:
-            return self.replace(rows)
-        where = F.lit(True) if where is None else where
-        stored = self._load(last, last["paths"]).withColumn("_file", F.col("_metadata.file_path"))
-        outdated = stored.where(where)
-        if keys is not None:
-            names = keys.columns
-            same_keys = all_of(F.col(name).eqNullSafe(F.col(f"_key_{name}")) for name in names)
-            keys = keys.toDF(*(f"_key_{name}" for name in names))
-            outdated = outdated.join(keys, same_keys, "left_semi")
-        stale = {_relative(row[0]) for row in outdated.select("_file").distinct().collect()}
-        survivors = self._load(last, sorted(stale))
-        if keys is None:
-            survivors = survivors.where(~where | where.isNull())
-        else:
-            survivors = survivors.join(keys, same_keys & where, "left_anti")
-        return self._commit(last, self._paths_without(last, stale), survivors.unionByName(rows))
-
-    def superseded_files(self) -> list[str]:
-        """The data files that are no part of the table now. Ask while no job is writing to it."""
-        live = {_relative(url) for url in self.read().inputFiles()}
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-        stored = reader.load(f"{self.location}/data").inputFiles()
-        return sorted(url for url in stored if _relative(url) not in live)
-
-    def _commit_file(self, number: int) -> str:
-        return f"{self.location}/_commits/{number:012d}.json"
-
-    def _last_commit(self) -> dict | None:
-        """Search on from the last commit seen, since a stream leaves too many to list each time."""
-        stride = 1
-        while stride:
-            if documents.exists(self.spark, self._commit_file(self._seen + stride)):
-                self._seen, stride = self._seen + stride, stride * 2
-            else:
-                stride //= 2
-        if self._seen == 0:
-            return None
-        return documents.read_document(self.spark, self._commit_file(self._seen))
-
-    def _required_commit(self) -> dict:
-        commit = self._last_commit()
-        if commit is None:
-            raise FileNotFoundError(f"Nothing has been published at {self.location}")
-        return commit
-
-    def _load(self, commit: dict, paths: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(commit["schema"])
-        data = f"{self.location}/data"
-        return (
-            self.spark.read.schema(schema)
-            .format(commit["format"])
-            .options(basePath=data, nullValue=_UNUSED_NULL_MARK)
-            .options(**_FORMAT_OPTIONS[commit["format"]])
-            .load([f"{data}/{path}" for path in paths])
-            .select(*map(quoted, schema.names))
-        )
-
-    def _paths_without(self, commit: dict, files: set[str]) -> list[str]:
-        """A write is listed as one folder until it loses a file, and file by file afterwards."""
-        listed = set(commit["paths"])
-        opened = listed.intersection(map(_write_of, files))
-        inside = {_relative(url) for url in self._load(commit, sorted(opened)).inputFiles()}
-        return sorted((listed - opened | inside) - files)
-
-    def _commit(self, base: dict, kept: list[str], rows: DataFrame) -> "Table":
-        small = set(base["small_writes"]).intersection(map(_write_of, kept))
-        if len(small) >= MAX_SMALL_WRITES:
-            absorbed = self._load(base, [path for path in kept if _write_of(path) in small])
-            rows = absorbed.unionByName(rows).hint("rebalance", *base["partition_by"])
-            kept, small = [path for path in kept if _write_of(path) not in small], set()
-        write = f"write_id=w{uuid.uuid4().hex}"
-        folder = f"{self.location}/data/{write}"
-        (
-            rows.select(*map(quoted, StructType.fromJson(base["schema"]).names))
-            .write.format(base["format"])
-            .options(**{**_FORMAT_OPTIONS[base["format"]], **self._options})
-            .partitionBy(*base["partition_by"])
-            .save(folder)
-        )
-        if kept and documents.folder_size(self.spark, folder) < SMALL_WRITE_BYTES:
-            small.add(write)
-        number = base["number"] + 1
-        commit = {**base, "number": number, "paths": [*kept, write], "small_writes": sorted(small)}
-        documents.write_document(self.spark, self._commit_file(number), commit, new=True)
-        return self
+        """The rows of this run, which later runs do not change."""
+        schema = StructType.fromJson(self.schema)
+        options = {**_FORMAT_OPTIONS[self.file_format], "nullValue": _UNUSED_NULL_MARK}
+        rows = self.spark.read.load(self.folder, self.file_format, schema, **options)
+        return rows.select(*map(quoted, schema.names))
 
 
 def publish(
-    rows: DataFrame, location: str, file_format: str = "parquet", partition_by: Sequence[str] = ()
-) -> Table:
-    """Make ``rows`` the content of the table at ``location``, in place of any earlier content."""
-    return Table(rows.sparkSession, location, file_format, partition_by).replace(rows)
+    rows: DataFrame,
+    location: str,
+    file_format: str = "parquet",
+    partition_by: Sequence[str] = (),
+    options: Mapping[str, str] = {},
+    notes: Mapping = {},
+) -> Published:
+    """Make ``rows`` the current output at ``location``, which one job at a time may write to."""
+    spark, location = rows.sparkSession, location.rstrip("/")
+    last = documents.last_file(spark, location, _RUNS)
+    folder = f"{location}/run-{int(last.rpartition('-')[2]) + 1 if last else 1:06d}"
+    settings = {**_FORMAT_OPTIONS[file_format], **options}
+    rows.write.partitionBy(*partition_by).save(folder, file_format, **settings)
+    marker = {"file_format": file_format, "schema": rows.schema.jsonValue(), "notes": dict(notes)}
+    documents.write_document(spark, f"{folder}/{_MARKER}", marker, new=True)
+    return Published(spark, folder, **marker)
+
+
+def find_published(spark: SparkSession, location: str) -> Published | None:
+    """The last complete run at ``location``, if there is one."""
+    marker = documents.last_file(spark, location.rstrip("/"), f"{_RUNS}/{_MARKER}")
+    if marker is None:
+        return None
+    return Published(spark, marker.rpartition("/")[0], **documents.read_document(spark, marker))
+
+
+def last_published(spark: SparkSession, location: str) -> Published:
+    """The last complete run at ``location``; fails if there is none."""
+    found = find_published(spark, location)
+    if found is None:
+        raise FileNotFoundError(f"Nothing has been published at {location}")
+    return found

@@ -2,13 +2,16 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from modelkiln.functions.columns import quoted
+from modelkiln.functions.times import parse_utc
 from modelkiln.sources import documents
-from modelkiln.sources.published import Table
+from modelkiln.sources.ledgers import find_ledger
+from modelkiln.sources.published import find_published
+from modelkiln.sources.sample_store import is_kept, retention_limit
 
 SCHEMAS = {
     "sales_data": """sale_id bigint, customer_id bigint, product_id bigint,
@@ -66,22 +69,30 @@ def _conform(rows: DataFrame, schema: str) -> DataFrame:
     """Pick the declared columns by name; a cell that does not fit its type becomes null."""
     fields = StructType.fromDDL(schema)
     require_columns(rows, fields.names)
-    return rows.select([F.col(quoted(f.name)).try_cast(f.dataType).alias(f.name) for f in fields])
+
+    def typed(field: StructField) -> Column:
+        cell = F.col(quoted(field.name))
+        if field.dataType == TimestampType() and (field.name, "string") in rows.dtypes:
+            return parse_utc(cell)
+        return cell.try_cast(field.dataType)
+
+    return rows.select([typed(field).alias(field.name) for field in fields])
 
 
 def read_table(spark: SparkSession, location: str, name: str | None = None) -> DataFrame:
-    """Read a published table, a ``jdbc:`` database, or files of the format their suffix names.
+    """Read a job's output, a ``jdbc:`` database, or files of the format their suffix names.
 
     ``name`` selects a declared schema and, in a database, the table. Without a declared schema
-    the files' own columns are used, and those of CSV files are text.
+    the files' own columns are used, and those of CSV files are text. Times without a zone are UTC.
+    Of a sample store, only what has not expired is read.
     """
     schema = SCHEMAS.get(name)
     if location.startswith("jdbc:"):
         key = StructType.fromDDL(SCHEMAS[name]).names[0]
         return _conform(read_database(spark, location, name, key), schema)
-    published = Table(spark, location)
-    if published.exists():
-        return published.read()
+    if output := find_published(spark, location) or find_ledger(spark, location):
+        limit = retention_limit(spark, location)
+        return output.read().where(is_kept(limit)) if limit else output.read()
     reader = spark.read.format(_format(location)).options(**_TEXT_OPTIONS)
     if schema is None:
         return reader.load(location)

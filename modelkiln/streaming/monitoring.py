@@ -9,13 +9,13 @@ from modelkiln.config import load_monitoring
 from modelkiln.frames import concurrently
 from modelkiln.functions.columns import any_of
 from modelkiln.functions.labels import key_text, label_key
-from modelkiln.functions.times import utc_day
 from modelkiln.operators import alerts, timeseries
 from modelkiln.operators.timeseries import SERIES
-from modelkiln.sources.published import Table
+from modelkiln.sources.ledgers import KeyedTable, everything
+from modelkiln.sources.sample_store import FOLDERS, in_folders
 from modelkiln.sources.tables import read_stream
 from modelkiln.streaming.runner import run_batches
-from modelkiln.streaming.windows import maintain_windows, near, touched_spans
+from modelkiln.streaming.windows import maintain_windows, near
 
 EXTERNAL_LABELS = {"monitor": "main"}
 
@@ -32,29 +32,29 @@ def ingest_samples(
 ) -> DataFrame:
     """Merge arriving samples into ``output/samples``, one row per series and time.
 
-    The store is partitioned by day, and the alerting, dashboard and retention jobs can read it.
-    Samples without a finite value go to ``output/rejected``. The result summarises the store by
-    series and day.
+    The store is partitioned by day and hour, and the alerting, dashboard and retention jobs can
+    read it. Samples without a finite value go to ``output/rejected``. The result summarises the
+    store by series and day.
     """
-    store = Table(spark, f"{output}/samples", partition_by=["day"])
-    rejected = Table(spark, f"{output}/rejected")
-    identity = [*SERIES, "ts"]
+    identity = [*SERIES, "ts", *FOLDERS]
+    store = KeyedTable(spark, f"{output}/samples", identity, FOLDERS)
+    rejected = KeyedTable(spark, f"{output}/rejected", [*identity, "value"], ["day"])
 
     def greatest(rows: DataFrame) -> DataFrame:
-        return timeseries.distinct_samples(rows).withColumn("day", utc_day("ts"))
+        return in_folders(timeseries.distinct_samples(rows))
 
     def apply(batch: DataFrame) -> None:
-        recent = near("ts", touched_spans(batch), 0, 0) if store.exists() else None
+        recent = near(batch) if store.exists() else everything
         unusable = batch.withColumn("reason", F.expr(_REJECTION)).where("reason IS NOT NULL")
         concurrently(
             spark,
-            lambda: store.merge(keyed(batch), identity, greatest, recent),
-            lambda: rejected.merge(keyed(unusable), identity, lambda r: r.distinct(), recent),
+            lambda: store.merge(keyed(batch), greatest, recent),
+            lambda: rejected.merge(keyed(unusable), lambda rows: rows.distinct(), recent),
         )
 
     def keyed(rows: DataFrame) -> DataFrame:
         key = label_key(F.col("labels"), external_labels)
-        return rows.withColumns({"label_key": key, "day": utc_day("ts")}).drop("labels")
+        return in_folders(rows.withColumn("label_key", key).drop("labels"))
 
     run_batches(read_stream(spark, samples, "metric_samples"), apply, output, every)
     return (
@@ -93,6 +93,7 @@ def follow_rates(
         output,
         "rates",
         time_column="t",
+        identity=["metric", "instance", "labels"],
         reach_seconds=grid.window_seconds,
         keys=["metric", "instance"],
         every=every,
@@ -123,6 +124,7 @@ def follow_alerts(
         output,
         "changes",
         time_column="changed_at",
+        identity=["rule", "instance", "labels", "state"],
         reach_seconds=grid.window_seconds + longest_hold + 2 * grid.step_seconds,
         every=every,
     )

@@ -7,16 +7,22 @@ from modelkiln.functions.times import utc_day
 from modelkiln.models.nets import DENSE
 from modelkiln.operators.scoring import PREDICTION, score_vectors
 from modelkiln.operators.traffic import model_requests
-from modelkiln.sources.published import Table
-from modelkiln.sources.saved_nets import load_net
+from modelkiln.sources.ledgers import Ledger
+from modelkiln.sources.saved_nets import MAX_WEIGHTS, load_net
 from modelkiln.sources.tables import read_stream
 from modelkiln.sources.vectors import request_vectors
 from modelkiln.streaming.runner import run_batches
-from modelkiln.streaming.windows import near, touched_spans
+from modelkiln.streaming.windows import near
 
 
 def follow_predictions(
-    spark: SparkSession, nets: str, net: str, requests: str, output: str, every: str | None = None
+    spark: SparkSession,
+    nets: str,
+    net: str,
+    requests: str,
+    output: str,
+    every: str | None = None,
+    max_weights: int = MAX_WEIGHTS,
 ) -> DataFrame:
     """Score the rows of arriving model requests, each request once, into ``output/predictions``.
 
@@ -24,13 +30,13 @@ def follow_predictions(
     request has the time of its original, so however late it comes, only the stored rows of that
     time are searched for it, and the stream itself needs no state.
     """
-    model = load_net(spark, nets, net, DENSE)
-    table = Table(spark, f"{output}/predictions", partition_by=["day", "ok"])
+    model = load_net(spark, nets, net, DENSE, max_weights)
+    table = Ledger(spark, f"{output}/predictions", partition_by=["day", "ok"])
 
     def apply(batch: DataFrame) -> None:
         new = batch.distinct()
         if table.exists():
-            answered = table.read().where(near("ts", touched_spans(batch), 0, 0))
+            answered = table.read(near(batch))
             new = new.join(answered.where("row_no <= 0"), "request_id", "left_anti")
         vectors = request_vectors(new, model.config["input_size"])
         scored = score_vectors(vectors, model, F.col("features"))

@@ -1,24 +1,19 @@
 """Streams that follow trainings: their logs, their predictions and their tracker calls."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from modelkiln.frames import cached
 from modelkiln.operators import evaluation, gates, history
 from modelkiln.operators.registry import registry_calls
 from modelkiln.plans.registry import Registry
 from modelkiln.plans.tracking import TrackingStore
-from modelkiln.sources.published import Table
+from modelkiln.sources.ledgers import KeyedTable, Ledger, matching
 from modelkiln.sources.tables import read_stream
 from modelkiln.streaming.runner import run_batches
 
-
-def _distinct_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = pa.Table.from_batches([batch])
-        yield from rows.group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+# Stored lines lie in this many folders by run, so that a batch of few runs reads few of them.
+_RUN_BUCKETS = 32
 
 
 def follow_epochs(
@@ -26,16 +21,23 @@ def follow_epochs(
 ) -> DataFrame:
     """Keep ``output/epochs`` current with the losses and accuracies of running trainings.
 
-    A line may be repeated after any delay, so the stream remembers every line's key; large logs
-    call for the RocksDB state store. That step has no map-side stage of its own, so each task drops
-    its own repeats first, lest a flood of one line all go to one place.
+    A line may be repeated after any delay. So the lines are kept in ``output/lines`` and not as
+    state of the stream, and each batch works out anew just the epochs that it has lines of.
     """
-    epochs = Table(spark, f"{output}/epochs")
-    lines = read_stream(spark, log, "batch_history")
-    lines = lines.mapInArrow(_distinct_in_place, lines.schema)
-    changed = history.summarize_epochs(lines.dropDuplicates(["run_id", "epoch", "phase", "batch"]))
-    keys = ["run_id", "epoch"]
-    run_batches(changed, lambda batch: epochs.upsert(batch, keys), output, every, "update")
+    lines = Ledger(spark, f"{output}/lines", ["bucket"])
+    epochs = KeyedTable(spark, f"{output}/epochs", ["run_id", "epoch"])
+
+    def apply(batch: DataFrame) -> None:
+        with cached(batch):
+            lines.append(batch)
+            buckets = [row.bucket for row in batch.select("bucket").distinct().collect()]
+            touched = matching(batch.select(epochs.keys).distinct())
+            relevant = lines.read(touched).where(F.col("bucket").isin(buckets))
+            epochs.restate(history.epoch_metrics(relevant), touched)
+
+    bucket = F.pmod(F.hash("run_id"), F.lit(_RUN_BUCKETS))
+    stream = read_stream(spark, log, "batch_history").withColumn("bucket", bucket)
+    run_batches(stream, apply, output, every)
     return epochs.read()
 
 
@@ -46,15 +48,15 @@ def follow_evaluations(
 
     The stream's state is just a count per run, true class and predicted class.
     """
-    outcomes = Table(spark, f"{output}/outcomes")
-    scores = Table(spark, f"{output}/scores")
+    outcomes = KeyedTable(spark, f"{output}/outcomes", ["run_id", "y_true", "y_pred"])
+    scores = KeyedTable(spark, f"{output}/scores", ["run_id"])
 
     def apply(changed: DataFrame) -> None:
         with cached(changed):
-            outcomes.upsert(changed, ["run_id", "y_true", "y_pred"])
-            touched = outcomes.read().join(changed.select("run_id"), "run_id", "left_semi")
-            current = gates.approvals(touched).withColumnRenamed("metric_value", "weighted_f1")
-            scores.upsert(current, ["run_id"])
+            outcomes.upsert(changed)
+            touched = matching(changed.select("run_id"))
+            current = gates.approvals(outcomes.read(touched))
+            scores.restate(current.withColumnRenamed("metric_value", "weighted_f1"), touched)
 
     counts = evaluation.count_outcomes(read_stream(spark, predictions, "test_predictions"))
     run_batches(counts, apply, output, every, "update")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from modelkiln.operators import sales as ops
 from modelkiln.sources import documents
-from modelkiln.sources.published import Table
+from modelkiln.sources.published import last_published
 from modelkiln.sources.tables import read_stream, read_table
 from modelkiln.streaming.runner import run_writer
 
@@ -21,6 +21,7 @@ def follow_sales(
     output: str,
     etl_output: str | None = None,
     every: str | None = None,
+    max_levels: int = ops.MAX_LEVELS,
 ) -> DataFrame:
     """Append the features of arriving sales to ``output/features``, exactly once.
 
@@ -34,10 +35,10 @@ def follow_sales(
     fit_file = f"{output}/fit.json"
     if not documents.exists(spark, fit_file):
         if etl_output:
-            fitted = Table(spark, f"{etl_output}/splits").notes()["fit"]
+            fitted = last_published(spark, f"{etl_output}/splits").notes["fit"]
         else:
             recent = ops.recent_sales(read_table(spark, sales, "sales_data"), run_date)
-            fitted = asdict(ops.fit_sales(ops.join_attributes(recent, *attributes)))
+            fitted = asdict(ops.fit_sales(ops.join_attributes(recent, *attributes), max_levels))
         documents.write_document(spark, fit_file, fitted, new=True)
     fit = ops.SalesFit(**documents.read_document(spark, fit_file))
 

@@ -7,7 +7,7 @@ from modelkiln.frames import cached, for_hot_keys
 from modelkiln.functions.times import period_number, utc_day
 from modelkiln.operators import traffic
 from modelkiln.operators.timeseries import Grid
-from modelkiln.sources.published import Table
+from modelkiln.sources.ledgers import KeyedTable, Ledger, Scope
 from modelkiln.sources.tables import read_stream
 from modelkiln.streaming.runner import run_batches
 from modelkiln.streaming.windows import maintain_windows
@@ -29,6 +29,7 @@ def follow_request_stats(
         output,
         "windows",
         time_column="t",
+        identity=["service"],
         reach_seconds=window_seconds,
         keys=["service"],
         every=every,
@@ -57,9 +58,9 @@ def _anchors(batch: DataFrame, marks: DataFrame) -> DataFrame:
     )
 
 
-def _after_anchor(rows: DataFrame, anchors: DataFrame, ts: str, request_id: str) -> DataFrame:
+def _after_anchor(anchors: DataFrame, ts: str, request_id: str) -> Scope:
     later = f"anchor IS NULL OR struct({ts} AS ts, {request_id} AS request_id) > anchor"
-    return rows.join(for_hot_keys(anchors), "pod").where(later).select(*rows.columns)
+    return lambda rows: rows.join(for_hot_keys(anchors), "pod").where(later).select(rows.columns)
 
 
 def follow_ejections(
@@ -71,23 +72,22 @@ def follow_ejections(
     So each batch finds the streaks of its pods anew from that success on. A small index with each
     pod's last success per hour spares it a search through all answers.
     """
-    answers = Table(spark, f"{output}/answers", partition_by=["day"])
-    marks = Table(spark, f"{output}/marks")
-    ejections = Table(spark, f"{output}/ejections")
+    answers = Ledger(spark, f"{output}/answers", partition_by=["day"])
+    marks = Ledger(spark, f"{output}/marks")
+    ejections = KeyedTable(spark, f"{output}/ejections", ["pod", "started_at", "first_request_id"])
 
     def apply(batch: DataFrame) -> None:
         with cached(batch):
             answers.append(batch)
             marks.append(_hourly_marks(batch))
             if not ejections.exists():
-                ejections.replace(traffic.ejections(answers.read().drop("day")))
+                ejections.restate(traffic.ejections(answers.read().drop("day")))
                 return
             with cached(_anchors(batch, marks.read())) as anchors:
                 first_day = anchors.agg(F.min("from_day")).first()[0]
                 recent = answers.read().where(F.col("day") >= first_day).drop("day")
-                found = traffic.ejections(_after_anchor(recent, anchors, "ts", "request_id"))
-                stale = _after_anchor(ejections.read(), anchors, "started_at", "first_request_id")
-                ejections.rewrite(found, keys=stale.select("pod", "first_request_id"))
+                found = traffic.ejections(_after_anchor(anchors, "ts", "request_id")(recent))
+                ejections.restate(found, _after_anchor(anchors, "started_at", "first_request_id"))
 
     stream = traffic.pod_answers(read_stream(spark, requests, "predict_requests"))
     run_batches(stream.withColumn("day", utc_day("ts")), apply, output, every)

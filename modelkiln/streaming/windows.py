@@ -7,45 +7,51 @@ history.
 """
 
 from collections.abc import Callable, Sequence
+from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelkiln.frames import cached, for_hot_keys
+from modelkiln.frames import broadcast_if_small, cached
 from modelkiln.functions.times import SECONDS_PER_DAY, period_number, utc_day
-from modelkiln.sources.published import Table
+from modelkiln.sources.ledgers import KeyedTable, Ledger, Scope, matching
 from modelkiln.streaming.runner import run_batches
 
-# A batch that touches more hours than this is treated as one span from its first row to its last.
-MAX_SPANS = 200
-
-Span = tuple[int, int]
-
-
-def touched_spans(batch: DataFrame) -> list[Span]:
-    """Ranges of seconds since 1970 that together cover the ``ts`` of all rows."""
-    bounds = [F.min(F.unix_seconds("ts")), F.max(F.unix_seconds("ts")) + 1]
-    hourly = batch.groupBy(period_number("ts", 3600).alias("hour")).agg(*bounds).drop("hour")
-    found = hourly.limit(MAX_SPANS + 1).collect()
-    return sorted(map(tuple, found if len(found) <= MAX_SPANS else batch.agg(*bounds).collect()))
 
+def near(
+    batch: DataFrame,
+    time_column: str = "ts",
+    keys: Sequence[str] = (),
+    slot_seconds: int = 60,
+    offsets: Sequence[int] = (0,),
+) -> Scope:
+    """The scope of the stored rows that lie close in time to a batch's rows with the same ``keys``.
 
-def near(time_column: str, spans: Sequence[Span], before: int, after: int) -> Column:
-    """Whether a time lies in the widened spans, in a form that also prunes ``day`` partitions."""
-    merged: list[list[int]] = []
-    for start, end in spans:
-        if merged and start - before <= merged[-1][1]:
-            merged[-1][1] = max(merged[-1][1], end + after)
-        else:
-            merged.append([start - before, end + after])
-    ranges = [
-        f"""({time_column} >= timestamp_seconds({start})
-        AND {time_column} <= timestamp_seconds({end})
-        AND day >= date_from_unix_date({start // SECONDS_PER_DAY})
-        AND day <= date_from_unix_date({end // SECONDS_PER_DAY}))"""
-        for start, end in merged
-    ]
-    return F.expr(" OR ".join(ranges) or "false")
+    Time is cut into slots, and a row is close if its slot is at one of the ``offsets`` from that of
+    a ``ts`` of the batch. Only the folders of those days are read, however scattered the batch is.
+    """
+    own = batch.select(*keys, period_number("ts", slot_seconds).alias("_slot")).distinct()
+    reached = F.explode(F.array(*(F.col("_slot") + offset for offset in offsets)))
+    slots = broadcast_if_small(own.select(*keys, reached.alias("_slot")).distinct())
+
+    # One row for each calendar day.
+    start = F.col("_slot") * slot_seconds
+    daily = slots.groupBy(F.floor(start / SECONDS_PER_DAY))
+    spans = [row[1:] for row in daily.agg(F.min(start), F.max(start) + slot_seconds).collect()]
+    days = {
+        date(1970, 1, 1) + timedelta(day)
+        for first, end in spans
+        for day in range(first // SECONDS_PER_DAY, (end - 1) // SECONDS_PER_DAY + 1)
+    }
+    first, end = (min(spans)[0], max(spans)[1]) if spans else (0, 0)
+    in_range = f"{time_column} BETWEEN timestamp_seconds({first}) AND timestamp_seconds({end})"
+
+    def scope(rows: DataFrame) -> DataFrame:
+        pruned = rows.where(F.col("day").isin(sorted(days))).where(in_range)
+        slotted = pruned.withColumn("_slot", period_number(time_column, slot_seconds))
+        return matching(slots)(slotted).drop("_slot")
+
+    return scope
 
 
 def maintain_windows(
@@ -55,36 +61,35 @@ def maintain_windows(
     table: str,
     *,
     time_column: str,
+    identity: Sequence[str],
     reach_seconds: int,
     keys: Sequence[str] = (),
     every: str | None = None,
 ) -> DataFrame:
     """Keep ``output/table`` equal to ``compute`` of all rows streamed so far.
 
-    A result must depend only on the rows with the same ``keys`` whose ``ts`` lies at most
-    ``reach_seconds`` before its ``time_column``. ``compute`` must ignore repeated rows, which also
-    makes it harmless to be given a batch twice.
+    A result is identified by ``identity`` and its ``time_column``. It must depend only on the rows
+    with the same ``keys`` whose ``ts`` lies at most ``reach_seconds`` before that time. ``compute``
+    must ignore repeated rows, which also makes it harmless to be given a batch twice. The day
+    folders of ``output/inputs`` may be removed once no more rows can come for that day or the next.
     """
     spark = stream.sparkSession
-    inputs = Table(spark, f"{output}/inputs", partition_by=["day"])
-    results = Table(spark, f"{output}/{table}", partition_by=["day"])
+    inputs = Ledger(spark, f"{output}/inputs", ["day"])
+    results = KeyedTable(spark, f"{output}/{table}", [*identity, time_column, "day"], ["day"])
 
     def dated_results(rows: DataFrame) -> DataFrame:
         return compute(rows.drop("day")).withColumn("day", utc_day(time_column))
 
     def apply(batch: DataFrame) -> None:
         if not results.exists():
-            results.replace(dated_results(inputs.append(batch).read()))
+            inputs.append(batch)
+            results.restate(dated_results(inputs.read()))
             return
         with cached(batch):
-            spans = touched_spans(batch)
-            context = inputs.append(batch).read()
-            context = context.where(near("ts", spans, reach_seconds, reach_seconds))
-            touched = batch.select(*keys).distinct() if keys else None
-            if keys:
-                context = context.join(for_hot_keys(touched), list(keys), "left_semi")
-            affected = near(time_column, spans, 0, reach_seconds)
-            results.rewrite(dated_results(context).where(affected), affected, touched)
+            inputs.append(batch)
+            context = inputs.read(near(batch, "ts", keys, reach_seconds, (-1, 0, 1)))
+            affected = near(batch, time_column, keys, reach_seconds, (0, 1))
+            results.restate(affected(dated_results(context)), affected)
 
     run_batches(stream.withColumn("day", utc_day("ts")), apply, output, every)
     return results.read().drop("day")

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from modelkiln.sources.published import Table
-from modelkiln.sources.tables import SCHEMAS
+from modelkiln.sources.published import last_published
+from modelkiln.sources.tables import SCHEMAS, read_table
 
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
@@ -98,5 +98,19 @@ def frame(spark: SparkSession, name: str, rows: Iterable[dict | tuple]) -> DataF
 
 
 def published(spark: SparkSession, location: str | Path) -> list[dict]:
-    """The rows of a published table."""
-    return records(Table(spark, str(location)).read())
+    """The current rows of a job's output."""
+    return records(read_table(spark, str(location)))
+
+
+def published_folder(spark: SparkSession, location: str | Path) -> Path:
+    """The folder of the last run that was published."""
+    return Path(last_published(spark, str(location)).folder.removeprefix("file:"))
+
+
+def with_cores(spark: SparkSession, cores: int, monkeypatch) -> SparkSession:
+    """A session that plans its scans and shuffles as if it had that many cores."""
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+    session = spark.newSession()
+    for name in ("shuffle.partitions", "leafNodeDefaultParallelism", "files.minPartitionNum"):
+        session.conf.set(f"spark.sql.{name}", cores)
+    return session

@@ -1,7 +1,7 @@
 """What the batch jobs leave behind, and that running them again is harmless."""
 
 import json
-from datetime import date
+from datetime import date, timedelta
 
 import pandas as pd
 import pytest
@@ -14,16 +14,15 @@ from modelkiln.plans import monitoring, registry, release, reports, sales_etl, t
 from modelkiln.queries import monitoring_sql, sales_sql
 from modelkiln.queries.monitoring import NOW
 from modelkiln.queries.sales import RUN_DATE, sales_locations
-from modelkiln.sources.published import Table
-from modelkiln.sources.tables import table_location
+from modelkiln.sources.tables import read_table, table_location
 from modelkiln.sources.tracker import Tracker
 from modelkiln.streaming.monitoring import ingest_samples
 from modelkiln.streaming.runs import follow_call_log
-from tests.support import add_file, assert_rows, assert_same, published, run_sql
+from tests.support import add_file, assert_rows, assert_same, published, published_folder, run_sql
 
 
-def json_lines(folder) -> list[dict]:
-    files = folder.glob("data/*/*.json")
+def json_lines(spark, output) -> list[dict]:
+    files = published_folder(spark, output).glob("part-*.json")
     return [json.loads(line) for file in files for line in file.read_text().splitlines()]
 
 
@@ -54,11 +53,14 @@ def test_etl_reads_csv_attributes_and_survives_a_stop(spark, tiny, tmp_path, mon
 def test_pruning_leaves_later_days_alone_and_is_finished_after_one_run(spark, small, tmp_path):
     before = monitoring.store_samples(spark, table_location(small, "metric_samples"), str(tmp_path))
     report = monitoring.prune_samples(spark, str(tmp_path), NOW).toPandas()
-    after = Table(spark, str(tmp_path)).read()
+    after = read_table(spark, str(tmp_path))
     assert report.n_expired.sum() > 0 and after.count() == report.n_kept.sum()
     later = {file for file in before.inputFiles() if file.split("day=")[1] >= "2025-03-02"}
     assert later and later <= set(after.inputFiles())
     assert monitoring.prune_samples(spark, str(tmp_path), NOW).where("n_expired > 0").isEmpty()
+    listed = spark.read.parquet(*(row["folder"] for row in published(spark, tmp_path / "_expired")))
+    assert listed.count() == report.n_expired.sum()
+    assert listed.where(F.col("ts") >= NOW - timedelta(15)).isEmpty()
 
 
 def test_alerts_are_recorded_once_with_their_text(spark, small, tmp_path):
@@ -74,6 +76,7 @@ def test_dashboards_read_the_ingested_store_and_replace_their_view(spark, tiny,
     ingest_samples(spark, table_location(tiny, "metric_samples"), str(tmp_path))
     assert {row["reason"] for row in published(spark, tmp_path / "rejected")} >= {"no value"}
     store = str(tmp_path / "samples")
+    assert monitoring.prune_samples(spark, store, NOW, days=1).agg(F.sum("n_expired")).first()[0]
     for hours in (9, 3):
         view = monitoring.refresh_dashboards(spark, store, str(tmp_path), NOW, hours)
     assert_same(view, run_sql(monitoring_sql.RECENT_DASHBOARD_POINTS, tiny))
@@ -119,6 +122,20 @@ def test_tracked_calls_reach_the_registry_and_the_comparison(spark, tmp_path):
     assert row[2:] == ("Unknown", 0.5, "[1, 2]")
 
 
+def test_names_that_differ_only_by_case_get_columns_of_their_own(spark, tmp_path):
+    log = str(tmp_path / "log")
+    with Tracker(spark, log, "trial") as tracker:
+        run_id = tracker.start_run()
+        tracker.log_metrics(run_id, {"f1": 0.1, "F1": 0.2, "f1_2": 0.3})
+        tracker.log_params(run_id, {"depth": 3, "layers": [1, 2]}, scalars_only=True)
+    tracking.compare_runs(spark, log).write.parquet(str(tmp_path / "table"))
+    (row,) = published(spark, tmp_path / "table")
+    expected = {"metric_F1": 0.2, "metric_f1_3": 0.1, "metric_f1_2": 0.3, "param_depth": "3"}
+    assert list(row.items())[3:] == list(expected.items())
+    with pytest.raises(ValueError, match="more than 2 names"):
+        tracking.compare_runs(spark, log, max_names=2)
+
+
 def test_trackers_can_write_to_one_log_at_the_same_time(spark, tmp_path):
     def log_runs():
         for _ in range(3):
@@ -175,7 +192,7 @@ def test_each_run_gets_one_report_document(spark, tiny, tmp_path):
     report = reports.write_classification_reports(spark, predictions, str(tmp_path))
     lines = [
         (document["run_id"], label, *scores.values())
-        for document in json_lines(tmp_path / "classification_reports")
+        for document in json_lines(spark, tmp_path / "classification_reports")
         for label, scores in document["classification_report"].items()
     ]
     assert_rows(report, lines)
@@ -185,23 +202,25 @@ def test_packages_hold_metadata_version_and_evaluation(spark, small, tmp_path):
     inputs = [table_location(small, name) for name in ("stored_files", "test_predictions")]
     models = release.package_models(spark, *inputs, str(tmp_path), "3.1", "f1-score")
     approved = {row.model: row for row in models.where("approved").collect()}
-    packages = {line["model"]: line["package"] for line in json_lines(tmp_path / "packages")}
+    lines = json_lines(spark, tmp_path / "packages")
+    packages = {line["model"]: line["package"] for line in lines}
     assert approved and packages.keys() == approved.keys()
     for model, package in packages.items():
         assert (package["version"], package["run_id"]) == ("3.1", approved[model].run_id)
         assert package["evaluation"]["metric_value"] == approved[model].metric_value
         assert {"hyperparameters", "packaging_date"} < package.keys()
     release.package_models(spark, *inputs, str(tmp_path), threshold=2)
-    assert Table(spark, str(tmp_path / "packages")).read().isEmpty()
+    assert not json_lines(spark, tmp_path / "packages")
 
 
 def test_only_valid_models_get_a_deployment_record(spark, small, tmp_path):
     inputs = [table_location(small, name) for name in ("stored_files", "predict_requests")]
     limits = '{"accuracy": 0.85}'
     models = release.validate_for_release(spark, *inputs, str(tmp_path), limits).collect()
-    stated = [line["limits"] for line in json_lines(tmp_path / "validations")]
+    stated = [line["limits"] for line in json_lines(spark, tmp_path / "validations")]
     assert stated == [{"accuracy": 0.85, "latency_ms": 100}] * len(models)
     valid = {row.model for row in models if row.status == "valid"}
-    assert valid and {line["model"] for line in json_lines(tmp_path / "deployments")} == valid
+    deployed = {line["model"] for line in json_lines(spark, tmp_path / "deployments")}
+    assert valid and deployed == valid
     for row in (row for row in models if row.status == "invalid"):
         assert [reason.split()[0] for reason in row.message.split("; ")] == row.failed

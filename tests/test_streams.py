@@ -15,7 +15,7 @@ from modelkiln.queries import (
     traffic_sql,
 )
 from modelkiln.queries.sales import RUN_DATE, sales_locations
-from modelkiln.sources.published import Table
+from modelkiln.sources.ledgers import Ledger
 from modelkiln.streaming import monitoring, runs, traffic
 from modelkiln.streaming.sales import follow_sales
 from tests.support import add_file, assert_same, run_sql
@@ -42,11 +42,16 @@ def arrivals(table):
 
 
 @each_stream
-def test_result_is_exact_after_every_arrival(spark, tiny, tmp_path, follow):
+def test_results_stay_exact_and_a_small_batch_writes_little(spark, tiny, tmp_path, follow):
     name, sql = STREAMS[follow]
-    for rows in arrivals(pq.read_table(f"{tiny}/{name}.parquet")):
+    table, written = pq.read_table(f"{tiny}/{name}.parquet"), []
+    for rows in [*arrivals(table[:-3]), table[-3:]]:
         result = follow(spark, add_file(tmp_path, name, rows), str(tmp_path / "output"))
         assert_same(result, run_sql(sql, tmp_path))
+        files = (tmp_path / "output").rglob("part-*.parquet")
+        written.append(sum(pq.read_metadata(file).num_rows for file in files))
+    # A row is kept itself and lies in 20 windows at most.
+    assert written[-1] - written[-2] <= 3 * 21
 
 
 @each_stream
@@ -54,16 +59,16 @@ def test_a_batch_that_stopped_between_two_writes_is_completed(
     spark, tiny, tmp_path, follow, monkeypatch
 ):
     name, sql = STREAMS[follow]
-    commit = Table._commit
+    append = Ledger.append
 
-    def commit_and_stop(*arguments):
-        commit(*arguments)
+    def append_and_stop(*arguments):
+        append(*arguments)
         raise ConnectionError("stopped on purpose")
 
     for rows in arrivals(pq.read_table(f"{tiny}/{name}.parquet"))[1:]:
         start = partial(follow, spark, add_file(tmp_path, name, rows), str(tmp_path / "output"))
         with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
-            patch.setattr(Table, "_commit", commit_and_stop)
+            patch.setattr(Ledger, "append", append_and_stop)
             start()
         assert_same(start(), run_sql(sql, tmp_path))
 
