@@ -25,7 +25,8 @@ from modelkiln.llm.documents import text_or_empty
 from modelkiln.llm.staging import in_id_order, settle, share, slices
 from modelkiln.llm.tokenizing import TextEncoder
 from modelkiln.operators.ordering import Running, running
-from modelkiln.sources.files import absolute, file_system
+from modelkiln.sources.documents import qualified
+from modelkiln.sources.files import file_system
 
 _MAGIC = b"KILNTOK1"
 # The magic, the number of documents and the number of tokens.
@@ -103,7 +104,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     equal ids are ordered by a hash of their rows, and a repeated row is written each time. Other
     columns are ignored. An empty table gives an empty index. ``folder`` must not hold a corpus yet.
     """
-    spark, root = docs.sparkSession, absolute(folder)
+    spark, root = docs.sparkSession, qualified(docs.sparkSession, folder)
     encoder = TextEncoder(tokenizer_file)
     n_ids = max(encoder.n_ids, end_id + 1)
     id_type = np.min_scalar_type(n_ids - 1)
@@ -119,7 +120,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         .sort_by([("count", "descending"), ("id", "ascending")])
     )
     ranks = counts.add_column(0, "rank", [np.arange(counts.num_rows)])
-    spark.createDataFrame(ranks, _RANKS).coalesce(1).write.parquet(f"{root}/ranks")
+    spark.createDataFrame(ranks, _RANKS).coalesce(1).write.parquet(f"{folder}/ranks")
     rank_of = np.zeros(n_ids, np.uint32)
     rank_of[ranks["id"].to_numpy()] = ranks["rank"].to_numpy()
 
@@ -127,7 +128,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     before = Running("sum", "n_tokens", "before")
     index = running(files, [], ["mark"], F.shiftright("mark", 33), start=before)
     index = index.select("file", "n_docs", "n_tokens", F.zeroifnull("start").alias("start"))
-    index.write.parquet(f"{root}/index")
+    index.write.parquet(f"{folder}/index")
 
 
 def parse_token_file(content: bytes, id_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -165,11 +166,11 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
 
     The ids are an array, or if ``packed`` their bytes as little-endian 32-bit integers.
     """
-    root = absolute(folder)
-    ranks = spark.read.schema(_RANKS).parquet(f"{root}/ranks").toArrow().sort_by("rank")
+    root = qualified(spark, folder)
+    ranks = spark.read.schema(_RANKS).parquet(f"{folder}/ranks").toArrow().sort_by("rank")
     id_of = ranks["id"].to_numpy().astype("<i4")
     n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    index = spark.read.schema("file string, start bigint").parquet(f"{root}/index")
+    index = spark.read.schema("file string, start bigint").parquet(f"{folder}/index")
     ids = "binary" if packed else "array<int>"
     return index.repartition(n_tasks).mapInArrow(
         partial(_read_files, root, id_of, packed),
