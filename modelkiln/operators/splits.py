@@ -12,12 +12,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelkiln.frames import broadcast_if_small
-from modelkiln.functions.columns import any_of, quoted
+from modelkiln.functions.columns import all_of, any_of, quoted
 from modelkiln.functions.numbers import draw
 from modelkiln.operators.ordering import draw_slice, with_position, with_shuffled_position
 
 _SHARE_RESOLUTION = 1_000_000
 
+# The sizes of the held-out splits, given that of the whole.
+Sizes = Callable[[Column], Mapping[str, Column]]
+
 
 def share_of(n: Column, share: float) -> Column:
     """``n * share`` in decimal arithmetic, so that a tenth of 30 is not just below 3."""
@@ -30,36 +33,59 @@ def split_at(position: Column, sizes: Mapping[str, Column]) -> Column:
     return F.coalesce(*(F.when(position < end, name) for name, end in ends), F.lit("train"))
 
 
+def _cuts(draws: DataFrame, sizes_of: Sizes) -> DataFrame:
+    """A row per stratum with its size ``_n`` and its ``_cuts``, the draws at which splits end.
+
+    Each cut has the ``start`` and ``end`` of the ranks of the rows with that draw. A histogram
+    tells in which slice of the draws a cut lies, and only the draws of those slices are sorted.
+    """
+
+    def with_ranks(counts: DataFrame, keys: Sequence[str], order: str, base: Column) -> DataFrame:
+        end = base + F.sum("count").over(Window.partitionBy(*keys).orderBy(order))
+        return counts.withColumn("_end", end).withColumn("_start", F.col("_end") - F.col("count"))
+
+    last_ranks = [end - 1 for end in accumulate(sizes_of(F.col("_n")).values())]
+    holds_cut = any_of((F.col("_start") <= rank) & (rank < F.col("_end")) for rank in last_ranks)
+    strata, in_slice = ["_stratum"], ["_stratum", "_slice"]
+    sliced = draws.withColumn("_slice", draw_slice(draws, "_draw"))
+    histogram = with_ranks(sliced.groupBy(in_slice).count(), strata, "_slice", F.lit(0))
+    histogram = histogram.withColumn("_n", F.sum("count").over(Window.partitionBy(*strata)))
+    cut_slices = broadcast_if_small(histogram.where(holds_cut).select(*in_slice, "_start", "_n"))
+    counts = sliced.join(cut_slices, in_slice).groupBy(*cut_slices.columns, "_draw").count()
+    cut = "struct(_draw AS draw, _start AS start, _end AS end)"
+    return (
+        with_ranks(counts, in_slice, "_draw", F.col("_start"))
+        .where(holds_cut)
+        .groupBy(*strata)
+        .agg(F.max("_n").alias("_n"), F.expr(f"sort_array(collect_list({cut})) AS _cuts"))
+    )
+
+
 def _exact_split(
-    rows: DataFrame,
-    identity: Sequence[str],
-    strata: Sequence[str],
-    sizes_of: Callable[[Column], Mapping[str, Column]],
-    seed: int,
+    rows: DataFrame, identity: Sequence[str], strata: Sequence[str], sizes_of: Sizes, seed: int
 ) -> DataFrame:
     """Cut each stratum at exact ranks of the draw without sorting or shuffling the table.
 
-    A histogram of the draws tells which ranks each slice of them covers. Nearly all slices lie
-    inside one split; only the rows of a slice that a cut runs through are ranked.
+    The cuts are found from the key columns alone, and a row's split follows from comparing its draw
+    with them. Only the rows whose draw is a cut, which share an identity, have to be ranked.
     """
     columns = [quoted(name) for name in rows.columns if name != "split"]
-    drawn = rows.withColumn("_draw", draw(seed, *identity))
-    drawn = drawn.withColumn("_slice", draw_slice(rows, "_draw"))
-    stratum = Window.partitionBy(*strata)
-    histogram = (
-        drawn.groupBy(*strata, "_slice")
-        .agg(F.count("*").alias("_size"))
-        .withColumn("_start", F.sum("_size").over(stratum.orderBy("_slice")) - F.col("_size"))
-        .withColumn("_n", F.sum("_size").over(stratum))
-    )
-    placed = drawn.join(broadcast_if_small(histogram), [*strata, "_slice"])
-    start, sizes = F.col("_start"), sizes_of(F.col("_n"))
-    is_cut = any_of(
-        (start < end) & (end < start + F.col("_size")) for end in accumulate(sizes.values())
+    labelled = rows.where(all_of(F.col(name).isNotNull() for name in strata))
+    stratum = F.struct(*strata) if strata else F.lit(0)
+    drawn = labelled.withColumns({"_stratum": stratum, "_draw": draw(seed, *identity)})
+    cuts = broadcast_if_small(_cuts(drawn.select("_stratum", "_draw"), sizes_of))
+    placed = drawn.join(cuts, "_stratum", "left").withColumns(
+        {
+            "_after": F.expr("nvl(array_max(filter(_cuts, cut -> cut.draw < _draw).end), 0)"),
+            "_tied": F.expr("get(filter(_cuts, cut -> cut.draw = _draw).start, 0)"),
+        }
     )
-    rank = F.row_number().over(Window.partitionBy(*strata, "_slice").orderBy("_draw", *columns))
-    whole = placed.where(~is_cut).select(*columns, split_at(start, sizes).alias("split"))
-    return whole.union(placed.where(is_cut).select(*columns, split_at(start + rank - 1, sizes)))
+    sizes = sizes_of(F.zeroifnull("_n"))
+    rank = F.row_number().over(Window.partitionBy("_stratum", "_draw").orderBy(*columns))
+    clear = placed.where("_tied IS NULL").withColumn("split", split_at(F.col("_after"), sizes))
+    tied = placed.where("_tied IS NOT NULL").withColumn("_tied", F.col("_tied") + rank - 1)
+    tied = tied.withColumn("split", split_at(F.col("_tied"), sizes))
+    return clear.select(*columns, "split").union(tied.select(*columns, "split"))
 
 
 def _check_shares(*shares: float) -> None:

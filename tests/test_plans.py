@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from modelkiln.operators import registry, sales
+from modelkiln.operators import registry, sales, splits
 from modelkiln.queries import evaluation, examples, monitoring, nets, tracking, traffic
 from modelkiln.sources.tables import load
 
@@ -50,6 +50,19 @@ def test_hot_customers_and_products_are_split_among_tasks(session, tiny):
     assert plan_of(sales.with_join_weight(*tables)).count("skew=true") == 2
 
 
+def test_an_exact_split_shuffles_only_the_rows_at_its_cuts(spark):
+    cluster = spark.newSession()
+    cluster.conf.set("spark.sql.shuffle.partitions", 4000)
+    cluster.conf.set("spark.sql.adaptive.coalescePartitions.enabled", True)
+    rows = cluster.range(600_000).selectExpr("id DIV 7 AS id", "id % 3 = 0 AS y", "id AS payload")
+    split = splits.stratified_split(rows, ["id"], "y")
+    plan = split._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and len(re.findall(r"\bExchange hash", plan)) == 1
+    assert re.search(r"Exchange hashpartitioning\(_stratum#\d+, _draw", plan)
+    sizes = split.where("split = 'test'").groupBy("y").count()
+    assert dict(sizes.collect()) == {True: 40_000, False: 80_000}
+
+
 def test_the_versions_of_a_hot_model_are_split_among_tasks(session, tiny):
     versions = session.range(0, 30_000, 1, 8).selectExpr(
         f"string({HOT}) model_name", "id version", "string(id) run_id", "'None' stage"
