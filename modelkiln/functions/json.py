@@ -21,20 +21,22 @@ def parse_strict(text: Column, data_type: str) -> Column:
     """Parse ``text`` as exactly one JSON value of ``data_type``; null on any fault.
 
     On its own ``from_json`` ignores what follows the first value and returns partial results.
-    Parsing the text inside an envelope exposes both faults.
+    Parsing the text inside an envelope exposes both faults. A text could close one envelope and
+    open it again, so it must also be whole in a second one, which closes with the other bracket.
     """
-    envelope = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}')),
-        f"values array<{data_type}>, complete boolean, fault string",
-        _STRICT,
-    )
-    return let(
-        envelope,
-        lambda parsed: F.when(
-            parsed["complete"] & parsed["fault"].isNull() & (F.size(parsed["values"]) == 1),
-            parsed["values"][0],
-        ),
-    )
+
+    def enveloped(opening: str, closing: str, fields: str = "") -> Column:
+        document = F.concat(F.lit(opening), text, F.lit(closing + ',"complete":true}'))
+        return F.from_json(document, f"{fields}complete boolean, fault string", _STRICT)
+
+    def is_whole(parsed: Column) -> Column:
+        return parsed["complete"] & parsed["fault"].isNull()
+
+    def only_value(parsed: Column) -> Column:
+        is_single = is_whole(parsed) & (F.size(parsed["values"]) == 1)
+        return F.when(is_single & let(enveloped('{"value":', ""), is_whole), parsed["values"][0])
+
+    return let(enveloped('{"values":[', "]", f"values array<{data_type}>, "), only_value)
 
 
 def number_at(value: Column, path: str = "$") -> Column:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from modelkiln.functions.columns import switch
 from modelkiln.functions.numbers import draw
+from modelkiln.operators.ordering import with_position
 from modelkiln.operators.splits import split_at, three_way_sizes
 
 GREY_LEVELS = 255
@@ -15,11 +16,11 @@ _SPLIT_FILE = r"\A[^/]+/([^/]+)/(train|val|test)\.[a-z]+\z"
 def dataset_rows(parsed: DataFrame) -> DataFrame:
     """Every row of every accepted file, numbered from 0. Without targets, the target is 0."""
     rows = parsed.selectExpr(
-        "path", "has_target", "posexplode(arrays_zip(features, targets)) AS (row_no, row)"
+        "path", "has_target", "first_row", "posexplode(arrays_zip(features, targets)) AS (nth, row)"
     )
     return rows.selectExpr(
         "path",
-        "bigint(row_no) AS row_no",
+        "first_row + nth AS row_no",
         "row.features",
         "if(has_target, row.targets, 0D) AS target",
         "has_target",
@@ -37,19 +38,25 @@ def _status() -> Column:
 
 def rejections(parsed: DataFrame) -> DataFrame:
     """The files that give no rows because they are unsupported or rejected, with the reason."""
-    return parsed.where("reason IS NOT NULL").select("path", _status(), "reason")
+    return parsed.where("reason IS NOT NULL AND piece = 0").select("path", _status(), "reason")
 
 
 def catalog(parsed: DataFrame) -> DataFrame:
     """Each file's status and, if it is accepted, how many samples, features and classes it has."""
     classes = "array_distinct(transform(array_compact(targets), target -> target + 0D))"
     counts = {
-        "n_samples": "bigint(size(features))",
-        "n_features": "array_size(get(features, 0))",
-        "n_classes": f"if(has_target, size({classes}), 0L)",
+        "n_samples": "max(n_rows)",
+        "n_features": "max(width)",
+        "n_classes": "count(DISTINCT class)",
     }
     if_accepted = [F.expr(f"nvl2(reason, NULL, {n}) AS {name}") for name, n in counts.items()]
-    return parsed.select("path", "format", _status(), *if_accepted, "reason")
+    return (
+        parsed.withColumn("width", F.expr("array_size(get(features, 0))"))
+        .withColumn("class", F.expr(f"explode_outer(if(has_target, {classes}, NULL))"))
+        .groupBy("path", "format", "reason")
+        .agg(*if_accepted)
+        .select("path", "format", _status(), *counts, "reason")
+    )
 
 
 def split_files(parsed: DataFrame) -> DataFrame:
@@ -57,8 +64,10 @@ def split_files(parsed: DataFrame) -> DataFrame:
 
     A dataset has a ``given_split`` if all three are there. Otherwise only ``train`` is used.
     """
-    named = parsed.where(F.col("reason").isNull() & F.col("path").rlike(_SPLIT_FILE)).select(
+    accepted = parsed.where("reason IS NULL AND piece = 0")
+    named = accepted.where(F.col("path").rlike(_SPLIT_FILE)).select(
         "path",
+        "n_rows",
         F.regexp_extract("path", _SPLIT_FILE, 1).alias("dataset"),
         F.regexp_extract("path", _SPLIT_FILE, 2).alias("role"),
     )
@@ -73,36 +82,22 @@ def batched_splits(
     test_size: float = 0.1,
     seed: int = 42,
 ) -> DataFrame:
-    """Each dataset's rows with their ``split`` and ``batch``; training rows are shuffled.
-
-    Every split comes from a single file, and a file is a single row. So its samples are put in
-    order before they are exploded, and never have to be ranked across tasks.
-    """
-
-    def sample(features: Column, row_no: Column) -> Column:
-        order = F.when(F.col("role") == "train", draw(seed, "path", row_no)).otherwise(row_no)
-        target = F.when(F.col("has_target"), F.get("targets", row_no)).otherwise(0.0)
-        fields = {"order": order, "row_no": row_no, "features": features, "target": target}
-        return F.struct(*(column.alias(name) for name, column in fields.items()))
-
+    """Each dataset's rows with their ``split`` and ``batch``; training rows are shuffled."""
     used = split_files(parsed).where("used")
-    samples = F.sort_array(F.transform("features", sample))
-    rows = parsed.join(used, "path").select(
-        *used.columns,
-        F.size("features").alias("n"),
-        F.posexplode(samples).alias("position", "sample"),
-    )
-    position, sizes = F.col("position"), three_way_sizes(F.col("n"), val_size, test_size)
+    turn = F.when(F.col("role") == "train", draw(seed, "path", "row_no"))
+    samples = dataset_rows(parsed).join(used, "path").withColumn("turn", turn)
+    rows = with_position(samples, ["turn", "row_no"], ["path"])
+    position, sizes = F.col("position"), three_way_sizes(F.col("n_rows"), val_size, test_size)
     drawn = split_at(position, sizes)
     start = switch(drawn, {"val": 0, "test": sizes["val"], "train": sizes["val"] + sizes["test"]})
     in_split = F.when(F.col("given_split"), position).otherwise(position - start)
     return rows.select(
         "path",
-        F.col("sample.row_no").cast("bigint").alias("row_no"),
+        "row_no",
         "dataset",
         "given_split",
-        "sample.features",
-        "sample.target",
+        "features",
+        "target",
         F.when(F.col("given_split"), F.col("role")).otherwise(drawn).alias("split"),
-        F.floor(in_split.cast("bigint") / batch_size).alias("batch"),
+        F.floor(in_split / batch_size).alias("batch"),
     )

@@ -1,27 +1,34 @@
 """CSV, JSON and NPY dataset files as feature vectors and targets.
 
-A file is accepted or rejected as a whole, so it is checked while it is still one row and only then
-exploded. CSV and JSON are parsed inside the scan. Only NPY files are shuffled, to meet the
-companion files that hold their targets.
+A file is accepted or rejected as a whole, so it is checked while it is still one row, or one row
+per piece, and only then exploded. Small CSV and JSON files are parsed inside the scan. NPY files
+are shuffled, to meet the companion files that hold their targets.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from modelkiln.frames import stage
 from modelkiln.functions.columns import let
 from modelkiln.functions.json import parse_strict, utf8_text
 from modelkiln.functions.numbers import DECIMAL
-from modelkiln.sources.npy import parse_array_files
+from modelkiln.sources.files import in_pieces, open_file
+from modelkiln.sources.npy import data_path, parse_array_files, parse_array_pieces
 
 FORMATS = ("csv", "json", "npy")
+PIECE_BYTES = 2**23
 
 # Besides an empty cell, these mark a missing value in a CSV file.
 MISSING_MARKS = ("NA", "N/A", "nan", "NaN", "NULL", "null")
 
 _NAME = r'(?:"(?:[^"]++|"")*+")?[^,\n]*+'
+_CLOSED_NAME = rb'(?:"(?:[^"]++|"")*+"|(?!"))[^,\n]*+'
+_WHOLE_HEADER = rb"(?:\xef\xbb\xbf)?+(?:\r?\n)*+%b(?:,%b)*+\n" % (_CLOSED_NAME, _CLOSED_NAME)
 _VALUE = f"(?:{DECIMAL}|{'|'.join(MISSING_MARKS)}|)"
 _BAD_CELL = rf'[,\n](?!(?:{_VALUE}|"{_VALUE}")(?:[,\n]|\z))([^,\n]*)'
 
@@ -146,7 +153,51 @@ def _text_files(
         return parsed
 
     parsed = let(utf8_text(F.col("content")), parse)
-    return chosen.select("path", known.alias("format"), F.inline(F.array(parsed)))
+    return chosen.select("path", "piece", known.alias("format"), F.inline(F.array(parsed)))
+
+
+def _csv_piece(url: str, piece: int, piece_bytes: int) -> bytes:
+    """A CSV file of its own: the header, and the lines that start in one range of bytes."""
+
+    def line_start(offset: int) -> int:
+        file.seek(max(offset, len(header)) - 1)
+        file.readline()
+        return file.tell()
+
+    with open_file(url) as file:
+        header = b""
+        for line in file:
+            header += line
+            if re.fullmatch(_WHOLE_HEADER, header):
+                break
+        end, start = line_start((piece + 1) * piece_bytes), line_start(piece * piece_bytes)
+        return header + file.read(end - start)
+
+
+def _csv_pieces(files: DataFrame, piece_bytes: int) -> DataFrame:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            content = _csv_piece(row.pop("url"), row["piece"], piece_bytes)
+            yield pa.RecordBatch.from_pylist([{**row, "content": content}])
+
+    pieces = in_pieces(files.select("path", "url", "size"), piece_bytes).drop("size", "n_pieces")
+    return pieces.mapInArrow(read, "path string, piece bigint, content binary")
+
+
+def _as_files(pieces: DataFrame) -> DataFrame:
+    """Number the rows of each file's pieces, and let its first fault stand for all of them."""
+    pieces = stage(pieces)
+    in_file, height = Window.partitionBy("path"), F.zeroifnull(F.array_size("features"))
+    summaries = pieces.select(
+        "path",
+        "piece",
+        F.min_by("reason", F.expr("nvl2(reason, piece, NULL)")).over(in_file).alias("reason"),
+        (F.sum(height).over(in_file.orderBy("piece")) - height).alias("first_row"),
+        F.sum(height).over(in_file).alias("n_rows"),
+    )
+    joined = pieces.drop("reason").join(summaries, ["path", "piece"])
+    contents = {name: F.expr(f"nvl2(reason, NULL, {name})") for name in ("features", "targets")}
+    return joined.withColumns(contents)
 
 
 def parse_files(
@@ -154,8 +205,13 @@ def parse_files(
     formats: Sequence[str] | None = None,
     target: str = "target",
     features: Sequence[str] | None = None,
+    piece_bytes: int = PIECE_BYTES,
 ) -> DataFrame:
-    """A row per data file: its ``features`` and ``targets``, or the ``reason`` to reject it.
+    """A row per ``piece`` of each data file: its ``features`` and ``targets``, or a ``reason``.
+
+    The CSV and NPY files of a tree are read in pieces of ``piece_bytes``, each by any task; other
+    files are just piece 0. ``first_row`` places a piece among the ``n_rows`` of its file, and the
+    reason to reject is that of the whole file.
 
     The suffix decides the ``format``. Unless ``formats`` picks some, files with unknown suffixes
     are listed too. ``target`` and ``features`` name columns of CSV files and members of JSON
@@ -164,7 +220,22 @@ def parse_files(
     wanted = set(FORMATS if formats is None else formats)
     if not wanted or not wanted <= set(FORMATS):
         raise ValueError(f"Choose formats among {FORMATS}, not {formats}")
-    parts = [_text_files(files, formats, target, features)] if wanted != {"npy"} else []
-    if "npy" in wanted:
-        parts.append(parse_array_files(files).withColumn("format", F.lit("npy")))
-    return reduce(DataFrame.unionByName, parts)
+
+    def parsed(texts: DataFrame, arrays: DataFrame) -> DataFrame:
+        parts = [_text_files(texts, formats, target, features)] if wanted != {"npy"} else []
+        if "npy" in wanted:
+            parts.append(arrays.withColumn("format", F.lit("npy")))
+        return reduce(DataFrame.unionByName, parts)
+
+    def whole(small: DataFrame) -> DataFrame:
+        found = parsed(small.selectExpr("*", "0L AS piece"), parse_array_files(small))
+        return found.selectExpr("*", "0L AS first_row", "bigint(array_size(features)) AS n_rows")
+
+    if "url" not in files.columns:
+        return whole(files)
+    divisible = (F.col("size") > piece_bytes) & F.col("path").rlike(r"\.(csv|npy)\z")
+    names = files.where(divisible).select(data_path().alias("large"))
+    large, small = (files.join(names, data_path() == names.large, how) for how in ("semi", "anti"))
+    texts = _csv_pieces(large.where(F.col("path").endswith(".csv")), piece_bytes)
+    pieces = _as_files(parsed(texts, parse_array_pieces(large, piece_bytes)))
+    return whole(small.where(~divisible)).unionByName(pieces)

@@ -4,10 +4,11 @@ A tree is listed and read by tasks, through PyArrow's file systems. Spark's ``bi
 would gather the listing in one place, and it skips empty files and names that start with ``_``.
 """
 
+import io
 import math
-import os
 from collections.abc import Iterator
 from functools import partial
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelkiln.frames import literal_frame, materialize, task_count
+from modelkiln.sources.documents import qualified
 from modelkiln.sources.tables import read_table
 
 _FILES_PER_TASK = 4096
@@ -25,13 +27,22 @@ _ENTRY = "path string, size bigint"
 
 
 def file_system(location: str) -> tuple[FileSystem, str]:
-    """The file system of a URL or an absolute path, and the path within it; usable in tasks."""
+    """The file system of a ``qualified`` URL, and the path within it; usable in tasks."""
     return FileSystem.from_uri(location.replace("s3a://", "s3://"))
 
 
-def absolute(location: str) -> str:
-    """A location that means the same in every working directory."""
-    return location if ":/" in location else os.path.abspath(location)
+def open_file(url: str) -> BinaryIO:
+    """Open a file for reading at any offset; usable in tasks."""
+    system, path = file_system(url)
+    return io.BufferedReader(system.open_input_file(path))
+
+
+def in_pieces(files: DataFrame, piece_bytes: int) -> DataFrame:
+    """Repeat each file of a tree as ``piece`` of ``n_pieces``, spread evenly over tasks."""
+    counted = files.withColumn("n_pieces", F.ceil(F.col("size") / piece_bytes))
+    pieces = counted.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("n_pieces") - 1)))
+    per_task = max(1, _BYTES_PER_TASK // piece_bytes)
+    return pieces.repartition(task_count(files.sparkSession, pieces.count(), 1, per_task))
 
 
 def _open_folders(
@@ -63,16 +74,18 @@ def _read_tree(spark: SparkSession, root: str, folder: str) -> DataFrame:
     n_files, n_bytes = listing.selectExpr("count(*)", "coalesce(sum(size), 0)").first()
     by_count = task_count(spark, n_files, 1, _FILES_PER_TASK)
     tasks = max(by_count, math.ceil(n_bytes / _BYTES_PER_TASK))
-    return listing.repartition(tasks).select("path", content("path").alias("content"))
+    escaped = F.expr("replace(replace(url_encode(path), '+', '%20'), '%2F', '/')")
+    url = F.concat(F.lit(f"{root}/"), escaped)
+    return listing.repartition(tasks).withColumns({"content": content("path"), "url": url})
 
 
 def read_files(spark: SparkSession, location: str, folder: str) -> DataFrame:
     """The ``path`` and ``content`` of the files under one top-level folder of a store.
 
-    Paths are relative to the store. Contents are read only where they are needed.
+    Paths are relative to the store. Contents are read only where they are needed. The files of a
+    tree also have their ``size`` and ``url``, by which large ones can be read in pieces.
     """
-    root = absolute(location).rstrip("/")
-    if root.endswith(".parquet"):
+    if location.rstrip("/").endswith(".parquet"):
         files = read_table(spark, location, "stored_files")
         return files.where(F.col("path").startswith(f"{folder}/"))
-    return _read_tree(spark, root, folder)
+    return _read_tree(spark, qualified(spark, location), folder)

@@ -9,12 +9,12 @@ from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelkiln.frames import task_count
-from modelkiln.sources.documents import exists
-from modelkiln.sources.files import absolute, file_system
+from modelkiln.sources.documents import exists, qualified
+from modelkiln.sources.files import in_pieces, open_file
 
 COMPANION_SUFFIX = "_targets.npy"
 
@@ -22,6 +22,9 @@ COMPANION_SUFFIX = "_targets.npy"
 NUMBERS_PER_RANGE = 2**20
 _RANGES_PER_TASK = 32
 
+_PARSED = """path string, piece bigint, reason string, has_target boolean,
+    features array<array<float>>, targets array<double>"""
+
 _Batches = Iterator[pa.RecordBatch]
 
 
@@ -79,49 +82,65 @@ def _vectors(tables: Sequence[np.ndarray]) -> pa.Array:
     return _lists(nan_as_null, np.repeat(widths, heights))
 
 
-def _parse(batches: _Batches) -> _Batches:
+def _parsed(path: str, piece: int, n_pieces: int, streams: Sequence[BinaryIO]) -> tuple:
+    try:
+        dataset = _Dataset(*streams)
+        first, end = (dataset.features.height * at // n_pieces for at in (piece, piece + 1))
+        return path, piece, None, len(streams) > 1, *dataset.rows(first, end - first)
+    except ValueError as fault:
+        return path, piece, str(fault), len(streams) > 1, np.empty((0, 0), np.float32), np.empty(0)
+
+
+def _as_batch(found: Sequence[tuple]) -> pa.RecordBatch:
+    paths, pieces, reasons, has_target, tables, targets = zip(*found)
+    heights = list(map(len, tables))
+    return pa.record_batch(
+        {
+            "path": paths,
+            "piece": pieces,
+            "reason": pa.array(reasons, pa.string()),
+            "has_target": has_target,
+            "features": _lists(_vectors(tables), heights),
+            "targets": _lists(pa.array(np.concatenate(targets)), heights),
+        }
+    )
+
+
+def _parse_whole(batches: _Batches) -> _Batches:
     for batch in batches:
-        found = []
-        for contents in zip(batch["data"].to_pylist(), batch["companion"].to_pylist()):
-            try:
-                streams = (io.BytesIO(content) for content in contents if content is not None)
-                found.append((None, *_Dataset(*streams).rows()))
-            except ValueError as fault:
-                found.append((str(fault), np.empty((0, 0), np.float32), np.empty(0)))
-        reasons, tables, targets = zip(*found)
-        heights = list(map(len, tables))
-        yield pa.record_batch(
-            {
-                "path": batch["path"],
-                "reason": pa.array(reasons, pa.string()),
-                "has_target": batch["companion"].is_valid(),
-                "features": _lists(_vectors(tables), heights),
-                "targets": _lists(pa.array(np.concatenate(targets)), heights),
-            }
-        )
+        files = zip(batch["path"].to_pylist(), batch["sources"].to_pylist())
+        yield _as_batch([_parsed(path, 0, 1, [*map(io.BytesIO, pair)]) for path, pair in files])
+
+
+def _parse_pieces(batches: _Batches) -> _Batches:
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        streams = [*map(open_file, row["sources"])]
+        yield _as_batch([_parsed(row["path"], row["piece"], row["n_pieces"], streams)])
+
+
+def data_path() -> Column:
+    """The ``path`` of a file, or for a companion that of its data file."""
+    return F.regexp_replace("path", re.escape(COMPANION_SUFFIX) + r"\z", ".npy")
+
+
+def _paired(files: DataFrame, source: str, *more: Column) -> DataFrame:
+    """A row per data file with the ``sources``, contents or URLs, of itself and any companion."""
+    is_companion = F.col("path").endswith(COMPANION_SUFFIX)
+    data, companion = (F.max(F.when(side, F.col(source))) for side in (~is_companion, is_companion))
+    sources = F.when(data.isNotNull(), F.array_compact(F.array(data, companion)))
+    arrays = files.where(F.col("path").endswith(".npy")).groupBy(data_path().alias("path"))
+    return arrays.agg(sources.alias("sources"), *more).where("sources IS NOT NULL")
 
 
 def parse_array_files(files: DataFrame) -> DataFrame:
     """A row per data file of a store, with its contents or the ``reason`` to reject it."""
-    schema = """path string, reason string, has_target boolean, features array<array<float>>,
-        targets array<double>"""
-    is_companion = F.col("path").endswith(COMPANION_SUFFIX)
-    data_path = F.regexp_replace("path", re.escape(COMPANION_SUFFIX) + r"\z", ".npy")
-    return (
-        files.where(F.col("path").endswith(".npy"))
-        .groupBy(data_path.alias("path"))
-        .agg(
-            F.max(F.when(~is_companion, F.col("content"))).alias("data"),
-            F.max(F.when(is_companion, F.col("content"))).alias("companion"),
-        )
-        .where("data IS NOT NULL")
-        .mapInArrow(_parse, schema)
-    )
+    return _paired(files, "content").mapInArrow(_parse_whole, _PARSED)
 
 
-def _open(location: str) -> BinaryIO:
-    system, path = file_system(location)
-    return system.open_input_file(path)
+def parse_array_pieces(files: DataFrame, piece_bytes: int) -> DataFrame:
+    """The same for the files of a tree, with a row for each range of about ``piece_bytes``."""
+    paired = _paired(files, "url", F.max("size").alias("size"))
+    return in_pieces(paired, piece_bytes).mapInArrow(_parse_pieces, _PARSED)
 
 
 def read_array(spark: SparkSession, location: str) -> DataFrame:
@@ -129,14 +148,14 @@ def read_array(spark: SparkSession, location: str) -> DataFrame:
 
     Each task reads its own ranges of rows, through PyArrow's file systems.
     """
-    location = absolute(location)
     companion = location.removesuffix(".npy") + COMPANION_SUFFIX
-    locations = [location, companion] if exists(spark, companion) else [location]
-    matrix = _Dataset(*map(_open, locations)).features
+    files = [location, companion] if exists(spark, companion) else [location]
+    locations = [qualified(spark, file) for file in files]
+    matrix = _Dataset(*map(open_file, locations)).features
     size = max(1, NUMBERS_PER_RANGE // max(1, matrix.width))
 
     def read(batches: _Batches) -> _Batches:
-        dataset = _Dataset(*map(_open, locations))
+        dataset = _Dataset(*map(open_file, locations))
         for first in (first for batch in batches for first in batch["id"].to_pylist()):
             table, targets = dataset.rows(first, size)
             columns = [first + np.arange(len(table)), _vectors([table]), targets]
@@ -145,4 +164,4 @@ def read_array(spark: SparkSession, location: str) -> DataFrame:
     tasks = task_count(spark, math.ceil(matrix.height / size), 1, _RANGES_PER_TASK)
     starts = spark.range(0, matrix.height, size, tasks)
     rows = starts.mapInArrow(read, "row_no bigint, features array<float>, target double")
-    return rows.withColumn("has_target", F.lit(companion in locations))
+    return rows.withColumn("has_target", F.lit(companion in files))

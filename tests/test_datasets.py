@@ -155,7 +155,8 @@ def test_a_folder_tree_gives_all_its_files_even_hidden_and_empty_ones(spark, tmp
         (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / path).write_bytes(content)
     (tmp_path / "top/vacant").mkdir()
-    assert_rows(read_files(spark, tmp_path.as_uri(), "top"), files.items())
+    found = read_files(spark, tmp_path.as_uri(), "top").select("path", "content", "size")
+    assert_rows(found, [(path, content, len(content)) for path, content in files.items()])
 
 
 def test_named_columns_are_read_from_real_files_and_faults_reported(spark, tmp_path):
