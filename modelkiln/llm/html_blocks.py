@@ -1,8 +1,11 @@
 """A page as a stream of tokens, tags and words, and as the blocks of text within that stream."""
 
 import html
+import math
 import re
 from collections import Counter
+from collections.abc import Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
 # Elements whose content is never shown as text and holds no further markup of interest.
@@ -26,6 +29,7 @@ _BLOCK = _PROSE.union(
     "html head body main article section div center address details summary fieldset".split(),
     "hgroup hr table caption thead tbody tfoot tr td th".split(),
 )
+_CONTAINERS = _BLOCK - _PROSE
 # The open elements that a start tag closes by itself, besides a paragraph.
 _CLOSES = {
     "li": {"li"},
@@ -43,15 +47,34 @@ _FURNITURE_WORDS = frozenset(
     navigation newsletter notice pagination popup promo related replies reply share sidebar social
     sponsor sponsored subscribe widget""".split()
 )
-# Words that turn such a name into a description of the layout, as in "has-sidebar".
+# Words that make a header the article's own.
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+# Words that turn a name into a description of the layout, as in "has-sidebar".
 _LAYOUT_WORDS = frozenset("has with without no layout".split())
 
 
+@dataclass(eq=False)
+class Container:
+    """A division, section, cell or the like, which holds the tokens ``start`` to ``end``."""
+
+    name: str = ""
+    parent: "Container | None" = None
+    start: int = 0
+    end: float = math.inf
+
+    def outwards(self) -> Iterator["Container"]:
+        """This container and all around it."""
+        container = self
+        while container:
+            yield container
+            container = container.parent
+
+
 class Element(NamedTuple):
     """An open element, with what its markup and that of its ancestors says about its text."""
 
-    name: str = ""
-    container: int = 0
+    name: str
+    container: Container
     in_article: bool = False
     in_furniture: bool = False
     in_link: bool = False
@@ -63,7 +86,8 @@ class Block(NamedTuple):
     text: str
     start: int
     end: int
-    container: int
+    tag: str
+    container: Container
     in_article: bool
     in_furniture: bool
     mostly_links: bool
@@ -75,8 +99,8 @@ class Page:
     def __init__(self, source: str) -> None:
         self.tokens: list[str] = []
         self.blocks: list[Block] = []
-        self._open, self._n_open = [Element()], Counter()
-        self._open_blocks = [Element()]
+        root = Element("", Container())
+        self._open, self._open_blocks, self._n_open = [root], [root], Counter()
         self._texts, self._linked = [], 0
         pieces = _MARKUP.split(source)
         self._add_text(pieces[0])
@@ -96,7 +120,7 @@ class Page:
 
     def _end_block(self, tag: str) -> None:
         if self._texts and (words := "".join(self._texts).split()):
-            text, start, (_, *context, _) = " ".join(words), len(self.tokens), self._open_blocks[-1]
+            text, start, (*context, _) = " ".join(words), len(self.tokens), self._open_blocks[-1]
             mostly_links = 2 * self._linked > len(text)
             self.blocks.append(Block(text, start, start + len(words), *context, mostly_links))
             self.tokens += words
@@ -125,17 +149,16 @@ class Page:
         if name == "main":
             in_furniture = False
         elif name == "header" or "header" in labels:
-            in_furniture = parent.in_furniture or not parent.in_article
+            of_the_site = not parent.in_article and labels.isdisjoint(_ARTICLE_WORDS)
+            in_furniture = parent.in_furniture or of_the_site
         else:
             named = not labels.isdisjoint(_FURNITURE_WORDS) and labels.isdisjoint(_LAYOUT_WORDS)
             in_furniture = parent.in_furniture or hidden or named or name in _FURNITURE
-        return Element(
-            name,
-            len(self.tokens) if name in _BLOCK and name not in _PROSE else parent.container,
-            parent.in_article or name in ("article", "main"),
-            in_furniture,
-            parent.in_link or name == "a",
-        )
+        container = parent.container
+        if name in _CONTAINERS:
+            container = Container(name, container, len(self.tokens))
+        in_article = parent.in_article or name in ("article", "main")
+        return Element(name, container, in_article, in_furniture, parent.in_link or name == "a")
 
     def _close(self, name: str) -> None:
         if name in _BLOCK:
@@ -145,5 +168,7 @@ class Page:
             self._n_open[closed.name] -= 1
             if closed.name in _BLOCK:
                 self._open_blocks.pop()
+            if closed.name in _CONTAINERS:
+                closed.container.end = len(self.tokens)
             if closed.name == name:
                 break

@@ -6,8 +6,9 @@ every token the number of pages that share it. Blocks that such repeats cover ar
 the unique runs between them are the main text.
 
 Repetition alone misjudges two things. Reader comments, rotating adverts and everything on a host's
-only page are unique, so blocks that the markup names as furniture go as well. And articles quote
-and copy each other, so a repeat inside the story stays unless nearly every page of the host has it.
+only page are unique, so blocks that the markup names as furniture, or sets apart from headline and
+story, go as well. And articles quote and copy each other, so a repeat inside the story stays unless
+nearly every page of the host has it.
 
 A host too large for one task is salted into several suffix arrays. So that its pages still see each
 other, their whole blocks are also counted across the entire host.
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 
 from modelkiln.frames import for_hot_keys
 from modelkiln.llm.documents import text_or_empty
-from modelkiln.llm.html_blocks import Block, Page
+from modelkiln.llm.html_blocks import Block, Container, Page
 from modelkiln.llm.staging import broadcast_if_few, settle, slices
 
 _HOST = r"^\s*(?:[a-zA-Z][\w+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)"
@@ -99,20 +100,31 @@ def _block_print(page: Page, block: Block, min_tokens: int) -> int:
     return _fingerprint(page.tokens[max(0, min(block.start, block.end - min_tokens)) : block.end])
 
 
-def _main_text(blocks: list[Block], sharing: list[int], in_template: list[bool]) -> str:
-    """Join the blocks of a page that are not boilerplate, given on how many pages each one is."""
-    article = [at for at, block in enumerate(blocks) if block.in_article]
-    content = article or [at for at, block in enumerate(blocks) if not block.mostly_links]
-    own = [at for at in content if not in_template[at]]
+def _around_headline(blocks: list[Block], body: Container) -> list[Block]:
+    """The blocks in the smallest article or other container that holds headline and ``body``."""
+    headlines = [block.start for block in blocks if block.tag == "h1" and block.start < body.end]
+    if not headlines:
+        return blocks
+    around = [outer for outer in body.outwards() if outer.start <= headlines[0]]
+    whole = next((outer for outer in around if outer.name == "article"), around[0])
+    return [block for block in blocks if whole.start <= block.start < whole.end]
+
+
+def _main_text(blocks: list[Block], unique: set[int], in_template: set[int]) -> list[Block]:
+    """The blocks of a page that are not boilerplate; the two sets name blocks by their starts."""
+    article = [block for block in blocks if block.in_article]
+    content = article or [block for block in blocks if not block.mostly_links]
+    own = [block for block in content if block.start not in in_template]
     sizes = Counter()
-    for at in own:
-        sizes[blocks[at].container] += len(blocks[at].text)
-    if 2 * sizes.total() < sum(len(blocks[at].text) for at in article):
-        # An article that is mostly on nearly every page has been copied; it is no template.
-        return "\n\n".join(blocks[at].text for at in article)
-    story = {blocks[at].container for at in own if sharing[at] == 1}
-    story.update(container for container, _ in sizes.most_common(1))
-    return "\n\n".join(blocks[at].text for at in own if blocks[at].container in story)
+    for block in own:
+        sizes[block.container] += len(block.text)
+    # An article that is mostly on nearly every page has been copied; it is no template.
+    if not own or 2 * sizes.total() < sum(len(block.text) for block in article):
+        return article
+    ((body, _),) = sizes.most_common(1)
+    story = {body, *(block.container for block in own if block.start in unique)}
+    kept = [block for block in own if block.container in story or block.tag == "h1"]
+    return _around_headline(kept, body)
 
 
 def _extract(rule: Boilerplate, rows: pa.Table, counted: pa.Table) -> pa.Table:
@@ -126,15 +138,18 @@ def _extract(rule: Boilerplate, rows: pa.Table, counted: pa.Table) -> pa.Table:
     texts = {}
     for (page_print, page), n_pages in zip(distinct.items(), by_token):
         blocks = [block for block in page.blocks if not block.in_furniture]
-        sharing, in_template = [], []
+        unique, in_template = set(), set()
         for block in blocks:
             uncovered = int((block.end - block.start) * (1 - rule.min_coverage))
             here = int(np.sort(n_pages[block.start : block.end])[uncovered])
             anywhere, share = on_host.get(_block_print(page, block, rule.min_tokens), (1, 0))
-            sharing.append(max(here, anywhere))
-            common = max(here / len(distinct), share) >= rule.template_share
-            in_template.append(common and sharing[-1] >= rule.template_pages)
-        texts[page_print] = _main_text(blocks, sharing, in_template)
+            sharing, share = max(here, anywhere), max(here / len(distinct), share)
+            if sharing == 1:
+                unique.add(block.start)
+            elif sharing >= rule.template_pages and share >= rule.template_share:
+                in_template.add(block.start)
+        main_text = _main_text(blocks, unique, in_template)
+        texts[page_print] = "\n\n".join(block.text for block in main_text)
     text = pa.array([texts[page_print] for page_print in prints], pa.string())
     return rows.select(["page_id", "url"]).append_column("text", text)
 
