@@ -43,7 +43,7 @@ def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_contents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shuffle the corpus into 24 shards of equal row counts, and report where each document lies."""
+    """Shuffle the corpus into 24 shards of as many rows, and report where each document lies."""
     docs = read_corpus_table(spark, data_dir, "documents")
     text = text_or_empty().cast("binary")
     return write_shards(docs, scratch_folder(spark, "shards"), n_shards=24).select(

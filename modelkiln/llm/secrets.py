@@ -126,7 +126,8 @@ def peak_entropy(value: Column, window: int) -> Column:
             )
             return state(counts, total, F.least(before["least"], F.when(at >= window - 1, total)))
 
-        empty = state(F.array_repeat(F.lit(0), F.array_max(symbols) + 1), F.lit(0.0), F.lit(math.inf))
+        zeros = F.array_repeat(F.lit(0), F.array_max(symbols) + 1)
+        empty = state(zeros, F.lit(0.0), F.lit(math.inf))
         return F.aggregate(F.sequence(F.lit(0), F.size(symbols) - 1), empty, step)["least"]
 
     def numbered(characters: Column) -> Column:

@@ -123,6 +123,7 @@ def write_shards(
     n_files = math.ceil(int(spark.conf.get("spark.sql.shuffle.partitions")) / n_shards)
     slots_per_file = shuffle.n_rows // (n_shards * n_files) + 1
     file = F.col("shard") * n_files + F.expr(f"slot DIV {slots_per_file}").cast("int")
-    in_order = placed.repartitionById(n_shards * n_files, file).sortWithinPartitions("shard", "slot")
+    in_files = placed.repartitionById(n_shards * n_files, file)
+    in_order = in_files.sortWithinPartitions("shard", "slot")
     in_order.write.parquet(folder, partitionBy="shard", compression="zstd")
     return spark.read.schema(placed.schema).parquet(folder).to(placed.schema.toNullable())

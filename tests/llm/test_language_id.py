@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from modelkiln.llm import language_id, queries
-from modelkiln.llm.language_id import HashedNgrams, keep_identified, train_language_model
+from modelkiln.llm.language_id import keep_identified, train_language_model
 from tests.llm.corpus import ODD_DOCS, docs_frame
 from tests.support import assert_rows, read_input
 
@@ -28,7 +28,8 @@ def model(spark):
 
 def ngrams(text):
     words = [f" {word} " for word in re.findall(r"[^\W\d_]+", text.lower())]
-    grams = (word[at : at + n] for word in words for n in range(1, 5) for at in range(len(word) - n + 1))
+    ends = ((word, end) for word in words for end in range(len(word) + 1))
+    grams = (word[start:end] for word, end in ends for start in range(max(0, end - 4), end))
     return Counter(gram for gram in grams if gram != " ")
 
 
