@@ -1,9 +1,10 @@
 """Removal of repeated runs of lines, found with a suffix array over the whole corpus.
 
 1. Every line gets an id, the digest of its trimmed text. A line that occurs once cannot be part of
-   a repeat, so it only ends the *stretch* of repeated lines before it.
-2. The suffixes of all stretches are sorted by prefix doubling: the ranks of short prefixes are put
-   side by side and ranked again, until they span the longest stretch.
+   a repeat, so it only ends the *stretch* of repeated lines before it. Of equal stretches, only the
+   first needs sorting; the others are copies as a whole.
+2. The suffixes of those stretches are sorted by prefix doubling: the ranks of short prefixes are
+   put side by side and ranked again, until they span the longest stretch.
 3. Suffixes that open with the same long enough run form an interval of the suffix array. The
    longest common prefix of the interval's two ends is the maximal run that all of them share.
 4. The first occurrence of each run stays, and the later ones are deleted.
@@ -55,17 +56,18 @@ def _parts(span: int) -> Column:
 
 
 def _openings(min_lines: int, min_chars: int) -> Column:
-    """The ids of each start of a suffix, of up to ``min_lines``, that is long enough to delete."""
+    """A digest of each start of a suffix, of up to ``min_lines``, that is long enough to delete."""
     openings, ids, n_chars = [], [], F.lit(0)
     for line in range(min_lines):
         ids.append(_ahead("rank", line))
         n_chars += _ahead("n_chars", line)
-        openings.append(F.when((n_chars >= min_chars) | (line + 1 == min_lines), F.concat(*ids)))
+        long_enough = (n_chars >= min_chars) | (line + 1 == min_lines)
+        openings.append(F.when(long_enough, digest(F.concat(*ids))))
     return F.array_compact(F.array(*openings)).alias("openings")
 
 
-def _suffixes(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
-    """A row for each occurrence of a repeated line, with the ``length`` of the suffix from there."""
+def _stretches(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+    """The place, ``length``, ``lines`` and ``content`` digest of each long enough stretch."""
     lines = settle(
         keyed(docs)
         .select(*KEY, F.posexplode(F.split("text", _LINE_BREAK)).alias("line", "text"))
@@ -74,12 +76,29 @@ def _suffixes(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     ).where("n_chars > 0")
     repeated = lines.groupBy("rank").count().where("count > 1").select("rank")
     stretch = F.col("line") - F.row_number().over(Window.partitionBy(*KEY).orderBy("line"))
-    last_line = F.max("line").over(Window.partitionBy(*KEY, "stretch"))
     return settle(
         lines.join(for_hot_keys(repeated), "rank", "left_semi")
-        .distinct()
+        .dropDuplicates(_PLACE)
         .withColumn("stretch", stretch)
-        .withColumn("length", last_line - F.col("line") + 1)
+        .groupBy(*KEY, "stretch")
+        .agg(
+            F.min("line").alias("line"),
+            F.count("*").cast("int").alias("length"),
+            F.sum("n_chars").alias("n_chars"),
+            F.sort_array(F.collect_list(F.struct("line", "rank", "n_chars"))).alias("lines"),
+        )
+        .where((F.col("length") >= min_lines) | (F.col("n_chars") >= min_chars))
+        .select(*_PLACE, "length", "lines")
+        .withColumn("content", digest(F.array_join(F.transform("lines.rank", F.hex), "")))
+    )
+
+
+def _suffixes(stretches: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+    """A row for each line of the stretches, with the ``length`` of the suffix from there."""
+    end = (F.col("line") + F.col("length")).alias("end")
+    return settle(
+        stretches.select(*KEY, end, F.inline("lines"))
+        .withColumn("length", F.col("end") - F.col("line"))
         .select(*_PLACE, "length", _parts(1), _openings(min_lines, min_chars))
     )
 
@@ -120,47 +139,56 @@ def _with_common_prefix(pairs: DataFrame, levels: list[_Level]) -> DataFrame:
     return pairs
 
 
-def _later_copies(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
-    """The runs to delete, none inside another, each with the place of its ``first`` occurrence."""
-    if min_lines < 1:
-        raise ValueError("A run has at least one line")
-    suffixes = _suffixes(docs, min_lines, min_chars)
+def _copies_within_intervals(suffixes: DataFrame) -> DataFrame:
+    """Each interval's common prefix at every one of its suffixes but the ``earlier`` one."""
     suffix_array, levels = _sort_suffixes(suffixes)
     openings = suffixes.select(*_PLACE, F.explode("openings").alias("opening"))
     entry, place = F.struct("rank", *_PLACE, "length"), F.struct(*_PLACE)
-    intervals = (
+    intervals = settle(
         openings.join(suffix_array, _PLACE)
         .groupBy("opening")
-        .agg(F.min(entry).alias("low"), F.max(entry).alias("high"), F.min(place).alias("first"))
+        .agg(F.min(entry).alias("low"), F.max(entry).alias("high"), F.min(place).alias("earlier"))
         .where("low != high")
     )
-    runs = _with_common_prefix(intervals, levels).select("opening", "first", "n_lines")
-    earlier = Window.partitionBy(*KEY).orderBy("line", F.desc("n_lines"), "first")
-    covered = F.max("end").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-    return settle(
-        openings.join(runs, "opening")
-        .where(place != F.col("first"))
-        .withColumn("end", F.col("line") + F.col("n_lines"))
-        .withColumn("covered", F.zeroifnull(covered))
-        .where("end > covered")
-        .select(*_PLACE, "end", "first")
+    uniform = intervals.where("low.rank = high.rank").select("opening", "earlier", "low.length")
+    branching = _with_common_prefix(intervals.where("low.rank != high.rank"), levels)
+    runs = uniform.union(branching.select("opening", "earlier", "n_lines"))
+    return openings.join(runs, "opening").where(place != F.col("earlier"))
+
+
+def _later_copies(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+    """The runs to delete, none inside another, each with the place of an ``earlier`` occurrence."""
+    if min_lines < 1:
+        raise ValueError("A run has at least one line")
+    stretches, place = _stretches(docs, min_lines, min_chars), F.struct(*_PLACE)
+    originals = settle(
+        stretches.groupBy("content").agg(F.min(F.struct(*_PLACE, "length", "lines")).alias("first"))
     )
+    first_places = originals.select("content", "first.*").select("content", place.alias("earlier"))
+    whole = stretches.join(first_places, "content").where(place != F.col("earlier"))
+    partial = _copies_within_intervals(_suffixes(originals.select("first.*"), min_lines, min_chars))
+
+    columns = [*_PLACE, (F.col("line") + F.col("length")).alias("end"), "earlier"]
+    in_order = Window.partitionBy(*KEY).orderBy("line", F.desc("end"), "earlier")
+    covered = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    runs = whole.select(columns).union(partial.select(columns))
+    return settle(runs.withColumn("covered", F.zeroifnull(covered)).where("end > covered"))
 
 
 def repeated_runs(
     docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS
 ) -> DataFrame:
-    """The maximal runs that ``drop_repeated_runs`` deletes, and where each occurred first.
+    """The maximal runs that ``drop_repeated_runs`` deletes, and where each occurred before.
 
-    The columns are ``doc_id``, ``line``, ``n_lines``, ``first_doc_id`` and ``first_line``. Lines
-    are numbered from 0; blank ones count as part of the line before them.
+    The columns are ``doc_id``, ``line``, ``n_lines``, ``earlier_doc_id`` and ``earlier_line``.
+    Lines are numbered from 0; blank ones count as part of the line before them.
     """
     return _later_copies(docs, min_lines, min_chars).select(
         id_of(F.col("doc")).alias("doc_id"),
         "line",
         (F.col("end") - F.col("line")).alias("n_lines"),
-        id_of(F.col("first.doc")).alias("first_doc_id"),
-        F.col("first.line").alias("first_line"),
+        id_of(F.col("earlier.doc")).alias("earlier_doc_id"),
+        F.col("earlier.line").alias("earlier_line"),
     )
 
 
