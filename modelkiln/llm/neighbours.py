@@ -7,7 +7,7 @@ r / m of it in one of the m substrings, so probing that far in each table retrie
 (Norouzi, Punjani and Fleet, 2012). What is retrieved is reranked on the original vectors.
 
 Each query widens its radius until it reaches well past the angle of its k-th best result. The index
-is split into shards and the queries into blocks, both of bounded size, and a task takes one of each.
+is split into shards and the queries into blocks, both of bounded size; a task takes one of each.
 """
 
 import math
@@ -74,33 +74,52 @@ class MultiIndex:
     """One shard's codes, sorted by each substring in turn."""
 
     def __init__(self, codes: np.ndarray) -> None:
-        self._substrings = np.ascontiguousarray(codes.T)
-        self._rows = np.argsort(self._substrings, axis=1, kind="stable")
-        self._sizes = [np.bincount(own, minlength=2**_SUBSTRING_BITS) for own in self._substrings]
-        self._ends = np.cumsum(self._sizes, axis=1)
-        flips = np.arange(2**_SUBSTRING_BITS)
-        self._flips = [flips[np.bitwise_count(flips) == n] for n in range(_SUBSTRING_BITS + 1)]
-
-    def rings(self, code: np.ndarray) -> Iterator[np.ndarray]:
-        """All rows at Hamming distance 0 from ``code``, then all at distance 1, and so on.
-
-        Each step probes one more table one bit further. A row that no probe has hit so far differs
-        by more than was probed in every substring, and those bits add up to more than the radius.
+        self.words = _as_words(codes).T.copy()
+        self._rows = np.argsort(codes.T, axis=1, kind="stable")
+        sizes = np.array([np.bincount(own, minlength=2**_SUBSTRING_BITS) for own in codes.T])
+        self._filled = sizes > 0
+        self._bounds = np.pad(sizes.cumsum(axis=1, dtype=np.int32), ((0, 0), (1, 0)))
+        masks = np.arange(2**_SUBSTRING_BITS)
+        self._masks = [masks[np.bitwise_count(masks) == n] for n in range(_SUBSTRING_BITS + 1)]
+
+    def probe(self, table: int, substring: int, n_flips: int) -> np.ndarray:
+        """The rows whose substring in one table differs from the given one by that many bits."""
+        keys = self._masks[n_flips] ^ int(substring)
+        keys = keys.compress(self._filled[table].take(keys))
+        ends = self._bounds[table, 1:].take(keys)
+        sizes = ends - self._bounds[table].take(keys)
+        shifts = np.repeat(ends - np.cumsum(sizes), sizes)
+        return self._rows[table].take(shifts + np.arange(len(shifts)))
+
+
+class HammingBall:
+    """The rows of an index around one code, within a radius that can be widened."""
+
+    def __init__(self, index: MultiIndex, code: np.ndarray) -> None:
+        self.radius = -1
+        self._index, self._code = index, code
+        self._hit = np.zeros(index.words.shape[1], bool)
+
+    def widen(self, radius: int) -> np.ndarray:
+        """Every row that is within ``radius`` and was not within the radius before.
+
+        Each further bit of radius probes one more table one bit further. A row that no probe has
+        hit differs by more than was probed in every substring, which adds up to beyond the radius.
         """
-        n_substrings, n_rows = self._substrings.shape
-        distances = np.full(n_rows, -1, np.int16)
-        for radius in range(n_substrings * _SUBSTRING_BITS + 1):
-            n_flips, table = divmod(radius, n_substrings)
-            hit = self._probe(table, self._flips[n_flips] ^ code[table])
-            hit = hit[distances[hit] < 0]
-            differing = self._substrings.take(hit, axis=1) ^ code[:, None]
-            distances[hit] = np.bitwise_count(differing).sum(axis=0, dtype=np.int16)
-            yield np.flatnonzero(distances == radius)
-
-    def _probe(self, table: int, keys: np.ndarray) -> np.ndarray:
-        sizes = self._sizes[table][keys]
-        shifts = np.repeat(self._ends[table][keys] - np.cumsum(sizes), sizes)
-        return self._rows[table][shifts + np.arange(len(shifts))]
+        for step in range(self.radius + 1, radius + 1):
+            n_flips, table = divmod(step, len(self._code))
+            self._hit[self._index.probe(table, self._code[table], n_flips)] = True
+        hit = np.flatnonzero(self._hit)
+        distances = np.zeros(len(hit), np.int16)
+        for words, own in zip(self._index.words, _as_words(self._code[None])[0]):
+            distances += np.bitwise_count(words.take(hit) ^ own)
+        before, self.radius = self.radius, radius
+        return hit.compress((before < distances) & (distances <= radius))
+
+
+def _as_words(codes: np.ndarray) -> np.ndarray:
+    padding = np.zeros((len(codes), -codes.shape[1] % 4), np.uint16)
+    return np.hstack([codes, padding]).view(np.uint64)
 
 
 def _radius_for(cosine: float, n_bits: int, margin: float) -> float:
@@ -126,21 +145,20 @@ def _search_shard(
     ids, vectors, asked = shard["id"].to_numpy(), _matrix(shard, size), _matrix(queries, size)
     index = MultiIndex(binary_codes(vectors, projection))
     longest = np.linalg.norm(vectors, axis=1).max()
-    for own_id, query, code in zip(queries["id"].to_pylist(), asked, binary_codes(asked, projection)):
-        best, scores, enough = ids[:0], np.empty(0), n_bits
-        for radius, ring in enumerate(index.rings(code)):
-            found = np.einsum("ij,j->i", vectors[ring], query)
+    codes = binary_codes(asked, projection)
+    for own_id, query, code in zip(queries["id"].to_pylist(), asked, codes):
+        ball, best, scores, enough = HammingBall(index, code), ids[:0], np.empty(0), n_bits
+        while ball.radius < enough:
+            ring = ball.widen(min(enough, ball.radius + len(code)))
+            found = np.einsum("ij,j->i", vectors.take(ring, axis=0), query)
             better = (ids[ring] != own_id) & (found >= (scores[-1] if len(best) == k else -np.inf))
-            if better.any():
-                best, scores = np.append(best, ids[ring[better]]), np.append(scores, found[better])
-                order = np.lexsort((best, -scores))[:k]
-                best, scores = best[order], scores[order]
-                if len(best) == k:
-                    # Even the longest vector needs this cosine to beat the k-th best.
-                    cosine = scores[-1] / (np.linalg.norm(query) * longest)
-                    enough = _radius_for(cosine, n_bits, margin)
-            if radius >= enough:
-                break
+            best, scores = np.append(best, ids[ring[better]]), np.append(scores, found[better])
+            order = np.lexsort((best, -scores))[:k]
+            best, scores = best[order], scores[order]
+            if len(best) == k:
+                # Even the longest vector needs this cosine to beat the k-th best.
+                cosine = scores[-1] / (np.linalg.norm(query) * longest)
+                enough = min(n_bits, math.ceil(_radius_for(cosine, n_bits, margin)))
         yield {"query_id": own_id, "vec_id": best, "score": scores}
 
 

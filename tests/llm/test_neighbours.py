@@ -3,7 +3,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from modelkiln.llm import queries
-from modelkiln.llm.neighbours import IndexSettings, MultiIndex, learn_projection, nearest_neighbours
+from modelkiln.llm.neighbours import (
+    HammingBall,
+    IndexSettings,
+    MultiIndex,
+    learn_projection,
+    nearest_neighbours,
+)
 from tests.support import assert_rows, read_input
 
 
@@ -30,8 +36,9 @@ def test_probing_finds_every_code_at_every_radius():
     codes = random.integers(2**16, size=(3000, 3), dtype=np.uint16)
     codes[:1500] &= random.integers(2**16, size=(1500, 3), dtype=np.uint16) & 0x0F0F
     distances = np.bitwise_count(codes ^ codes[0]).sum(axis=1)
-    for radius, ring in enumerate(MultiIndex(codes).rings(codes[0])):
-        assert ring.tolist() == np.flatnonzero(distances == radius).tolist()
+    ball = HammingBall(MultiIndex(codes), codes[0])
+    for radius in range(49):
+        assert ball.widen(radius).tolist() == np.flatnonzero(distances == radius).tolist()
 
 
 def test_learning_turns_the_vectors_towards_their_codes():
