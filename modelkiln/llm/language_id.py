@@ -147,8 +147,8 @@ def train_language_model(
     """Fit a model to the whole ``text`` and the ``lang`` of every row that has both.
 
     Rows with a null ``lang`` or a null or empty text teach nothing; repeated rows count each time.
-    Only the summed matrix reaches the Spark driver. It takes half a megabyte per language, and
-    more than ``max_languages`` of them raise an error.
+    Only the summed matrix is collected. It takes half a megabyte per language, and more
+    than ``max_languages`` of them raise an error.
     """
     labelled = docs.select(F.col("lang").cast("string"), text_or_empty())
     labelled = labelled.where("lang IS NOT NULL AND text != ''")
