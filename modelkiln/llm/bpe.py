@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from modelkiln.llm.documents import text_or_empty
 from modelkiln.llm.staging import share, slices
+from modelkiln.llm.word_memory import WordMemory
 
 # The usual split for byte-level vocabularies: contractions, letters, digits, other signs, spaces.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -30,8 +31,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _ENCODED = "doc_id bigint, ids array<int>"
 _DECODED = f"{_ENCODED}, decoded binary"
 
-_SLICE_BYTES = 2**20
-_REMEMBERED = 2**18
+_SLICE_BYTES = 2**22
+_REMEMBERED = 2**17
 _REMEMBERED_LENGTH = 32
 _LEAF_TOKENS = 1024
 
@@ -56,19 +57,23 @@ class Vocabulary:
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
 
-class Codec(dict):
-    """One task's encoder and decoder, and its bounded memory of the pieces that it has packed."""
+class Codec:
+    """A vocabulary's encoder and decoder, with a bounded memory of words, halves and windows."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        self._ranks = vocabulary.ranks
+        self._vocabulary, self._ranks = vocabulary, vocabulary.ranks
         self._bytes_of = {rank: token for token, rank in self._ranks.items()}.__getitem__
         self._split = regex.compile(vocabulary.pattern).findall
-        self._reduce_short = lru_cache(_REMEMBERED // 4)(self._reduce)
-        self._merge_short = lru_cache(_REMEMBERED // 2)(self._merge)
+        self._words = WordMemory(self._encode_each) if vocabulary.pattern == SPLIT_PATTERN else None
+        self._reduce_short = lru_cache(_REMEMBERED)(self._reduce)
+        self._merge_short = lru_cache(_REMEMBERED)(self._merge)
 
-    def encode(self, text: str) -> bytes:
-        """The ids of a text, packed as 32-bit integers."""
-        return b"".join(map(self.__getitem__, self._split(text, concurrent=False)))
+    def __reduce__(self) -> tuple:
+        return Codec, (self._vocabulary,)
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each of some non-null texts."""
+        return self._words.encode(texts) if self._words else self._encode_each(texts)
 
     def decode(self, ids: Sequence[int]) -> bytes:
         """The bytes of some ids, concatenated upwards from short runs."""
@@ -83,8 +88,9 @@ class Codec(dict):
         back = ahead = 1
         while True:
             window = left[-back:] + right[:ahead]
-            data = self.decode(window)
-            seam = self._merge_short(data) if len(data) <= _REMEMBERED_LENGTH else self._merge(data)
+            seam = (self._merge_short if len(window) <= _REMEMBERED_LENGTH else self._merge)(window)
+            if seam == window:
+                return left + right
             left_stable = back >= len(left) or seam[0] == window[0]
             right_stable = ahead >= len(right) or seam[-1] == window[-1]
             if left_stable and right_stable:
@@ -92,15 +98,13 @@ class Codec(dict):
             back *= 1 if left_stable else 2
             ahead *= 1 if right_stable else 2
 
-    def __missing__(self, piece: str) -> bytes:
-        data = piece.encode()
-        ids = (self._ranks[data],) if data in self._ranks else self._reduce(data)
-        packed = array("i", ids).tobytes()
-        if len(data) <= _REMEMBERED_LENGTH:
-            if len(self) >= _REMEMBERED:
-                self.clear()
-            self[piece] = packed
-        return packed
+    def _encode_each(self, texts: pa.Array) -> pa.ListArray:
+        ids, bounds = array("i"), [0]
+        for text in texts.to_numpy(zero_copy_only=False):
+            for piece in map(str.encode, self._split(text)):
+                ids.extend((self._ranks[piece],) if piece in self._ranks else self._reduce(piece))
+            bounds.append(len(ids))
+        return pa.ListArray.from_arrays(bounds, np.asarray(ids))
 
     def _reduce(self, data: bytes) -> Tokens:
         if len(data) <= 1:
@@ -109,8 +113,9 @@ class Codec(dict):
         middle = len(data) // 2
         return self.join(reduce(data[:middle]), reduce(data[middle:]))
 
-    def _merge(self, data: bytes) -> Tokens:
+    def _merge(self, window: Tokens) -> Tokens:
         """Plain BPE for one window: keep merging the leftmost pair of the lowest rank."""
+        data = self.decode(window)
         rank_of, size = self._ranks.get, len(data)
         ends, starts = list(range(1, size + 2)), list(range(-1, size))
         pairs = [(rank_of(data[at : at + 2]), at, at + 1, at + 2) for at in range(size - 1)]
@@ -128,10 +133,7 @@ class Codec(dict):
 
 def _encode(codec: Codec, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text", _SLICE_BYTES):
-        packed = [codec.encode(text) for text in batch["text"].to_pylist()]
-        offsets = np.cumsum([0, *map(len, packed)]) // 4
-        ids = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
-        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
+        yield pa.record_batch({"doc_id": batch["doc_id"], "ids": codec.encode(batch["text"])})
 
 
 def _decode(codec: Codec, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,8 +157,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Each match of the split pattern is encoded by itself, however long it is, and no string has a
     special meaning. A null or empty text has no ids. Other columns are ignored.
     """
-    shared = share(docs.sparkSession, vocabulary)
-    return _texts(docs).mapInArrow(lambda batches: _encode(Codec(shared.value), batches), _ENCODED)
+    shared = share(docs.sparkSession, Codec(vocabulary))
+    return _texts(docs).mapInArrow(lambda batches: _encode(shared.value, batches), _ENCODED)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -164,17 +166,16 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     A null list decodes to no bytes. A list with a null or unknown id decodes to null.
     """
-    shared = share(encoded.sparkSession, vocabulary)
+    shared = share(encoded.sparkSession, Codec(vocabulary))
     rows = encoded.select(F.col("doc_id").cast("bigint"), F.col("ids").cast("array<int>"))
-    return rows.mapInArrow(lambda batches: _decode(Codec(shared.value), batches), _DECODED)
+    return rows.mapInArrow(lambda batches: _decode(shared.value, batches), _DECODED)
 
 
 def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``decode`` after ``encode`` in one pass, so that the ids leave Python only once."""
-    shared = share(docs.sparkSession, vocabulary)
+    shared = share(docs.sparkSession, Codec(vocabulary))
 
     def both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = Codec(shared.value)
-        return _decode(codec, _encode(codec, batches))
+        return _decode(shared.value, _encode(shared.value, batches))
 
     return _texts(docs).mapInArrow(both_ways, _DECODED)
