@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from modelkiln.frames import for_hot_keys
 from modelkiln.functions.columns import let
 from modelkiln.llm.documents import KEY, digest, id_of, keyed
-from modelkiln.llm.staging import settle
+from modelkiln.llm.staging import never_broadcast, settle
 
 MIN_LINES = 3
 MIN_CHARS = 100
@@ -77,7 +77,7 @@ def _stretches(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     repeated = lines.groupBy("rank").count().where("count > 1").select("rank")
     stretch = F.col("line") - F.row_number().over(Window.partitionBy(*KEY).orderBy("line"))
     return settle(
-        lines.join(for_hot_keys(repeated), "rank", "left_semi")
+        lines.join(never_broadcast(for_hot_keys(repeated)), "rank", "left_semi")
         .dropDuplicates(_PLACE)
         .withColumn("stretch", stretch)
         .groupBy(*KEY, "stretch")
@@ -107,7 +107,7 @@ def _ranked(suffixes: DataFrame) -> DataFrame:
     """Give each suffix a ``rank`` that sorts like its parts; ranks need not be consecutive."""
     in_order = suffixes.select("parts").distinct().orderBy("parts")
     ranks = in_order.withColumn("rank", F.monotonically_increasing_id())
-    return suffixes.join(ranks, "parts").select(*_PLACE, "length", "rank")
+    return suffixes.join(never_broadcast(ranks), "parts").select(*_PLACE, "length", "rank")
 
 
 def _sort_suffixes(suffixes: DataFrame) -> tuple[DataFrame, list[_Level]]:
@@ -133,7 +133,7 @@ def _with_common_prefix(pairs: DataFrame, levels: list[_Level]) -> DataFrame:
             parts = level.suffixes.select(*_PLACE, F.col("parts").alias(f"{end}_parts"))
             reached = {name: F.col(f"{end}.{name}") for name in _PLACE}
             reached["line"] += F.col("n_lines")
-            pairs = pairs.withColumns(reached).join(parts, _PLACE, "left")
+            pairs = pairs.withColumns(reached).join(never_broadcast(parts), _PLACE, "left")
         n_lines = F.least(F.col("n_lines") + n_equal * level.span, "low.length", "high.length")
         pairs = pairs.withColumn("n_lines", n_lines).drop(*_PLACE, "low_parts", "high_parts")
     return pairs
@@ -145,7 +145,7 @@ def _copies_within_intervals(suffixes: DataFrame) -> DataFrame:
     openings = suffixes.select(*_PLACE, F.explode("openings").alias("opening"))
     entry, place = F.struct("rank", *_PLACE, "length"), F.struct(*_PLACE)
     intervals = settle(
-        openings.join(suffix_array, _PLACE)
+        openings.join(never_broadcast(suffix_array), _PLACE)
         .groupBy("opening")
         .agg(F.min(entry).alias("low"), F.max(entry).alias("high"), F.min(place).alias("earlier"))
         .where("low != high")
@@ -153,7 +153,7 @@ def _copies_within_intervals(suffixes: DataFrame) -> DataFrame:
     uniform = intervals.where("low.rank = high.rank").select("opening", "earlier", "low.length")
     branching = _with_common_prefix(intervals.where("low.rank != high.rank"), levels)
     runs = uniform.union(branching.select("opening", "earlier", "n_lines"))
-    return openings.join(runs, "opening").where(place != F.col("earlier"))
+    return openings.join(never_broadcast(runs), "opening").where(place != F.col("earlier"))
 
 
 def _later_copies(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
@@ -164,8 +164,8 @@ def _later_copies(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     originals = settle(
         stretches.groupBy("content").agg(F.min(F.struct(*_PLACE, "length", "lines")).alias("first"))
     )
-    first_places = originals.select("content", "first.*").select("content", place.alias("earlier"))
-    whole = stretches.join(first_places, "content").where(place != F.col("earlier"))
+    firsts = originals.select("content", "first.*").select("content", place.alias("earlier"))
+    whole = stretches.join(never_broadcast(firsts), "content").where(place != F.col("earlier"))
     partial = _copies_within_intervals(_suffixes(originals.select("first.*"), min_lines, min_chars))
 
     columns = [*_PLACE, (F.col("line") + F.col("length")).alias("end"), "earlier"]
@@ -228,5 +228,5 @@ def drop_repeated_runs(
     )
     text = F.col("row.text").cast("string")
     cut = F.when(F.col("runs").isNull(), text).otherwise(_remainder(text, F.col("runs")))
-    rows = keyed(docs).join(for_hot_keys(runs), KEY, "left")
+    rows = keyed(docs).join(never_broadcast(for_hot_keys(runs)), KEY, "left")
     return rows.select(F.col("row").withField("text", cut).alias("row")).select("row.*")

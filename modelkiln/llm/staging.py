@@ -39,6 +39,15 @@ def broadcast_if_few(settled: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) ->
     return F.broadcast(settled) if settled.count() <= max_rows else settled
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Prepare a table that grows with the corpus for a join.
+
+    Spark judges a settled table by its compressed files, and would broadcast one that takes thirty
+    times its limit in memory.
+    """
+    return rows.hint("merge")
+
+
 class _WithItsCode:
     """Unpickles to the wrapped value, even on an executor that lacks this package."""
 
