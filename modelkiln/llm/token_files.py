@@ -45,7 +45,8 @@ def _tokenize(docs: DataFrame, encoder: TextEncoder, end_id: int, id_type: np.dt
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", _TEXT_BYTES_AT_ONCE):
-            ids, ends = shared.value.encode(batch["text"].cast(pa.string()))
+            encoded = shared.value.encode(batch["text"])
+            ids, ends = encoded.flatten().to_numpy(), encoded.offsets.to_numpy()[1:]
             closed = np.insert(ids.astype(id_type), ends, end_id)
             by_doc = np.split(closed, ends[:-1] + np.arange(1, len(ends)))
             packed = pa.array([own.tobytes() for own in by_doc], pa.binary())

@@ -1,91 +1,77 @@
 """Batches of texts through the ``tokenizers`` library, with each distinct word encoded once."""
 
 import json
-from collections.abc import Iterator
+import os
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-_REMEMBERED_BYTES = 2**26
-_WORDS_PER_CALL = 4096
+from modelkiln.llm.word_memory import IDS, WordMemory, contents, strings, word_starts
+
+_WORDS_PER_STRING = 64
 
 
 def _words_are_independent(definition: dict) -> bool:
-    """Whether a tokenizer does nothing but split texts by the usual byte-level pattern."""
-    splitter = definition["pre_tokenizer"] or {}
+    """Whether a tokenizer only splits by the usual byte-level pattern, and keeps every byte."""
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     return (
         definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and all(token["special"] for token in definition["added_tokens"])
+        and model.get("type") == "BPE"
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
     )
 
 
-def _word_starts(data: np.ndarray) -> np.ndarray:
-    """Mark the spaces beside a visible ASCII character; a byte-level split may be cut at each."""
-    visible = np.pad((data > 0x20) & (data < 0x7F), 1)
-    return (data == 0x20) & (visible[:-2] | visible[2:])
-
-
 class TextEncoder:
     """The library's ids for whole texts, with no special tokens added, recognised or cut off.
 
-    The library spends most of its time on words that it has seen before. Where the tokenizer allows
-    it, texts are cut into words, and only the new ones are passed on. As a broadcast value, an
-    encoder keeps its bounded memory of words from task to task.
+    Where the tokenizer allows it, only new words are passed on to the library. As a broadcast
+    value, an encoder keeps its memory of words from task to task.
     """
 
     def __init__(self, path: str) -> None:
         self._definition = Path(path).read_text(encoding="utf-8")
         self._by_word = _words_are_independent(json.loads(self._definition))
-        self.n_ids = max(Tokenizer.from_str(self._definition).get_vocab().values()) + 1
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
+        vocabulary = Tokenizer.from_str(self._definition).get_vocab()
+        self.n_ids = max(vocabulary.values()) + 1
+        self._token_lengths = np.zeros(self.n_ids, np.int32)
+        self._token_lengths[list(vocabulary.values())] = list(map(len, vocabulary))
 
-    def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all non-null ``texts`` in a row, and where each text's ids end."""
-        _, offsets, data = texts.buffers()
-        bounds = np.frombuffer(offsets, np.int32, len(texts) + 1, texts.offset * 4)
-        data, bounds = data[bounds[0] : bounds[-1]], bounds - bounds[0]
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._by_word:
-            is_cut[:-1] = _word_starts(np.frombuffer(data, np.uint8))
-        is_cut[bounds] = True
-        cuts = np.flatnonzero(is_cut).astype(np.int32)
-        words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), data)
-        words = words.dictionary_encode()
-        ids = self._look_up(words.dictionary).take(words.indices)
-        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[cuts.searchsorted(bounds[1:])]
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each of some non-null texts."""
+        return self._memory.encode(texts) if self._by_word else self._through_library(texts)
+
+    @cached_property
+    def _memory(self) -> WordMemory:
+        return WordMemory(self._encode_words)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # Spark's tasks use all cores already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
 
-    def _look_up(self, words: pa.StringArray) -> pa.ListArray:
-        # Words that came early tend to be frequent, so it is the later ones that are forgotten.
-        while self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
-            n_kept = len(self._words) // 2
-            self._words, self._ids = self._words[:n_kept], self._ids[:n_kept]
-        hits = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        rows = np.full(len(words), -1)
-        rows[hits[hits >= 0]] = np.flatnonzero(hits >= 0)
-        new = words.filter(rows < 0)
-        rows[rows < 0] = len(self._words) + np.arange(len(new))
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, *self._encode_new(new)])
-        return self._ids.take(rows)
+    def _through_library(self, texts: pa.Array) -> pa.ListArray:
+        encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        return pa.array([encoding.ids for encoding in encodings], IDS)
 
-    def _encode_new(self, words: pa.StringArray) -> Iterator[pa.ListArray]:
-        for at in range(0, len(words), _WORDS_PER_CALL):
-            batch = words[at : at + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            encodings = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            yield pa.array([encoding.ids for encoding in encodings], self._ids.type)
+    def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
+        """Each string costs the library extra, so words are strung together where that is safe."""
+        data, bounds = contents(words)
+        kept_apart = ~word_starts(data)[bounds]
+        kept_apart[::_WORDS_PER_STRING] = True
+        ids = self._through_library(strings(data, bounds[kept_apart])).flatten()
+        token_ends = np.cumsum(self._token_lengths[ids.to_numpy()])
+        return pa.ListArray.from_arrays(token_ends.searchsorted(bounds, "right"), ids)

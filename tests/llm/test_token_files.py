@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from modelkiln.llm import queries, stream_vbyte, tokenizing
+from modelkiln.llm import queries, stream_vbyte, tokenizing, word_memory
 from modelkiln.llm.token_files import read_token_files, write_token_files
 from tests.llm.corpus import ODD_DOCS, docs_frame, stored_docs
 from tests.support import assert_rows, records
@@ -40,15 +40,15 @@ def test_any_integers_survive_packing(values):
 
 @pytest.mark.parametrize("name", [BYTE_LEVEL, "word_bpe_49k.json"])
 def test_remembering_words_does_not_change_their_ids(name, monkeypatch):
-    monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 500)
+    monkeypatch.setattr(word_memory, "_REMEMBERED_BYTES", 500)
     encoder, expected = tokenizing.TextEncoder(queries.vocabulary_file(name)), library(name)
     pieces = [" ", " ", "\n", " ", " ", "a", "'s", "'", "1", ".", "é", "<|endoftext|>"]
 
     @settings(max_examples=300, deadline=None, database=None, derandomize=True)
     @given(st.lists(st.lists(st.sampled_from(pieces)).map("".join), min_size=1))
     def check(texts):
-        ids, ends = encoder.encode(pa.array(["left out", *texts])[1:])
-        assert [own.tolist() for own in np.split(ids, ends[:-1])] == list(map(expected, texts))
+        ids = encoder.encode(pa.array(["left out", *texts])[1:])
+        assert ids.to_pylist() == list(map(expected, texts))
 
     check()
 
