@@ -109,6 +109,7 @@ def _link_to_pivots(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Compare each pivot with the nodes that chose it, a block of them at a time."""
     asking = texts.select("node", "text", F.explode("pivots").alias("pivot"))
     asking = _in_blocks(asking.where("node != pivot"), ["pivot"], similarity.block_bytes)
+    asking = settle(asking.select("block", "pivot", "node", "text"))
     pivots = asking.select("block", F.col("pivot").alias("node")).distinct().join(texts, "node")
     columns = ["block AS tile", "node AS label", "text"]
     probes = pivots.selectExpr(*columns, "true AS probe", "false AS target")
