@@ -7,6 +7,9 @@ their sets. For each two partitions, the containment threshold gives the least o
 the number of min-hashes among which a shared shingle is all but sure to be. Pairs that meet in a
 min-hash are then verified on their full sets.
 
+Test items often share a template, such as the wording of a question. Searching for it would pair
+each of them with every document that has the phrase, so items are found by what is their own.
+
 Signatures are bottom-k MinHash, the k smallest values of one hash function, so one sorted array
 serves every partition. Only built-in functions are used. While the items' signatures fit a checked
 broadcast, the search shuffles nothing but its hits.
@@ -17,6 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from modelkiln.frames import for_hot_keys
 from modelkiln.functions.columns import let
 from modelkiln.llm.documents import KEY, keyed, text_or_empty, without
 from modelkiln.llm.staging import MAX_BROADCAST_ROWS, broadcast_if_few, settle
@@ -30,13 +34,15 @@ class Containment:
     """A leak holds ``min_percent`` of an item's distinct shingles of ``shingle_words`` words.
 
     ``miss_rate`` bounds the chance that a signature hides a leak right at the threshold; fuller
-    leaks are missed far more rarely.
+    leaks are missed far more rarely. A shingle that ``template_items`` items have is part of a
+    template, which changes the cost of the search but neither that bound nor what is a leak.
     """
 
     shingle_words: int = 5
     min_percent: int = 80
     miss_rate: float = 1e-5
     max_broadcast_rows: int = MAX_BROADCAST_ROWS
+    template_items: int = 8
 
     def shingles(self, text: Column) -> Column:
         """The sorted, distinct 64-bit hashes of a text's shingles of lower-cased words."""
@@ -59,30 +65,52 @@ class Containment:
         most (1 - k / u) ** s, and they cannot all miss the u - s + 1 smallest.
         """
         largest = F.ceil(F.pow(F.lit(_PARTITION_RATIO), partition + 1))
-        smallest_item = F.floor(F.pow(F.lit(_PARTITION_RATIO), item_partition))
-        overlap = F.greatest(F.ceil(smallest_item * self.min_percent / 100), F.lit(1))
+        overlap = F.floor(F.pow(F.lit(_PARTITION_RATIO), item_partition))
         likely = F.ceil(largest * (1 - F.pow(F.lit(self.miss_rate), 1 / overlap)))
         return F.greatest(F.least(likely, largest - overlap + 1), F.lit(0)).cast("int")
 
 
-def _partition(shingles: Column) -> Column:
-    return F.floor(F.log(_PARTITION_RATIO, F.greatest(F.size(shingles), F.lit(1))))
+def _partition(size: Column) -> Column:
+    return F.floor(F.log(_PARTITION_RATIO, F.greatest(size, F.lit(1))))
+
+
+def _index(items: DataFrame, search: Containment) -> DataFrame:
+    """The items' min-hashes, partitioned by the size of the overlap that a leak is sure to have.
+
+    A leak may lack some ``spare`` shingles of its item, so it overlaps any larger part of the item
+    by the difference. The part searched for is all but the template; if that is too little, the
+    template's rarest shingles make it up.
+    """
+    entries = items.select("item", F.explode("item_shingles").alias("hash"))
+    sharing = entries.groupBy("hash").agg(F.count("*").alias("n_items"))
+    needed = F.greatest(F.ceil(F.count("*") * search.min_percent / 100), F.lit(1))
+    size, spare, item_partition = F.col("size"), F.col("spare"), F.col("item_partition")
+    searched = F.sort_array(F.slice("by_rarity.hash", 1, size))
+    signature = F.slice(searched, 1, search.signature_length(_partition(size), item_partition))
+    return settle(
+        entries.join(for_hot_keys(sharing), "hash")
+        .groupBy("item")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("n_items", "hash"))).alias("by_rarity"),
+            F.count_if(F.col("n_items") < search.template_items).alias("n_own"),
+            (F.count("*") - needed).alias("spare"),
+        )
+        .withColumn("size", F.greatest("n_own", spare + 1).cast("int"))
+        .withColumn("item_partition", _partition(size - spare))
+        .select("item", "item_partition", F.explode(signature).alias("hash"))
+    )
 
 
 def _candidates(docs: DataFrame, items: DataFrame, search: Containment) -> DataFrame:
     """The documents and items that share a min-hash within the lengths for their partitions."""
     shingles, partition = F.col("shingles"), F.col("partition")
-    item_partition = F.col("item_partition")
-    item_length = search.signature_length(item_partition, item_partition)
-    index = items.select(
-        "item", "item_partition", F.explode(F.slice("item_shingles", 1, item_length)).alias("hash")
-    )
-    # The partition of the shortest items asks for the longest signatures.
-    shortest = items.agg(F.min("item_partition")).first()[0] or 0
+    index, item_partition = _index(items, search), F.col("item_partition")
+    # The partition of the smallest overlaps asks for the longest signatures.
+    shortest = index.agg(F.min(item_partition)).first()[0] or 0
     signature = F.slice(shingles, 1, search.signature_length(partition, F.lit(shortest)))
     return (
         docs.select(*KEY, search.shingles(text_or_empty()).alias("shingles"))
-        .withColumn("partition", _partition(shingles))
+        .withColumn("partition", _partition(F.size(shingles)))
         .select(*KEY, "partition", F.posexplode(signature).alias("position", "hash"))
         .join(broadcast_if_few(index, search.max_broadcast_rows), "hash")
         .where(F.col("position") < search.signature_length(partition, item_partition))
@@ -101,7 +129,6 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, search: Containment) -> DataFr
             F.monotonically_increasing_id().alias("item"),
             search.shingles(F.col("text")).alias("item_shingles"),
         )
-        .withColumn("item_partition", _partition(F.col("item_shingles")))
     ).where(F.size("item_shingles") > 0)
     candidates = settle(_candidates(docs, items, search))
     suspects = (

@@ -2,7 +2,7 @@ import re
 
 import pytest
 
-from modelkiln.llm import queries
+from modelkiln.llm import decontamination, queries
 from modelkiln.llm.decontamination import Containment, drop_contaminated, find_leaks
 from tests.llm.corpus import ODD_DOCS, assert_native, docs_frame, prose, stored_docs
 from tests.support import assert_rows, read_input
@@ -53,6 +53,33 @@ def test_items_of_any_size_are_found_in_documents_of_any_size(spark, search):
     assert_rows(leaks, expected)
 
 
+def test_a_template_that_items_share_does_not_pair_them_with_every_document(spark, monkeypatch):
+    template = prose(9999, 30)
+    items = [(n, f"{template} {prose(n, 7 + n % 30)}") for n in range(200)]
+    docs = [(n, f"{prose(1000 + n, 50)} {template}") for n in range(200)]
+    docs += [(200 + n, f"{prose(2000 + n, 500)} {items[n][1][:-36]}") for n in range(30)]
+    search, n_candidates = decontamination._candidates, []
+
+    def counting(*arguments):
+        candidates = search(*arguments)
+        n_candidates.append(candidates.count())
+        return candidates
+
+    monkeypatch.setattr(decontamination, "_candidates", counting)
+    expected = plain_leaks(docs, items)
+    assert_rows(find_leaks(docs_frame(spark, docs), items_frame(spark, items)), expected)
+    assert n_candidates == [len(expected)] == [30]
+
+
+def test_items_that_are_little_but_their_template_leak_with_it(spark):
+    template = prose(9999, 44)
+    items = [(n, f"{template} {prose(n, n % 13)}") for n in range(65)]
+    docs = [(n, f"{prose(100 + n, 3000)} {template[6 * n :]}") for n in range(10)]
+    expected = plain_leaks(docs, items)
+    assert 0 < len(expected) < len(docs) * len(items)
+    assert_rows(find_leaks(docs_frame(spark, docs), items_frame(spark, items)), expected)
+
+
 def test_odd_rows_on_both_sides(spark):
     docs, items = ODD_DOCS + ODD_DOCS[3:4], items_frame(spark, ODD_DOCS[:8] * 2)
     assert_rows(find_leaks(docs_frame(spark, docs), items), plain_leaks(docs, ODD_DOCS[:8]))
