@@ -17,8 +17,8 @@ _MARKUP = re.compile(
         |[!?/][^>]*+>?)""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
-_LABELS = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]*)""", re.IGNORECASE)
-_HIDDEN = re.compile(r"""\shidden(?:=|\s*/?$)|display:\s*none""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 _LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -51,6 +51,27 @@ _FURNITURE_WORDS = frozenset(
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 # Words that turn a name into a description of the layout, as in "has-sidebar".
 _LAYOUT_WORDS = frozenset("has with without no layout".split())
+# Starts of the classes that give an article's topics, as in "tag-cookies".
+_TOPIC_PREFIXES = ("tag-", "category-")
+
+
+def _read_attributes(tag: str, attributes: str) -> tuple[set[str], bool]:
+    """The words by which an element's classes, id and role name it, and whether it is hidden."""
+    names, hidden = [], False
+    for key, value in _ATTRIBUTE.findall(attributes):
+        key = key.lower()
+        if key in ("class", "id", "role"):
+            names += value.strip("\"'").split()
+        elif key == "hidden" or (key == "style" and _NOT_DISPLAYED.search(value)):
+            hidden = True
+    if tag == "article" or not _ARTICLE_WORDS.isdisjoint(names):
+        names = [name for name in names if not name.startswith(_TOPIC_PREFIXES)]
+    labels = set()
+    for name in names:
+        words = set(map(str.lower, _LABEL_WORD.findall(name)))
+        if words.isdisjoint(_LAYOUT_WORDS):
+            labels |= words
+    return labels, hidden
 
 
 @dataclass(eq=False)
@@ -134,7 +155,8 @@ class Page:
             self._end_block(f"<{name}>")
         if name == "br":
             self._texts.append(" ")
-        if name in _VOID or (name not in _BLOCK and attributes.endswith(('"/', " /"))):
+        closes_itself = attributes[-2:] in ("/", " /", '"/', "'/")
+        if name in _VOID or (closes_itself and name not in _BLOCK):
             return
         self._open.append(self._element(name, attributes))
         self._n_open[name] += 1
@@ -144,16 +166,12 @@ class Page:
     def _element(self, name: str, attributes: str) -> Element:
         parent, labels, hidden = self._open[-1], set(), False
         if attributes and name not in ("html", "body"):
-            labels = set(map(str.lower, _LABEL_WORD.findall(" ".join(_LABELS.findall(attributes)))))
-            hidden = bool(_HIDDEN.search(attributes))
-        if name == "main":
-            in_furniture = False
-        elif name == "header" or "header" in labels:
-            of_the_site = not parent.in_article and labels.isdisjoint(_ARTICLE_WORDS)
-            in_furniture = parent.in_furniture or of_the_site
-        else:
-            named = not labels.isdisjoint(_FURNITURE_WORDS) and labels.isdisjoint(_LAYOUT_WORDS)
-            in_furniture = parent.in_furniture or hidden or named or name in _FURNITURE
+            labels, hidden = _read_attributes(name, attributes)
+        by_kind = name in _FURNITURE
+        if name == "header" or ("header" in labels and not by_kind):
+            by_kind = not parent.in_article and labels.isdisjoint(_ARTICLE_WORDS)
+        apart = parent.in_furniture or by_kind or not labels.isdisjoint(_FURNITURE_WORDS)
+        in_furniture = hidden or (apart and name != "main")
         container = parent.container
         if name in _CONTAINERS:
             container = Container(name, container, len(self.tokens))

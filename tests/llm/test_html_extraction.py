@@ -50,6 +50,12 @@ def test_shared_substrings_equal_brute_force(min_tokens):
         ('<div class="has-sidebar">in<div id="userComments"><article>no</div>out', ["in", "out"]),
         ("<nav><b>menu</nav></div></b>text<a href='cut", ["text"]),
         ("<form><main>wrapped</main>field</form>", ["wrapped"]),
+        ('<div class="ad no-print">no</div><div class="no-ads">yes</div>', ["yes"]),
+        ('<article class="post tag-cookies category-social">yes</article>', ["yes"]),
+        ("<p hidden class=x>no<main hidden>no</main><p style='DISPLAY : none'>no<p>yes", ["yes"]),
+        ('<p title="a class=ad hidden= display:none" data-id=ad>yes', ["yes"]),
+        ("<article><h2 class=comments-header>no</h2><h2 class=header>yes</h2>", ["yes"]),
+        ("<p>an <svg/>icon<svg id='i'/> here", ["an icon here"]),
     ],
 )
 def test_blocks_outside_of_furniture(source, expected):
