@@ -6,13 +6,13 @@ would gather the listing in one place, and it skips empty files and names that s
 
 import io
 import math
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Iterable, Iterator
+from functools import cache, partial
 from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelkiln.frames import literal_frame, materialize, task_count
@@ -37,6 +37,32 @@ def open_file(url: str) -> BinaryIO:
     return io.BufferedReader(system.open_input_file(path))
 
 
+def _is_table(location: str) -> bool:
+    return location.rstrip("/").endswith(".parquet")
+
+
+def content_handle(spark: SparkSession, location: str) -> Column:
+    """For each row of ``read_files``, a struct from which ``fetch`` gets its content.
+
+    In a tree it only says where the file lies, so that joins and shuffles do not move the bytes.
+    """
+    if _is_table(location):
+        return F.struct("content")
+    return F.struct(F.lit(qualified(spark, location)).alias("root"), "path")
+
+
+def fetch(handles: Iterable[dict]) -> Iterator[bytes]:
+    """The contents behind some values of ``content_handle``, one at a time; usable in tasks."""
+    connect = cache(file_system)
+    for handle in handles:
+        if "content" in handle:
+            yield handle["content"]
+            continue
+        system, base = connect(handle["root"])
+        with system.open_input_file(f"{base}/{handle['path']}") as file:
+            yield file.read()
+
+
 def in_pieces(files: DataFrame, piece_bytes: int) -> DataFrame:
     """Repeat each file of a tree as ``piece`` of ``n_pieces``, spread evenly over tasks."""
     counted = files.withColumn("n_pieces", F.ceil(F.col("size") / piece_bytes))
@@ -60,9 +86,8 @@ def _open_folders(
 def _read_tree(spark: SparkSession, root: str, folder: str) -> DataFrame:
     @F.arrow_udf("binary")
     def content(paths: pa.Array) -> pa.Array:
-        system, base = file_system(root)
-        files = (system.open_input_file(f"{base}/{path}") for path in paths.to_pylist())
-        return pa.array([file.read() for file in files], pa.binary())
+        handles = ({"root": root, "path": path} for path in paths.to_pylist())
+        return pa.array(list(fetch(handles)), pa.binary())
 
     listing = materialize(
         literal_frame(spark, [{"path": folder}], _ENTRY)
@@ -85,7 +110,7 @@ def read_files(spark: SparkSession, location: str, folder: str) -> DataFrame:
     Paths are relative to the store. Contents are read only where they are needed. The files of a
     tree also have their ``size`` and ``url``, by which large ones can be read in pieces.
     """
-    if location.rstrip("/").endswith(".parquet"):
+    if _is_table(location):
         files = read_table(spark, location, "stored_files")
         return files.where(F.col("path").startswith(f"{folder}/"))
     return _read_tree(spark, qualified(spark, location), folder)

@@ -6,17 +6,25 @@ import numpy as np
 import pytest
 
 from modelkiln.models.pixels import Augmentation
-from modelkiln.plans.images import map_classes, prepare_images, read_class_mapping
+from modelkiln.plans.images import index_images, map_classes, prepare_images, read_class_mapping
 from modelkiln.queries import images
+from modelkiln.sources.images import read_image_folder
 from modelkiln.sources.png import SIGNATURE, decode_png
 from tests import plain_pictures as plain
-from tests.support import add_file, assert_rows, records, stored_files
+from tests.support import add_file, assert_rows, assert_same, records, stored_files
 
 
 def noise(*shape: int, depth: int = 8) -> np.ndarray:
     return np.random.default_rng(shape).integers(0, 2**depth, shape)
 
 
+def as_tree(folder, files: dict[str, bytes]) -> str:
+    for path, content in files.items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_bytes(content)
+    return str(folder)
+
+
 @pytest.fixture(scope="module")
 def odd_images(spark, tmp_path_factory):
     """Made-up pictures, some of them damaged on purpose."""
@@ -115,6 +123,18 @@ def test_index_has_every_image(spark, store, classes, pictures):
     assert_rows(images.image_folder_index(spark, store), expected)
 
 
+def test_a_folder_tree_has_the_same_images_as_a_table(spark, odd_images, tmp_path):
+    tree = as_tree(tmp_path, stored_files(odd_images, "images"))
+    assert_same(index_images(spark, tree), images.image_folder_index(spark, odd_images))
+
+
+def test_pictures_of_a_tree_are_spread_over_tasks_without_their_bytes(spark, tmp_path):
+    files = {f"images/a/{n}%20#.png": plain.png(noise(n, 2, 3)) for n in range(1, 9)}
+    tree = as_tree(tmp_path, files)
+    assert "binary" not in read_image_folder(spark, tree).balanced().schema.simpleString()
+    assert_rows(index_images(spark, tree).select("path", "height"), zip(files, range(1, 9)))
+
+
 @pytest.mark.parametrize(
     ("query", "prepare"),
     [
