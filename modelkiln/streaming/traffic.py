@@ -1,9 +1,10 @@
 """Streams over the gateway's request log: service statistics and pod ejections."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelkiln.frames import cached, for_hot_keys
+from modelkiln.functions.columns import any_of
 from modelkiln.functions.times import period_number, utc_day
 from modelkiln.operators import traffic
 from modelkiln.operators.timeseries import Grid
@@ -12,6 +13,9 @@ from modelkiln.sources.tables import read_stream
 from modelkiln.streaming.runner import run_batches
 from modelkiln.streaming.windows import maintain_windows
 
+# A day's answers lie in this many folders by pod, so that one pod's past can be read without all.
+_POD_BUCKETS = 16
+
 
 def follow_request_stats(
     spark: SparkSession,
@@ -58,6 +62,16 @@ def _anchors(batch: DataFrame, marks: DataFrame) -> DataFrame:
     )
 
 
+def _bucket() -> Column:
+    return F.pmod(F.hash("pod"), F.lit(_POD_BUCKETS))
+
+
+def _folders_since(anchors: DataFrame) -> Column:
+    """Picks the folders with answers after the anchors: in each bucket, those from its own day."""
+    firsts = anchors.groupBy(_bucket()).agg(F.min("from_day")).collect()
+    return any_of((F.col("bucket") == bucket) & (F.col("day") >= day) for bucket, day in firsts)
+
+
 def _after_anchor(anchors: DataFrame, ts: str, request_id: str) -> Scope:
     later = f"anchor IS NULL OR struct({ts} AS ts, {request_id} AS request_id) > anchor"
     return lambda rows: rows.join(for_hot_keys(anchors), "pod").where(later).select(rows.columns)
@@ -70,9 +84,11 @@ def follow_ejections(
 
     A late answer can lengthen, join or split streaks, but none before the pod's preceding success.
     So each batch finds the streaks of its pods anew from that success on. A small index with each
-    pod's last success per hour spares it a search through all answers.
+    pod's last success per hour spares it a search through all answers, and a pod that has failed
+    for days takes only its own bucket back that far.
     """
-    answers = Ledger(spark, f"{output}/answers", partition_by=["day"])
+    folders = {"day": utc_day("ts"), "bucket": _bucket()}
+    answers = Ledger(spark, f"{output}/answers", partition_by=list(folders))
     marks = Ledger(spark, f"{output}/marks")
     ejections = KeyedTable(spark, f"{output}/ejections", ["pod", "started_at", "first_request_id"])
 
@@ -81,14 +97,13 @@ def follow_ejections(
             answers.append(batch)
             marks.append(_hourly_marks(batch))
             if not ejections.exists():
-                ejections.restate(traffic.ejections(answers.read().drop("day")))
+                ejections.restate(traffic.ejections(answers.read().drop(*folders)))
                 return
             with cached(_anchors(batch, marks.read())) as anchors:
-                first_day = anchors.agg(F.min("from_day")).first()[0]
-                recent = answers.read().where(F.col("day") >= first_day).drop("day")
+                recent = answers.read().where(_folders_since(anchors)).drop(*folders)
                 found = traffic.ejections(_after_anchor(anchors, "ts", "request_id")(recent))
                 ejections.restate(found, _after_anchor(anchors, "started_at", "first_request_id"))
 
     stream = traffic.pod_answers(read_stream(spark, requests, "predict_requests"))
-    run_batches(stream.withColumn("day", utc_day("ts")), apply, output, every)
+    run_batches(stream.withColumns(folders), apply, output, every)
     return ejections.read()

@@ -1,5 +1,6 @@
 """Streams that are stopped between arrivals, with late and repeated rows and a replayed batch."""
 
+from datetime import UTC, datetime
 from functools import partial
 
 import numpy as np
@@ -84,6 +85,27 @@ def test_a_stream_without_rows_gives_an_empty_table(spark, tmp_path, follow):
     assert_same(follow(spark, add_file(tmp_path, name, []), output), run_sql(sql, tmp_path))
 
 
+def test_a_long_outage_does_not_reread_the_past_of_other_pods(spark, tmp_path):
+    def follow(*hours):
+        rows = [
+            {"request_id": 100 * hour + n, "pod": pod, "status": status, "uri": "/"}
+            | {"ts": datetime(2025, 3, 1 + hour // 24, hour % 24, n, tzinfo=UTC)}
+            for hour in hours
+            for n, (pod, status) in enumerate([("down", 503), ("up", 200)] * 3)
+        ]
+        requests = add_file(tmp_path, "predict_requests", rows)
+        return traffic.follow_ejections(spark, requests, str(tmp_path / "output"))
+
+    follow(0, 48)
+    first_day = (tmp_path / "output/answers/day=2025-03-01").rglob("part-*.parquet")
+    (healthy,) = (file for file in first_day if "up" in pq.read_table(file)["pod"].to_pylist())
+    # Damaged on purpose, so that reading it would fail.
+    healthy.write_bytes(b"no table")
+    result = follow(49)
+    assert result.first().n_errors == 9
+    assert_same(result, run_sql(traffic_sql.EJECTIONS, tmp_path))
+
+
 def test_sales_keep_the_first_fit_across_restarts(spark, tiny, tmp_path):
     sales, *attributes = sales_locations(tiny)
     first = pq.read_table(sales)
