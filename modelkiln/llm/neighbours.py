@@ -8,6 +8,7 @@ r / m of it in one of the m substrings, so probing that far in each table retrie
 
 Each query widens its radius until it reaches well past the angle of its k-th best result. The index
 is split into shards and the queries into blocks, both of bounded size; a task takes one of each.
+Every block costs a copy of all shards, so blocks are no smaller than it takes to use all cores.
 """
 
 import math
@@ -19,10 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from modelkiln.frames import task_count
 from modelkiln.llm.staging import settle
 
 _SUBSTRING_BITS = 16
 _QUANTIZATION_STEPS = 20
+_FEWEST_BLOCK_QUERIES = 256
 _FOUND = "query_id bigint, vec_id array<bigint>, score array<double>"
 
 
@@ -32,14 +35,15 @@ class IndexSettings:
 
     Codes have ``n_substrings`` of 16 bits. The rotations are fitted to at most ``sample_rows``
     vectors, but every vector is indexed. The final radius lies ``margin`` standard deviations above
-    the Hamming distance expected of the k-th best; 2 gives a recall of about 0.99.
+    the Hamming distance expected of the k-th best; 2 gives a recall of about 0.99. A task searches
+    about ``shard_rows`` vectors for up to about ``block_queries`` queries; blocks change no result.
     """
 
     n_substrings: int = 8
     sample_rows: int = 10_000
     margin: float = 2.0
     shard_rows: int = 32_768
-    block_queries: int = 512
+    block_queries: int = 16_384
     seed: int = 42
 
 
@@ -208,8 +212,10 @@ def nearest_neighbours(
         found = _search_shard(block, shard, projection, k, settings.margin)
         return pa.Table.from_pylist(list(found), schema)
 
-    n_blocks = n_queries // settings.block_queries + 1
     n_shards = n_rows // settings.shard_rows + 1
+    per_task = (_FEWEST_BLOCK_QUERIES, settings.block_queries)
+    n_cells = task_count(queries.sparkSession, n_queries * n_shards, *per_task)
+    n_blocks = math.ceil(n_cells / n_shards)
     blocks, shards = (
         rows.select("id", "vector", (F.col("block") * n_shards + F.col("shard")).alias("cell"))
         .repartitionById(n_blocks * n_shards, "cell")
