@@ -8,7 +8,7 @@ so the calls of one very busy model are still spread over many tasks.
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from modelkiln.frames import for_hot_keys
@@ -19,6 +19,9 @@ from modelkiln.operators.tracking import CALL_ORDER
 STAGES = ("None", "Staging", "Production", "Archived")
 SERVING_STAGES = ("Production", "Staging")
 
+# Version numbers are distinct within a model, so this bounds the rows of a slice.
+_VERSIONS_PER_SLICE = 1024
+
 
 class Replay(NamedTuple):
     """The current ``versions``, the ``history`` of stage changes and the ``ignored`` calls."""
@@ -149,15 +152,18 @@ def resolve_model(
 def plan_promotions(versions: DataFrame, log: DataFrame, metric: str = "f1") -> DataFrame:
     """Every version's stage before and after the best one of its model moves to Production.
 
-    The best is the one whose active run has the highest ``score``, and the newest of equals.
+    The best is the one whose active run has the highest ``score``, and the newest of equals. Each
+    slice of a model's versions is told the winner by itself, so no task gets a whole model.
     """
     active = tracking.runs(log).where("active")
     scores = tracking.metrics(log, [metric]).join(active, "run_id", "left_semi")
     scores = scores.selectExpr("run_id", "value AS score")
     scored = versions.join(for_hot_keys(scores), "run_id", "left")
-    best = scored.where("score IS NOT NULL").groupBy("model_name")
-    best = best.agg(F.max_by("version", F.struct("score", "version")).alias("best"))
-    return scored.join(for_hot_keys(best), "model_name", "left").selectExpr(
+    scored = scored.withColumn("slice", F.floor(F.col("version") / _VERSIONS_PER_SLICE))
+    leader = F.expr("max(struct(score, version)) FILTER (WHERE score IS NOT NULL) AS leader")
+    winner = F.max("leader").over(Window.partitionBy("model_name"))["version"].alias("best")
+    best = scored.groupBy("model_name", "slice").agg(leader).select("model_name", "slice", winner)
+    return scored.join(best, ["model_name", "slice"], "left").selectExpr(
         "model_name",
         "version",
         "run_id",

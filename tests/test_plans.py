@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from modelkiln.operators import registry, sales, splits
 from modelkiln.queries import evaluation, examples, monitoring, nets, tracking, traffic
@@ -70,7 +71,10 @@ def test_the_versions_of_a_hot_model_are_split_among_tasks(session, tiny):
     call = ("id call_id", "id time_ms", "if(id % 2 = 0, 'start_run', 'log_metric') action")
     metric = ("string(id div 2) run_id", "'f1' name", "double(id) num_value")
     log = filled(session, tiny, "tracking_log", *call, *metric)
-    assert re.search(r"skew=true\) \[model_name", plan_of(registry.plan_promotions(versions, log)))
+    planned = registry.plan_promotions(versions, log).withColumn("task", F.spark_partition_id())
+    hot = planned.toPandas().query("model_name == '1'")
+    assert len(hot) == 20_000 and hot.task.value_counts().max() < len(hot) / 4
+    assert hot[hot.chosen].version.tolist() == [14_999]
 
 
 @pytest.mark.parametrize(
