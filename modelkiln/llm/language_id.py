@@ -86,11 +86,15 @@ class LanguageModel:
     log_priors: np.ndarray
     log_probabilities: np.ndarray
 
-    def predict(self, spark: SparkSession, text: Column) -> Column:
+    def predict(self, spark: SparkSession, text: Column, min_familiar: float = 0.0) -> Column:
         """A struct of the likeliest ``lang`` and its posterior probability, the ``score``.
 
         Ties go to the language that sorts first. A text that is null or has no letter, and every
         text if the model has learned no language, is ``und`` with the score 0.
+
+        A posterior only compares the learned languages, so one of them wins clearly even in a
+        script that none of them uses. The score is therefore 0 if fewer than ``min_familiar`` of
+        the text's letters are more frequent in the winner than the average bucket.
         """
         shared = share(spark, self)
 
@@ -98,28 +102,37 @@ class LanguageModel:
         def identify(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
             batches = (pa.record_batch({"text": texts}) for texts in arrays)
             for batch in slices(batches, "text", _SLICE_BYTES):
-                yield shared.value.identify(batch["text"].fill_null("").to_pylist())
+                yield shared.value.identify(batch["text"].fill_null("").to_pylist(), min_familiar)
 
         return identify(text)
 
-    def identify(self, texts: list[str]) -> pa.StructArray:
+    def identify(self, texts: list[str], min_familiar: float = 0.0) -> pa.StructArray:
         """What ``predict`` gives for one batch of texts."""
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
         if self.languages:
             has_letter = np.array([any(map(str.isalpha, text)) for text in texts])
-            posteriors = self._posteriors(texts)[has_letter]
-            names[has_letter] = np.array(self.languages, object)[posteriors.argmax(axis=1)]
-            scores[has_letter] = posteriors.max(axis=1)
+            posteriors, familiar = self._weigh(texts)
+            winners = posteriors[has_letter].argmax(axis=1)
+            names[has_letter] = np.array(self.languages, object)[winners]
+            scores[has_letter] = (posteriors * (familiar >= min_familiar))[has_letter, winners]
         fields = [pa.array(names, pa.string()), pa.array(scores)]
         return pa.StructArray.from_arrays(fields, ["lang", "score"])
 
-    def _posteriors(self, texts: list[str]) -> np.ndarray:
+    def _weigh(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """By text and language, the posterior and the share of familiar letters."""
         joint = np.tile(self.log_priors, (len(texts), 1))
-        for rows, starts, buckets in self.ngrams.windows(texts):
-            by_position = sum(self.log_probabilities.take(order, axis=0) for order in buckets)
-            joint[rows] += np.add.reduceat(by_position, starts, axis=0, dtype=np.float64)
+        n_foreign, n_letters = np.zeros_like(joint), np.zeros(len(texts))
+        average = np.float32(-np.log(self.ngrams.n_buckets))
+        for rows, starts, (letters, *longer) in self.ngrams.windows(texts):
+            by_position = self.log_probabilities.take(letters, axis=0)
+            n_foreign[rows] += np.add.reduceat(by_position < average, starts, 0, np.int32)
+            n_letters[rows] += np.add.reduceat(letters > 0, starts, 0, np.int32)
+            for order in longer:
+                by_position += self.log_probabilities.take(order, axis=0)
+            joint[rows] += np.add.reduceat(by_position, starts, 0, np.float64)
         odds = np.exp(joint - joint.max(axis=1, keepdims=True))
-        return odds / odds.sum(axis=1, keepdims=True)
+        familiar = 1 - n_foreign / np.maximum(n_letters, 1)[:, None]
+        return odds / odds.sum(axis=1, keepdims=True), familiar
 
 
 def _count_ngrams(
@@ -173,11 +186,13 @@ def keep_identified(
     model: LanguageModel,
     min_score: float = 0.9,
     languages: Collection[str] | None = None,
+    min_familiar: float = 0.5,
 ) -> DataFrame:
     """The rows, unchanged, whose text is in one of ``languages`` with at least ``min_score``.
 
-    By default every learned language is wanted. Undetermined texts always go.
+    By default every learned language is wanted. Undetermined texts always go. A text mostly in a
+    script that its likeliest language does not use has the score 0; see ``LanguageModel.predict``.
     """
     wanted = sorted(set(model.languages if languages is None else languages) - {UNDETERMINED})
-    found = model.predict(docs.sparkSession, F.col("text").cast("string"))
+    found = model.predict(docs.sparkSession, F.col("text").cast("string"), min_familiar)
     return docs.where(found["lang"].isin(wanted) & (found["score"] >= min_score))
