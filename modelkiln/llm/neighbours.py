@@ -9,6 +9,10 @@ r / m of it in one of the m substrings, so probing that far in each table retrie
 Each query widens its radius until it reaches well past the angle of its k-th best result. The index
 is split into shards and the queries into blocks, both of bounded size; a task takes one of each.
 Every block costs a copy of all shards, so blocks are no smaller than it takes to use all cores.
+
+Shards are searched in *waves* of growing size. A query takes its k-th best score so far into the
+next wave as its *floor*, which narrows its radius there and keeps worse rows from being returned.
+So a query yields a few times k rows for each wave, and not k for each shard.
 """
 
 import math
@@ -17,15 +21,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelkiln.frames import task_count
-from modelkiln.llm.staging import settle
+from modelkiln.llm.staging import never_broadcast, settle
 
 _SUBSTRING_BITS = 16
 _QUANTIZATION_STEPS = 20
 _FEWEST_BLOCK_QUERIES = 256
+_WAVE_GROWTH = 4
 _FOUND = "query_id bigint, vec_id array<bigint>, score array<double>"
 
 
@@ -126,11 +131,12 @@ def _as_words(codes: np.ndarray) -> np.ndarray:
     return np.hstack([codes, padding]).view(np.uint64)
 
 
-def _radius_for(cosine: float, n_bits: int, margin: float) -> float:
+def _radius_for(cosine: float, n_bits: int, margin: float) -> int:
     """How far the code of a vector at that cosine may be expected to lie."""
     cosine = min(1.0, max(-1.0, cosine))
     differing = max(math.acos(cosine) / math.pi, (1 - cosine) / 2)
-    return n_bits * differing + margin * math.sqrt(n_bits * differing * (1 - differing))
+    deviation = math.sqrt(n_bits * differing * (1 - differing))
+    return min(n_bits, math.ceil(n_bits * differing + margin * deviation))
 
 
 def _matrix(rows: pa.Table, size: int) -> np.ndarray:
@@ -149,21 +155,22 @@ def _search_shard(
     ids, vectors, asked = shard["id"].to_numpy(), _matrix(shard, size), _matrix(queries, size)
     index = MultiIndex(binary_codes(vectors, projection))
     longest = np.linalg.norm(vectors, axis=1).max()
-    codes = binary_codes(asked, projection)
-    for own_id, query, code in zip(queries["id"].to_pylist(), asked, codes):
-        ball, best, scores, enough = HammingBall(index, code), ids[:0], np.empty(0), n_bits
-        while ball.radius < enough:
+    codes, floors = binary_codes(asked, projection), queries["floor"].to_pylist()
+    for own_id, query, code, floor in zip(queries["id"].to_pylist(), asked, codes, floors):
+        ball, best, scores = HammingBall(index, code), ids[:0], np.empty(0)
+        # Even the longest vector needs a cosine of floor / highest to reach the floor.
+        highest = np.linalg.norm(query) * longest
+        while ball.radius < (enough := _radius_for(floor / highest, n_bits, margin)):
             ring = ball.widen(min(enough, ball.radius + len(code)))
             found = np.einsum("ij,j->i", vectors.take(ring, axis=0), query)
-            better = (ids[ring] != own_id) & (found >= (scores[-1] if len(best) == k else -np.inf))
+            better = (ids[ring] != own_id) & (found >= floor)
             best, scores = np.append(best, ids[ring[better]]), np.append(scores, found[better])
             order = np.lexsort((best, -scores))[:k]
             best, scores = best[order], scores[order]
             if len(best) == k:
-                # Even the longest vector needs this cosine to beat the k-th best.
-                cosine = scores[-1] / (np.linalg.norm(query) * longest)
-                enough = min(n_bits, math.ceil(_radius_for(cosine, n_bits, margin)))
-        yield {"query_id": own_id, "vec_id": best, "score": scores}
+                floor = scores[-1]
+        if len(best):
+            yield {"query_id": own_id, "vec_id": best, "score": scores}
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -174,11 +181,32 @@ def _usable(rows: DataFrame) -> DataFrame:
     return settle(by_id.agg(F.min(vector).alias("vector")))
 
 
-def _in_cells(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-    """Give each row one of its ``own`` parts, and a copy for each part of the ``other`` side."""
-    part = F.pmod(F.xxhash64("id"), F.lit(n_own)).cast("int").alias(own)
-    partners = F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other)
-    return rows.select("id", "vector", part, partners)
+def _one_of(n_parts: int) -> Column:
+    return F.pmod(F.xxhash64("id"), F.lit(n_parts)).cast("int")
+
+
+def _each_of(n_parts: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1)))
+
+
+def _waves(n_shards: int) -> Iterator[range]:
+    start, stop = 0, _WAVE_GROWTH
+    while start < n_shards:
+        yield range(start, min(stop, n_shards))
+        start, stop = stop, stop * _WAVE_GROWTH
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
+def _with_floors(queries: DataFrame, best: DataFrame | None, k: int) -> DataFrame:
+    """Add each query's k-th best score so far, or minus infinity while it has fewer results."""
+    if best is None:
+        return queries.withColumn("floor", F.lit(-math.inf))
+    floors = best.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS floor")
+    return queries.join(never_broadcast(floors), "id", "left").fillna({"floor": -math.inf})
 
 
 def nearest_neighbours(
@@ -214,22 +242,29 @@ def nearest_neighbours(
 
     n_shards = n_rows // settings.shard_rows + 1
     per_task = (_FEWEST_BLOCK_QUERIES, settings.block_queries)
-    n_cells = task_count(queries.sparkSession, n_queries * n_shards, *per_task)
-    n_blocks = math.ceil(n_cells / n_shards)
-    blocks, shards = (
-        rows.select("id", "vector", (F.col("block") * n_shards + F.col("shard")).alias("cell"))
-        .repartitionById(n_blocks * n_shards, "cell")
-        .groupBy("cell")
-        for rows in (
-            _in_cells(queries, "block", n_blocks, "shard", n_shards),
-            _in_cells(candidates, "shard", n_shards, "block", n_blocks),
+
+    def search_wave(wave: range, best: DataFrame | None) -> DataFrame:
+        n_cells = task_count(queries.sparkSession, n_queries * len(wave), *per_task)
+        n_blocks = math.ceil(n_cells / len(wave))
+        asking = _with_floors(queries, best, k).withColumn("block", _one_of(n_blocks))
+        indexed = candidates.withColumn("shard", _one_of(n_shards) - wave.start)
+        indexed = indexed.where(F.col("shard").between(0, len(wave) - 1))
+        blocks, shards = (
+            rows.withColumn("cell", F.col("block") * len(wave) + F.col("shard"))
+            .drop("block", "shard")
+            .repartitionById(n_blocks * len(wave), "cell")
+            .groupBy("cell")
+            for rows in (
+                asking.withColumn("shard", _each_of(len(wave))),
+                indexed.withColumn("block", _each_of(n_blocks)),
+            )
         )
-    )
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return (
-        blocks.cogroup(shards)
-        .applyInArrow(search, _FOUND)
-        .select("query_id", F.inline(F.arrays_zip("vec_id", "score")))
-        .select("query_id", rank.alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
-    )
+        found = blocks.cogroup(shards).applyInArrow(search, _FOUND)
+        found = found.select("query_id", F.inline(F.arrays_zip("vec_id", "score")))
+        return _best(found if best is None else found.union(best.drop("rank")), k)
+
+    first, *later = _waves(n_shards)
+    best = search_wave(first, None)
+    for wave in later:
+        best = search_wave(wave, settle(best))
+    return best

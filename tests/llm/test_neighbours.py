@@ -66,6 +66,22 @@ def test_recall_holds_over_many_cells_with_uneven_lengths_and_a_dense_cluster(sp
     assert recall(found, vectors, range(0, 1500, 10), 10) >= 0.95
 
 
+def test_recall_holds_when_later_shards_start_from_earlier_results(spark):
+    random = np.random.default_rng(2)
+    vectors = random.normal(size=(2000, 24)) * random.lognormal(0, 0.3, (2000, 1))
+    rows = vectors_frame(spark, list(enumerate(vectors.tolist())))
+    settings = IndexSettings(sample_rows=200, shard_rows=100)
+    found = nearest_neighbours(rows.where("vec_id % 50 = 0"), rows, 10, settings)
+    assert recall(found, vectors, range(0, 2000, 50), 10) >= 0.95
+
+
+@pytest.mark.parametrize("k", [3, 50])
+def test_ties_and_short_lists_carry_over_to_later_shards(spark, k):
+    rows = vectors_frame(spark, [(n, [1.0, 2.0]) for n in range(40)])
+    found = nearest_neighbours(rows.where("vec_id = 0"), rows, k, IndexSettings(shard_rows=2))
+    assert_rows(found, [(0, n, n, 5.0) for n in range(1, 40)][:k])
+
+
 def test_odd_vectors_ties_and_too_few_candidates(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [np.nan, 1.0], [np.inf, 1.0]]
     rows = [(0, [1.0, 2.0]), (3, [1.0, 1.0]), (2, [1.0, 1.0]), (2, [1.0, 1.0]), (4, [-2.0])]
