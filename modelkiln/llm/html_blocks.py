@@ -4,7 +4,7 @@ import html
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -99,6 +99,7 @@ class Element(NamedTuple):
     in_article: bool = False
     in_furniture: bool = False
     in_link: bool = False
+    number: int = 0
 
 
 class Block(NamedTuple):
@@ -115,15 +116,26 @@ class Block(NamedTuple):
 
 
 class Page:
-    """The ``tokens`` and ``blocks`` of a page. Broken markup is read as far as it goes."""
+    """The ``tokens`` and ``blocks`` of a page. Broken markup is read as far as it goes.
+
+    Some layouts wrap everything in a form, or in a division like "content-sidebar-wrap". A page
+    that would have nothing but furniture and links is read again without counting such *wrappers*:
+    the forms around its first headline, and the divisions around that headline's article.
+    """
 
     def __init__(self, source: str) -> None:
+        pieces = _MARKUP.split(source)
+        self._read(pieces, ())
+        if self._wrappers and all(own.in_furniture or own.mostly_links for own in self.blocks):
+            self._read(pieces, self._wrappers)
+
+    def _read(self, pieces: list[str], exempt: Collection[int]) -> None:
         self.tokens: list[str] = []
         self.blocks: list[Block] = []
         root = Element("", Container())
         self._open, self._open_blocks, self._n_open = [root], [root], Counter()
         self._texts, self._linked = [], 0
-        pieces = _MARKUP.split(source)
+        self._exempt, self._wrappers, self._n_elements = exempt, None, 0
         self._add_text(pieces[0])
         for tag, attributes, text in zip(pieces[2::4], pieces[3::4], pieces[4::4]):
             if tag and tag[0] == "/":
@@ -141,7 +153,7 @@ class Page:
 
     def _end_block(self, tag: str) -> None:
         if self._texts and (words := "".join(self._texts).split()):
-            text, start, (*context, _) = " ".join(words), len(self.tokens), self._open_blocks[-1]
+            text, start, (*context, _, _) = " ".join(words), len(self.tokens), self._open_blocks[-1]
             mostly_links = 2 * self._linked > len(text)
             self.blocks.append(Block(text, start, start + len(words), *context, mostly_links))
             self.tokens += words
@@ -158,11 +170,22 @@ class Page:
         closes_itself = attributes[-2:] in ("/", " /", '"/', "'/")
         if name in _VOID or (closes_itself and name not in _BLOCK):
             return
+        if name == "h1" and self._wrappers is None and self._may_be_wrapped():
+            self._wrappers = self._open_wrappers()
+        self._n_elements += 1
         self._open.append(self._element(name, attributes))
         self._n_open[name] += 1
         if name in _BLOCK:
             self._open_blocks.append(self._open[-1])
 
+    def _may_be_wrapped(self) -> bool:
+        return self._open[-1].in_article or self._n_open["form"] > 0
+
+    def _open_wrappers(self) -> set[int]:
+        kinds = ("form", "div", "section") if self._open[-1].in_article else ("form",)
+        outside = (element for element in self._open_blocks if not element.in_article)
+        return {element.number for element in outside if element.name in kinds}
+
     def _element(self, name: str, attributes: str) -> Element:
         parent, labels, hidden = self._open[-1], set(), False
         if attributes and name not in ("html", "body"):
@@ -170,13 +193,15 @@ class Page:
         by_kind = name in _FURNITURE
         if name == "header" or ("header" in labels and not by_kind):
             by_kind = not parent.in_article and labels.isdisjoint(_ARTICLE_WORDS)
-        apart = parent.in_furniture or by_kind or not labels.isdisjoint(_FURNITURE_WORDS)
+        by_itself = by_kind or not labels.isdisjoint(_FURNITURE_WORDS)
+        apart = parent.in_furniture or (by_itself and self._n_elements not in self._exempt)
         in_furniture = hidden or (apart and name != "main")
         container = parent.container
         if name in _CONTAINERS:
             container = Container(name, container, len(self.tokens))
         in_article = parent.in_article or name in ("article", "main")
-        return Element(name, container, in_article, in_furniture, parent.in_link or name == "a")
+        in_link = parent.in_link or name == "a"
+        return Element(name, container, in_article, in_furniture, in_link, self._n_elements)
 
     def _close(self, name: str) -> None:
         if name in _BLOCK:

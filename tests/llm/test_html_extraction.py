@@ -56,6 +56,11 @@ def test_shared_substrings_equal_brute_force(min_tokens):
         ('<p title="a class=ad hidden= display:none" data-id=ad>yes', ["yes"]),
         ("<article><h2 class=comments-header>no</h2><h2 class=header>yes</h2>", ["yes"]),
         ("<p>an <svg/>icon<svg id='i'/> here", ["an icon here"]),
+        ("<form><nav>no</nav><h1>title</h1>story<div class=ad>no</div></form>", ["title", "story"]),
+        ("<div class=content-sidebar-wrap><article><h1>title</article><aside>no</div>", ["title"]),
+        ("<div class=related><article><h1>teaser</article></div><p>story", ["story"]),
+        ("<div class=masthead><h1>site</h1></div><aside><article><h1>teaser</aside>", []),
+        ("<form hidden><h1>no</h1></form>", []),
     ],
 )
 def test_blocks_outside_of_furniture(source, expected):
