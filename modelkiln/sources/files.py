@@ -7,11 +7,11 @@ would gather the listing in one place, and it skips empty files and names that s
 import io
 import math
 from collections.abc import Iterable, Iterator
-from functools import cache, partial
+from functools import cache, partial, reduce
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,16 +71,27 @@ def in_pieces(files: DataFrame, piece_bytes: int) -> DataFrame:
     return pieces.repartition(task_count(files.sparkSession, pieces.count(), 1, per_task))
 
 
-def _open_folders(
-    root: str, recursive: bool, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _open_folders(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     system, base = file_system(root)
     for batch in batches:
-        yield batch.filter(batch["size"].is_valid())
-        for folder in batch["path"].filter(batch["size"].is_null()).to_pylist():
-            found = system.get_file_info(FileSelector(f"{base}/{folder}", recursive=recursive))
-            entries = [{"path": info.path[len(base) + 1 :], "size": info.size} for info in found]
-            yield pa.RecordBatch.from_pylist(entries, batch.schema)
+        for folder in batch["path"].to_pylist():
+            found = system.get_file_info(FileSelector(f"{base}/{folder}"))
+            found = [info for info in found if info.type in (FileType.File, FileType.Directory)]
+            for at in range(0, len(found), _FILES_PER_TASK):
+                part = found[at : at + _FILES_PER_TASK]
+                entries = [{"path": info.path[len(base) + 1 :], "size": info.size} for info in part]
+                yield pa.RecordBatch.from_pylist(entries, batch.schema)
+
+
+def _list_tree(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """The files under a folder. Each level is dealt out anew, so no task lists a whole branch."""
+    folders, levels = literal_frame(spark, [{"path": folder}], _ENTRY), []
+    while True:
+        levels.append(materialize(folders.mapInArrow(partial(_open_folders, root), _ENTRY)))
+        folders = levels[-1].where("size IS NULL")
+        if not (n_folders := folders.count()):
+            return reduce(lambda above, below: above.union(below), levels).where("size IS NOT NULL")
+        folders = folders.repartition(task_count(spark, n_folders, 1, _FILES_PER_TASK))
 
 
 def _read_tree(spark: SparkSession, root: str, folder: str) -> DataFrame:
@@ -89,13 +100,7 @@ def _read_tree(spark: SparkSession, root: str, folder: str) -> DataFrame:
         handles = ({"root": root, "path": path} for path in paths.to_pylist())
         return pa.array(list(fetch(handles)), pa.binary())
 
-    listing = materialize(
-        literal_frame(spark, [{"path": folder}], _ENTRY)
-        .mapInArrow(partial(_open_folders, root, False), _ENTRY)
-        .repartition(spark.sparkContext.defaultParallelism)
-        .mapInArrow(partial(_open_folders, root, True), _ENTRY)
-        .where("size IS NOT NULL")
-    )
+    listing = _list_tree(spark, root, folder)
     n_files, n_bytes = listing.selectExpr("count(*)", "coalesce(sum(size), 0)").first()
     by_count = task_count(spark, n_files, 1, _FILES_PER_TASK)
     tasks = max(by_count, math.ceil(n_bytes / _BYTES_PER_TASK))
