@@ -18,6 +18,7 @@ So a query yields a few times k rows for each wave, and not k for each shard.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -79,26 +80,32 @@ def binary_codes(vectors: np.ndarray, projection: np.ndarray) -> np.ndarray:
     return np.packbits(_directions(vectors) @ projection > 0, axis=1).view(np.uint16)
 
 
+@cache
+def _flips(n_flips: int) -> np.ndarray:
+    masks = np.arange(2**_SUBSTRING_BITS)
+    return masks[np.bitwise_count(masks) == n_flips]
+
+
 class MultiIndex:
-    """One shard's codes, sorted by each substring in turn."""
+    """One shard's rows, sorted by each substring in turn; a *key* is a table and a substring."""
 
     def __init__(self, codes: np.ndarray) -> None:
         self.words = _as_words(codes).T.copy()
-        self._rows = np.argsort(codes.T, axis=1, kind="stable")
-        sizes = np.array([np.bincount(own, minlength=2**_SUBSTRING_BITS) for own in codes.T])
-        self._filled = sizes > 0
-        self._bounds = np.pad(sizes.cumsum(axis=1, dtype=np.int32), ((0, 0), (1, 0)))
-        masks = np.arange(2**_SUBSTRING_BITS)
-        self._masks = [masks[np.bitwise_count(masks) == n] for n in range(_SUBSTRING_BITS + 1)]
-
-    def probe(self, table: int, substring: int, n_flips: int) -> np.ndarray:
-        """The rows whose substring in one table differs from the given one by that many bits."""
-        keys = self._masks[n_flips] ^ int(substring)
-        keys = keys.compress(self._filled[table].take(keys))
-        ends = self._bounds[table, 1:].take(keys)
-        sizes = ends - self._bounds[table].take(keys)
-        shifts = np.repeat(ends - np.cumsum(sizes), sizes)
-        return self._rows[table].take(shifts + np.arange(len(shifts)))
+        self._rows = np.argsort(codes.T, axis=1, kind="stable").astype(np.int32).ravel()
+        sizes = np.concatenate([np.bincount(own, minlength=2**_SUBSTRING_BITS) for own in codes.T])
+        self._filled, self._crowded = sizes > 0, sizes > 1
+        self._bounds = np.pad(sizes.cumsum(dtype=np.int32), (1, 0))
+        self._first = self._rows.take(self._bounds[:-1], mode="clip")
+
+    def probe(self, keys: np.ndarray) -> np.ndarray:
+        """The rows under some keys. Most have one row at most, which takes a single lookup."""
+        keys = keys.compress(self._filled.take(keys))
+        crowded = keys.compress(self._crowded.take(keys))
+        ends = self._bounds[1:].take(crowded)
+        n_more = ends - self._bounds.take(crowded) - 1
+        shifts = np.repeat(ends - np.cumsum(n_more), n_more)
+        more = self._rows.take(shifts + np.arange(len(shifts)))
+        return np.concatenate([self._first.take(keys), more], dtype=np.intp)
 
 
 class HammingBall:
@@ -106,24 +113,28 @@ class HammingBall:
 
     def __init__(self, index: MultiIndex, code: np.ndarray) -> None:
         self.radius = -1
-        self._index, self._code = index, code
-        self._hit = np.zeros(index.words.shape[1], bool)
+        self._index, self._words = index, _as_words(code[None])[0]
+        self._keys = (np.arange(len(code)) << _SUBSTRING_BITS) + code
+        # A row's distance is -1 until a probe hits it.
+        self._distances = np.full(index.words.shape[1], -1, np.int16)
 
     def widen(self, radius: int) -> np.ndarray:
-        """Every row that is within ``radius`` and was not within the radius before.
+        """Every row that is within ``radius`` and was not within the smaller radius before.
 
         Each further bit of radius probes one more table one bit further. A row that no probe has
         hit differs by more than was probed in every substring, which adds up to beyond the radius.
         """
-        for step in range(self.radius + 1, radius + 1):
-            n_flips, table = divmod(step, len(self._code))
-            self._hit[self._index.probe(table, self._code[table], n_flips)] = True
-        hit = np.flatnonzero(self._hit)
-        distances = np.zeros(len(hit), np.int16)
-        for words, own in zip(self._index.words, _as_words(self._code[None])[0]):
-            distances += np.bitwise_count(words.take(hit) ^ own)
         before, self.radius = self.radius, radius
-        return hit.compress((before < distances) & (distances <= radius))
+        steps = (divmod(step, len(self._keys)) for step in range(before + 1, radius + 1))
+        keys = np.concatenate([_flips(n_flips) ^ self._keys[table] for n_flips, table in steps])
+        hit = np.zeros(len(self._distances), bool)
+        hit[self._index.probe(keys)] = True
+        new = np.flatnonzero(hit & (self._distances < 0))
+        distances = np.zeros(len(new), np.int16)
+        for words, own in zip(self._index.words, self._words):
+            distances += np.bitwise_count(words.take(new) ^ own)
+        self._distances[new] = distances
+        return np.flatnonzero((before < self._distances) & (self._distances <= radius))
 
 
 def _as_words(codes: np.ndarray) -> np.ndarray:
