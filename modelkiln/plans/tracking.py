@@ -11,7 +11,7 @@ from modelkiln.frames import cached, concurrently, materialize
 from modelkiln.functions.times import utc_text
 from modelkiln.operators import curves, evaluation
 from modelkiln.operators import tracking as ops
-from modelkiln.sources.ledgers import KeyedTable, matching
+from modelkiln.sources.ledgers import KeyedTable, everything, in_range_of, matching
 from modelkiln.sources.published import publish
 from modelkiln.sources.tables import read_table
 
@@ -48,13 +48,14 @@ class TrackingStore:
             self.runs.merge(ops.run_calls(calls), ops.current_runs)
             started = self.runs.read().select("run_id")
             known = calls.join(started, "run_id", "left_semi")
+            nearby = in_range_of(known, "call_id") if self.metric_history.exists() else everything
             concurrently(
                 load.sparkSession,
                 partial(self.experiments.merge, ops.experiment_calls(calls), ops.first_uses),
                 partial(self.params.merge, ops.param_calls(known), ops.current_params),
                 partial(self.tags.merge, ops.tag_calls(known), ops.current_tags),
                 partial(self.metrics.merge, ops.metric_calls(known), ops.current_metrics),
-                partial(self.metric_history.upsert, ops.metric_calls(known).distinct()),
+                partial(self.metric_history.upsert, ops.metric_calls(known).distinct(), nearby),
             )
             self.held.restate(calls.join(started, "run_id", "left_anti").distinct())
 

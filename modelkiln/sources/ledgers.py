@@ -40,6 +40,16 @@ def matching(wanted: DataFrame) -> Scope:
     return lambda rows: rows.join(_as_other(wanted), _same(wanted.columns), "left_semi")
 
 
+def in_range_of(wanted: DataFrame, name: str) -> Scope:
+    """The scope of the rows whose column is null or within its range in ``wanted``.
+
+    Parquet knows the range of each file. So where the column rises from load to load, the files of
+    other loads are skipped.
+    """
+    low, high = wanted.agg(F.min(name), F.max(name)).first()
+    return lambda rows: rows.where(F.col(name).isNull() | F.col(name).between(low, high))
+
+
 class Ledger:
     """Rows that are appended and never changed; with ``keys``, those of a ``KeyedTable``."""
 
@@ -123,9 +133,10 @@ class KeyedTable:
             .select(*rows.columns, "revision", "removed")
         )
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Put ``rows`` in place of the stored rows with the same keys."""
-        self.restate(rows, matching(rows.select(self.keys)))
+    def upsert(self, rows: DataFrame, scope: Scope = everything) -> None:
+        """Put ``rows`` in place of the stored rows with the same keys, which lie in ``scope``."""
+        same_keys = matching(rows.select(self.keys))
+        self.restate(rows, lambda stored: same_keys(scope(stored)))
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], scope: Scope = everything
