@@ -5,11 +5,13 @@ features are the n-grams of each word with its two boundaries, hashed into a fix
 buckets, so the model's size depends on the number of languages and not on the corpus.
 """
 
+import sys
 import unicodedata
 from collections import defaultdict
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,10 @@ _SLICE_BYTES = 2**21
 _WINDOW_CHARS = 2**16
 _GOLDEN_RATIO = np.uint32(0x9E3779B1)
 
+# Unicode keeps the letters of a script together, so a *page* of 128 code points stands for it.
+_PAGE_BITS = 7
+_N_PAGES = (sys.maxunicode + 1) >> _PAGE_BITS
+
 
 def _fold(text: str) -> np.ndarray:
     """The code points of the lower-cased text, with 0 for every word boundary."""
@@ -38,6 +44,18 @@ def _fold(text: str) -> np.ndarray:
     return table[codes]
 
 
+class Window(NamedTuple):
+    """A stretch of characters, which touches the texts ``rows``; those begin at ``starts``.
+
+    Every position has one of the ``buckets`` for each order, and the page of its character.
+    """
+
+    rows: slice
+    starts: np.ndarray
+    buckets: np.ndarray
+    pages: np.ndarray
+
+
 @dataclass(frozen=True)
 class HashedNgrams:
     """N-grams of 1 to ``max_order`` characters in ``2 ** bits`` buckets; bucket 0 means none."""
@@ -49,11 +67,10 @@ class HashedNgrams:
     def n_buckets(self) -> int:
         return 2**self.bits + 1
 
-    def windows(self, texts: list[str]) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    def windows(self, texts: list[str]) -> Iterator[Window]:
         """The sparse count matrix of the texts, a bounded number of characters at a time.
 
-        Each part names the texts that it touches, the position where each of them starts, and the
-        bucket of every order at every position. A long text runs on through several parts.
+        A long text runs on through several windows.
         """
         stream = " " + " ".join(texts) + " " * self.max_order
         bounds = np.cumsum([0, *(len(text) + 1 for text in texts)])
@@ -61,7 +78,8 @@ class HashedNgrams:
             size = min(_WINDOW_CHARS, bounds[-1] - at)
             codes = _fold(stream[at : at + size + self.max_order])
             rows = slice(bounds.searchsorted(at, "right") - 1, bounds.searchsorted(at + size))
-            yield rows, np.maximum(bounds[rows] - at, 0), self._buckets(codes, size)
+            starts = np.maximum(bounds[rows] - at, 0)
+            yield Window(rows, starts, self._buckets(codes, size), codes[:size] >> _PAGE_BITS)
 
     def _buckets(self, codes: np.ndarray, size: int) -> np.ndarray:
         in_word = codes > 0
@@ -79,12 +97,16 @@ class HashedNgrams:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log priors by language, and log probabilities by bucket and language."""
+    """Log priors by language, and log probabilities by bucket and language.
+
+    ``foreign`` tells by page and language whether the language hardly uses that page's letters.
+    """
 
     ngrams: HashedNgrams
     languages: list[str]
     log_priors: np.ndarray
     log_probabilities: np.ndarray
+    foreign: np.ndarray
 
     def predict(self, spark: SparkSession, text: Column, min_familiar: float = 0.0) -> Column:
         """A struct of the likeliest ``lang`` and its posterior probability, the ``score``.
@@ -94,7 +116,7 @@ class LanguageModel:
 
         A posterior only compares the learned languages, so one of them wins clearly even in a
         script that none of them uses. The score is therefore 0 if fewer than ``min_familiar`` of
-        the text's letters are more frequent in the winner than the average bucket.
+        the text's letters are in a script that the winner uses.
         """
         shared = share(spark, self)
 
@@ -122,14 +144,13 @@ class LanguageModel:
         """By text and language, the posterior and the share of familiar letters."""
         joint = np.tile(self.log_priors, (len(texts), 1))
         n_foreign, n_letters = np.zeros_like(joint), np.zeros(len(texts))
-        average = np.float32(-np.log(self.ngrams.n_buckets))
-        for rows, starts, (letters, *longer) in self.ngrams.windows(texts):
-            by_position = self.log_probabilities.take(letters, axis=0)
-            n_foreign[rows] += np.add.reduceat(by_position < average, starts, 0, np.int32)
-            n_letters[rows] += np.add.reduceat(letters > 0, starts, 0, np.int32)
-            for order in longer:
-                by_position += self.log_probabilities.take(order, axis=0)
-            joint[rows] += np.add.reduceat(by_position, starts, 0, np.float64)
+        for rows, starts, buckets, pages in self.ngrams.windows(texts):
+            by_position = sum(self.log_probabilities.take(order, axis=0) for order in buckets)
+            joint[rows] += np.add.reduceat(by_position, starts, axis=0, dtype=np.float64)
+            is_letter = buckets[0] > 0
+            is_foreign = self.foreign.take(pages, axis=0) & is_letter[:, None]
+            n_foreign[rows] += np.add.reduceat(is_foreign, starts, axis=0, dtype=np.int32)
+            n_letters[rows] += np.add.reduceat(is_letter, starts, dtype=np.int32)
         odds = np.exp(joint - joint.max(axis=1, keepdims=True))
         familiar = 1 - n_foreign / np.maximum(n_letters, 1)[:, None]
         return odds / odds.sum(axis=1, keepdims=True), familiar
@@ -138,13 +159,15 @@ class LanguageModel:
 def _count_ngrams(
     ngrams: HashedNgrams, languages: list[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """One task's counts, by their cell in the matrix of buckets and languages."""
-    totals = defaultdict(lambda: np.zeros(ngrams.n_buckets, np.int64))
+    """One task's counts, by their cell in the matrix of buckets, then pages, and languages."""
+    totals = defaultdict(lambda: np.zeros(ngrams.n_buckets + _N_PAGES, np.int64))
     for batch in slices(batches, "text", _SLICE_BYTES):
         for lang in batch["lang"].unique().to_pylist():
             texts = batch["text"].filter(pc.equal(batch["lang"], lang)).to_pylist()
-            for _, _, buckets in ngrams.windows(texts):
-                totals[lang] += np.bincount(buckets.ravel(), minlength=ngrams.n_buckets)
+            by_bucket, by_page = np.split(totals[lang], [ngrams.n_buckets])
+            for _, _, buckets, pages in ngrams.windows(texts):
+                by_bucket += np.bincount(buckets.ravel(), minlength=ngrams.n_buckets)
+                by_page += np.bincount(pages.compress(buckets[0] > 0), minlength=_N_PAGES)
     for lang, counts in totals.items():
         seen = np.flatnonzero(counts)
         cells = seen * len(languages) + languages.index(lang)
@@ -173,12 +196,14 @@ def train_language_model(
         .agg(F.sum("n").alias("n"))
         .toArrow()
     )
-    counts = np.full((ngrams.n_buckets, len(languages)), float(smoothing))
-    counts.ravel()[cells["cell"].to_numpy()] += cells["n"].to_numpy()
+    totals = np.zeros((ngrams.n_buckets + _N_PAGES, len(languages)))
+    totals.ravel()[cells["cell"].to_numpy()] = cells["n"].to_numpy()
+    counts, by_page = totals[: ngrams.n_buckets] + smoothing, totals[ngrams.n_buckets :]
     log_probabilities = np.log(counts / counts[1:].sum(axis=0)).astype(np.float32)
     log_probabilities[0] = 0
     n_docs = np.array([sizes[lang] for lang in languages], float)
-    return LanguageModel(ngrams, languages, np.log(n_docs / n_docs.sum()), log_probabilities)
+    log_priors, foreign = np.log(n_docs / n_docs.sum()), by_page <= by_page.mean(axis=0)
+    return LanguageModel(ngrams, languages, log_priors, log_probabilities, foreign)
 
 
 def keep_identified(
