@@ -7,7 +7,9 @@
    put side by side and ranked again, until they span the longest stretch.
 3. Suffixes that open with the same long enough run form an interval of the suffix array. The
    longest common prefix of the interval's two ends is the maximal run that all of them share.
-4. The first occurrence of each run stays, and the later ones are deleted.
+4. A shorter run may repeat by chance, so it is boilerplate only if many documents hold it. Such
+   runs need no sorting: their documents are counted over the whole corpus.
+5. The first occurrence of each run stays, and the later ones are deleted.
 
 Only built-in functions are used. Windows never reach beyond one document, equal keys are combined
 before they are ranked, and joins on frequent lines can be split by adaptive execution.
@@ -36,6 +38,19 @@ _WHITE_SPACE = " \t\n\v\f\r"
 _PLACE = [*KEY, "line"]
 
 
+@dataclass(frozen=True)
+class Widespread:
+    """When a short run is boilerplate: the shorter it is, the more documents must hold it.
+
+    It is in at least ``min_docs`` documents, and one copy from each makes ``total_chars`` in all.
+    Below ``min_chars`` it is a word or a bracket, which any large corpus repeats by chance.
+    """
+
+    min_docs: int = 5
+    total_chars: int = 200
+    min_chars: int = 8
+
+
 @dataclass(frozen=True)
 class _Level:
     """For every suffix its ``parts``: the ranks of its first few pieces of ``span`` lines."""
@@ -66,18 +81,23 @@ def _openings(min_lines: int, min_chars: int) -> Column:
     return F.array_compact(F.array(*openings)).alias("openings")
 
 
-def _stretches(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
-    """The place, ``length``, ``lines`` and ``content`` digest of each long enough stretch."""
+def _stretches(docs: DataFrame, long_enough: Column, widespread: Widespread) -> DataFrame:
+    """The place, ``length``, ``n_chars``, ``lines`` and ``content`` digest of the stretches.
+
+    They are those that are long enough or have a line ``frequent`` enough to be widespread.
+    """
     lines = settle(
         keyed(docs)
         .select(*KEY, F.posexplode(F.split("text", _LINE_BREAK)).alias("line", "text"))
         .withColumn("text", F.btrim("text", F.lit(_WHITE_SPACE)))
         .select(*_PLACE, digest("text").alias("rank"), F.length("text").alias("n_chars"))
     ).where("n_chars > 0")
-    repeated = lines.groupBy("rank").count().where("count > 1").select("rank")
+    frequent = (F.col("count") >= widespread.min_docs).alias("frequent")
+    repeated = lines.groupBy("rank").count().where("count > 1").select("rank", frequent)
+    entry = F.struct("line", "rank", "n_chars", "frequent")
     stretch = F.col("line") - F.row_number().over(Window.partitionBy(*KEY).orderBy("line"))
     return settle(
-        lines.join(never_broadcast(for_hot_keys(repeated)), "rank", "left_semi")
+        lines.join(never_broadcast(for_hot_keys(repeated)), "rank")
         .dropDuplicates(_PLACE)
         .withColumn("stretch", stretch)
         .groupBy(*KEY, "stretch")
@@ -85,10 +105,11 @@ def _stretches(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
             F.min("line").alias("line"),
             F.count("*").cast("int").alias("length"),
             F.sum("n_chars").alias("n_chars"),
-            F.sort_array(F.collect_list(F.struct("line", "rank", "n_chars"))).alias("lines"),
+            F.bool_or("frequent").alias("frequent"),
+            F.sort_array(F.collect_list(entry)).alias("lines"),
         )
-        .where((F.col("length") >= min_lines) | (F.col("n_chars") >= min_chars))
-        .select(*_PLACE, "length", "lines")
+        .where(long_enough | F.col("frequent"))
+        .select(*_PLACE, "length", "n_chars", "frequent", "lines")
         .withColumn("content", digest(F.array_join(F.transform("lines.rank", F.hex), "")))
     )
 
@@ -156,11 +177,47 @@ def _copies_within_intervals(suffixes: DataFrame) -> DataFrame:
     return openings.join(never_broadcast(runs), "opening").where(place != F.col("earlier"))
 
 
-def _later_copies(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+def _widespread_copies(
+    stretches: DataFrame, min_lines: int, long_enough: Column, widespread: Widespread
+) -> DataFrame:
+    """The short runs that many documents hold, at every place but the ``earlier`` one."""
+    piece, place = F.col("piece"), F.struct(*_PLACE)
+    pieces = F.transform("lines", lambda _, at: F.slice("lines", at + 1, min_lines))
+    n_chars = F.aggregate(piece["n_chars"], F.lit(0), lambda total, own: total + own)
+    run = digest(F.array_join(F.transform(piece["rank"], F.hex), ""))
+    runs = (
+        stretches.where("frequent")
+        .select(*KEY, F.explode(pieces).alias("piece"))
+        .where(piece[0]["frequent"])
+        .withColumn("length", F.explode(F.sequence(F.lit(1), F.size(piece))))
+        .withColumn("piece", F.slice(piece, 1, F.col("length")))
+        .withColumn("n_chars", n_chars)
+        .where(~long_enough & (F.col("n_chars") >= widespread.min_chars))
+        .where(F.forall(piece, lambda line: line["frequent"]))
+        .select(*KEY, piece[0]["line"].alias("line"), "length", "n_chars", run.alias("run"))
+    )
+    firsts = settle(
+        runs.groupBy("run", "n_chars", *KEY)
+        .agg(F.min("line").alias("line"))
+        .groupBy("run", "n_chars")
+        .agg(F.count("*").alias("n_docs"), F.min(place).alias("earlier"))
+        .where(F.col("n_docs") >= widespread.min_docs)
+        .where(F.col("n_docs") * F.col("n_chars") >= widespread.total_chars)
+        .select("run", "earlier")
+    )
+    return runs.join(never_broadcast(firsts), "run").where(place != F.col("earlier"))
+
+
+def _later_copies(
+    docs: DataFrame, min_lines: int, min_chars: int, widespread: Widespread
+) -> DataFrame:
     """The runs to delete, none inside another, each with the place of an ``earlier`` occurrence."""
     if min_lines < 1:
         raise ValueError("A run has at least one line")
-    stretches, place = _stretches(docs, min_lines, min_chars), F.struct(*_PLACE)
+    long_enough = (F.col("length") >= min_lines) | (F.col("n_chars") >= min_chars)
+    repeated = _stretches(docs, long_enough, widespread)
+    short = _widespread_copies(repeated, min_lines, long_enough, widespread)
+    stretches, place = repeated.where(long_enough), F.struct(*_PLACE)
     originals = settle(
         stretches.groupBy("content").agg(F.min(F.struct(*_PLACE, "length", "lines")).alias("first"))
     )
@@ -171,19 +228,22 @@ def _later_copies(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
     columns = [*_PLACE, (F.col("line") + F.col("length")).alias("end"), "earlier"]
     in_order = Window.partitionBy(*KEY).orderBy("line", F.desc("end"), "earlier")
     covered = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    runs = whole.select(columns).union(partial.select(columns))
+    runs = whole.select(columns).union(partial.select(columns)).union(short.select(columns))
     return settle(runs.withColumn("covered", F.zeroifnull(covered)).where("end > covered"))
 
 
 def repeated_runs(
-    docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS
+    docs: DataFrame,
+    min_lines: int = MIN_LINES,
+    min_chars: int = MIN_CHARS,
+    widespread: Widespread = Widespread(),
 ) -> DataFrame:
     """The maximal runs that ``drop_repeated_runs`` deletes, and where each occurred before.
 
     The columns are ``doc_id``, ``line``, ``n_lines``, ``earlier_doc_id`` and ``earlier_line``.
     Lines are numbered from 0; blank ones count as part of the line before them.
     """
-    return _later_copies(docs, min_lines, min_chars).select(
+    return _later_copies(docs, min_lines, min_chars, widespread).select(
         id_of(F.col("doc")).alias("doc_id"),
         "line",
         (F.col("end") - F.col("line")).alias("n_lines"),
@@ -208,12 +268,16 @@ def _remainder(text: Column, runs: Column) -> Column:
 
 
 def drop_repeated_runs(
-    docs: DataFrame, min_lines: int = MIN_LINES, min_chars: int = MIN_CHARS
+    docs: DataFrame,
+    min_lines: int = MIN_LINES,
+    min_chars: int = MIN_CHARS,
+    widespread: Widespread = Widespread(),
 ) -> DataFrame:
     """Every row, with the later copies of repeated runs of lines cut from its ``text``.
 
     A line goes if it lies in a run of at least ``min_lines`` lines or ``min_chars`` characters that
     also starts earlier: in a document with a smaller ``doc_id``, or further up in the same one.
+    So do the later copies of a shorter run that is ``widespread``, such as a one-line notice.
     Lines are compared without the white space around them, and blank lines go with the line before
     them. The first occurrence of a line always stays.
 
@@ -222,7 +286,7 @@ def drop_repeated_runs(
     are one document and get the same result. All other columns are passed on unchanged.
     """
     runs = (
-        _later_copies(docs, min_lines, min_chars)
+        _later_copies(docs, min_lines, min_chars, widespread)
         .groupBy(*KEY)
         .agg(F.sort_array(F.collect_list(F.struct("line", "end"))).alias("runs"))
     )
