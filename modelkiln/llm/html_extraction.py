@@ -10,14 +10,16 @@ only page are unique, so blocks that the markup names as furniture, or sets apar
 story, go as well. And articles quote and copy each other, so a repeat inside the story stays unless
 nearly every page of the host has it.
 
-A host too large for one task is salted into several suffix arrays. So that its pages still see each
-other, their whole blocks are also counted across the entire host.
+A host too large for one task is salted into several suffix arrays. Each interval of such a *part*
+stands for a *window* of tokens. The pages of every window are summed over the entire host and handed
+back to the parts, so the result does not depend on how a host is divided.
 """
 
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import chain
 
 import numpy as np
@@ -34,6 +36,12 @@ from modelkiln.llm.staging import broadcast_if_few, settle, slices
 _HOST = r"^\s*(?:[a-zA-Z][\w+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)"
 _PAGE_BYTES = 256
 _EXTRACTED = "page_id bigint, url string, text string"
+_WINDOWS = "host bigint, part bigint, n_parts bigint, page bigint, windows array<bigint>"
+_TALLIES = "host bigint, part bigint, bucket bigint, windows binary, n_pages binary"
+_ELSEWHERE = "host bigint, part bigint, bucket bigint, elsewhere binary"
+
+# Windows take more room than the HTML they come from, so only a share is shuffled at a time.
+_WAVES = 3
 
 
 @dataclass(frozen=True)
@@ -43,7 +51,7 @@ class Boilerplate:
     A repeat has at least ``min_tokens`` tags and words, and it covers a block if it takes in
     ``min_coverage`` of its words. It belongs to the host's template if it is on ``template_share``
     of the pages and on ``template_pages`` at least. A suffix array takes about ``array_bytes`` of
-    HTML.
+    HTML, which bounds the memory of a task and does not change the result.
     """
 
     min_tokens: int = 8
@@ -71,8 +79,31 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
         ranks[order] = intervals
 
 
-def pages_sharing(streams: list[list[str]], min_tokens: int) -> list[np.ndarray]:
-    """For each token of each stream, the most streams that share ``min_tokens`` around it."""
+def _weights(min_tokens: int) -> np.ndarray:
+    return np.array([xxhash.xxh3_64_intdigest(str(at)) | 1 for at in range(min_tokens)], np.uint64)
+
+
+def _windows(tokens: list[str], min_tokens: int) -> np.ndarray:
+    """A 63-bit hash of every ``min_tokens`` consecutive tokens, the same in any task."""
+    if len(tokens) < min_tokens:
+        return np.empty(0, np.int64)
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, tokens), np.uint64, len(tokens))
+    return (np.correlate(hashes, _weights(min_tokens)) >> 1).astype(np.int64)
+
+
+def _range_of(windows: np.ndarray, n_ranges: int) -> np.ndarray:
+    """In which of some equal, ascending ranges of hashes each window lies."""
+    return (windows >> 32) * n_ranges >> 31
+
+
+def pages_sharing(
+    streams: list[list[str]], min_tokens: int, elsewhere: np.ndarray | None = None
+) -> list[np.ndarray]:
+    """For each token of each stream, the most streams that share ``min_tokens`` around it.
+
+    ``elsewhere`` adds the streams that are not given: a count for each distinct window of the given
+    ones, in the order of their hashes.
+    """
     lengths = [len(stream) for stream in streams]
     words = pa.array(chain.from_iterable(streams), pa.string()).dictionary_encode()
     # A terminator of its own keeps each page's suffixes from matching into the next page.
@@ -85,6 +116,11 @@ def pages_sharing(streams: list[list[str]], min_tokens: int) -> list[np.ndarray]
     n_pages = np.bincount(visits[np.diff(visits, prepend=0) != 0] >> 32)
     starting = np.empty_like(order)
     starting[order] = n_pages[intervals]
+    if elsewhere is not None:
+        windows = np.concatenate([_windows(stream, min_tokens) for stream in streams])
+        to_terminator = np.concatenate([np.arange(length, -1, -1) for length in lengths])
+        _, numbers = np.unique(windows, return_inverse=True)
+        starting[to_terminator >= min_tokens] += elsewhere[numbers]
     covering = starting.copy()
     for back in range(1, min_tokens):
         np.maximum(covering[back:], starting[:-back], out=covering[back:])
@@ -95,9 +131,13 @@ def _fingerprint(tokens: list[str]) -> int:
     return xxhash.xxh3_64_intdigest(" ".join(tokens)) >> 1
 
 
-def _block_print(page: Page, block: Block, min_tokens: int) -> int:
-    """Stands for a block's words, with as many tokens before them as it takes to be a repeat."""
-    return _fingerprint(page.tokens[max(0, min(block.start, block.end - min_tokens)) : block.end])
+def _pack(counts: np.ndarray) -> bytes:
+    """Counts are nearly all alike, and shrink far more this way than in a shuffle."""
+    return zlib.compress(counts.astype("<u4").tobytes(), 4)
+
+
+def _unpack(packed: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(map(zlib.decompress, packed.to_pylist())), "<u4")
 
 
 def _around_headline(blocks: list[Block], body: Container) -> list[Block]:
@@ -132,57 +172,108 @@ def _extract(rule: Boilerplate, rows: pa.Table, counted: pa.Table) -> pa.Table:
     pages = [Page(source) for source in rows["html"].to_pylist()]
     prints = [_fingerprint(page.tokens) for page in pages]
     distinct = dict(zip(prints, pages))
-    by_token = pages_sharing([page.tokens for page in distinct.values()], rule.min_tokens)
-    on_host = {row["print"]: (row["n_pages"], row["share"]) for row in counted.to_pylist()}
-
-    texts = {}
-    for (page_print, page), n_pages in zip(distinct.items(), by_token):
+    elsewhere, n_distinct = None, len(distinct)
+    if counted.num_rows:
+        in_order = counted.sort_by([("wave", "ascending"), ("bucket", "ascending")])
+        elsewhere, n_distinct = _unpack(in_order["elsewhere"]), counted["n_distinct"][0].as_py()
+    streams = [page.tokens for page in distinct.values()]
+    by_token = dict(zip(distinct, pages_sharing(streams, rule.min_tokens, elsewhere)))
+
+    texts = []
+    for page_print, page in zip(prints, pages):
         blocks = [block for block in page.blocks if not block.in_furniture]
         unique, in_template = set(), set()
         for block in blocks:
             uncovered = int((block.end - block.start) * (1 - rule.min_coverage))
-            here = int(np.sort(n_pages[block.start : block.end])[uncovered])
-            anywhere, share = on_host.get(_block_print(page, block, rule.min_tokens), (1, 0))
-            sharing, share = max(here, anywhere), max(here / len(distinct), share)
+            sharing = int(np.sort(by_token[page_print][block.start : block.end])[uncovered])
             if sharing == 1:
                 unique.add(block.start)
-            elif sharing >= rule.template_pages and share >= rule.template_share:
+            elif sharing >= rule.template_pages and sharing / n_distinct >= rule.template_share:
                 in_template.add(block.start)
         main_text = _main_text(blocks, unique, in_template)
-        texts[page_print] = "\n\n".join(block.text for block in main_text)
-    text = pa.array([texts[page_print] for page_print in prints], pa.string())
-    return rows.select(["page_id", "url"]).append_column("text", text)
+        texts.append("\n\n".join(block.text for block in main_text))
+    return rows.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+
 
+def _print_pages(
+    rule: Boilerplate, wave: int | None, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each page's fingerprint, with its distinct windows of one ``wave`` if that is given."""
 
-def _print_pages(rule: Boilerplate, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def block_prints(page: Page) -> set[int]:
-        blocks = (block for block in page.blocks if not block.in_furniture)
-        return {_block_print(page, block, rule.min_tokens) for block in blocks}
+    def of_wave(tokens: list[str]) -> np.ndarray | None:
+        if wave is None:
+            return None
+        windows = _windows(tokens, rule.min_tokens)
+        windows = np.sort(windows[_range_of(windows, _WAVES) == wave])
+        return np.append(windows[:1], windows[1:][windows[1:] != windows[:-1]])
 
     for batch in slices(batches, "html", rule.array_bytes):
-        pages = [Page(source) for source in batch["html"].to_pylist()]
-        prints = {
-            "page": pa.array([_fingerprint(page.tokens) for page in pages], pa.int64()),
-            "prints": pa.array(map(block_prints, pages), pa.list_(pa.int64())),
-        }
-        yield pa.record_batch({"host": batch["host"], "part": batch["part"], **prints})
+        streams = [Page(source).tokens for source in batch["html"].to_pylist()]
+        yield (
+            batch.select(["host", "part", "n_parts"])
+            .append_column("page", pa.array(map(_fingerprint, streams), pa.int64()))
+            .append_column("windows", pa.array(map(of_wave, streams), pa.list_(pa.int64())))
+        )
 
 
-def _count_across_parts(pages: DataFrame, rule: Boilerplate) -> DataFrame:
-    """For each part of a salted host, its repeated blocks with their counts on the whole host."""
-    schema = "host bigint, part bigint, page bigint, prints array<bigint>"
-    sources = pages.select("host", "part", "html")
-    printed = settle(sources.mapInArrow(partial(_print_pages, rule), schema))
-    distinct, block = printed.dropDuplicates(["host", "page"]), F.explode("prints").alias("print")
-    totals = (
-        distinct.select("host", block)
-        .groupBy("host", "print")
-        .agg(F.count("*").alias("n_pages"))
-        .where("n_pages > 1")
-        .join(for_hot_keys(distinct.groupBy("host").count()), "host")
-        .selectExpr("host", "print", "n_pages", "n_pages / count AS share")
+def _tally(pages: pa.Table, copies: pa.Table) -> pa.Table:
+    """A part's distinct windows by bucket, each with two counts of the pages that have it.
+
+    The first is of all distinct pages; the second leaves out ``copies``, which another part counts.
+    """
+    prints, firsts = np.unique(pages["page"].to_numpy(), return_index=True)
+    copied = firsts[np.isin(prints, copies["page"].to_pylist())]
+    every, of_copies = (
+        pages["windows"].take(rows).combine_chunks().flatten().to_numpy()
+        for rows in (firsts, copied)
     )
-    return settle(printed.select("host", "part", block).distinct().join(totals, ["host", "print"]))
+    windows, n_here = np.unique(every, return_counts=True)
+    n_copied = np.bincount(np.searchsorted(windows, of_copies), minlength=len(windows))
+    n_pages = np.column_stack([n_here, n_here - n_copied])
+    buckets, starts = np.unique(_range_of(windows, pages["n_parts"][0].as_py()), return_index=True)
+    spans = list(map(slice, starts, [*starts[1:], None]))
+    tallies = {
+        "bucket": buckets,
+        "windows": pa.array([windows[span].astype("<i8").tobytes() for span in spans], pa.binary()),
+        "n_pages": pa.array([_pack(n_pages[span]) for span in spans], pa.binary()),
+    }
+    part = {name: pa.repeat(pages[name][0], len(buckets)) for name in ("host", "part")}
+    return pa.table(part | tallies)
+
+
+def _sum_bucket(tallies: pa.Table) -> pa.Table:
+    """For each window of each tally, its pages on the host that the tally's part does not have."""
+    windows = [np.frombuffer(own, "<i8") for own in tallies["windows"].to_pylist()]
+    n_here, n_counted = _unpack(tallies["n_pages"]).reshape(-1, 2).T
+    _, numbers = np.unique(np.concatenate(windows), return_inverse=True)
+    elsewhere = np.bincount(numbers, n_counted)[numbers] - n_here
+    by_tally = np.split(elsewhere, np.cumsum([len(own) for own in windows])[:-1])
+    packed = pa.array(map(_pack, by_tally), pa.binary())
+    return tallies.select(["host", "part", "bucket"]).append_column("elsewhere", packed)
+
+
+def _count_across_parts(pages: DataFrame, rule: Boilerplate) -> DataFrame:
+    """For each part of a salted host, its windows' pages ``elsewhere`` among all ``n_distinct``.
+
+    A host has as many buckets as parts, and even the hottest window has one entry for each part.
+    """
+
+    def printed(wave: int | None) -> DataFrame:
+        sources = pages.select("host", "part", "n_parts", "html")
+        return sources.mapInArrow(partial(_print_pages, rule, wave), _WINDOWS)
+
+    prints = settle(printed(None).select("host", "part", "page").distinct())
+    firsts = prints.groupBy("host", "page").agg(F.min("part").alias("first_part"))
+    copies = settle(prints.join(for_hot_keys(firsts), ["host", "page"]).where("part > first_part"))
+    hosts = settle(firsts.groupBy("host").agg(F.count("*").alias("n_distinct")))
+
+    def counted(wave: int) -> DataFrame:
+        parts = printed(wave).groupBy("host", "part").cogroup(copies.groupBy("host", "part"))
+        buckets = parts.applyInArrow(_tally, _TALLIES).groupBy("host", "bucket")
+        return settle(buckets.applyInArrow(_sum_bucket, _ELSEWHERE).withColumn("wave", F.lit(wave)))
+
+    waves = reduce(lambda done, wave: done.union(wave), map(counted, range(_WAVES)))
+    return waves.join(broadcast_if_few(hosts), "host")
 
 
 def extract_main_text(pages: DataFrame, rule: Boilerplate = Boilerplate()) -> DataFrame:

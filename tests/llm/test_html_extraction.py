@@ -90,6 +90,29 @@ def test_repeats_reveal_boilerplate_that_no_markup_names(spark, rule):
     assert_rows(extracted(spark, pages, rule), expected)
 
 
+@pytest.mark.parametrize("array_bytes", [2**21, 6000, 500])
+def test_a_notice_with_a_varying_word_goes_however_the_host_is_divided(spark, array_bytes):
+    pages, expected = [], []
+    for page_id in range(90):
+        n = page_id % 60
+        story, own = prose(n, 60), prose(100 + n, 12)
+        notice = f"<div>{prose(-1, 12)} day{n} {prose(-2, 12)}</div>" if n % 20 == 0 else ""
+        # A share of 47 in 60 pages is just short of a template, and 48 just enough.
+        common, template = prose(-3, 15) * (n < 47), f"{prose(-4, 15)} {n}" * (n < 48)
+        source = f"{notice}<div><p>{story}<p>{common}<p>{template}</div><div>{own}</div>"
+        pages.append((page_id, "http://a.example", source))
+        expected.append((page_id, "\n\n".join(filter(None, [story, common, own]))))
+    assert_rows(extracted(spark, pages, Boilerplate(array_bytes=array_bytes)), expected)
+
+
+@pytest.mark.parametrize("array_bytes", [2**21, 100])
+def test_pages_with_the_same_words_are_each_judged_by_their_own_markup(spark, array_bytes):
+    sources = ["<p class=ad>one<p>two", "<p>one<p class=ad>two"]
+    pages = [(n, "http://a.example", source) for n, source in enumerate(sources)]
+    texts = extracted(spark, pages, Boilerplate(array_bytes=array_bytes))
+    assert_rows(texts, [(0, "two"), (1, "one")])
+
+
 def test_unique_text_apart_from_headline_and_story_is_left_out(spark):
     # Made-up reader comments, which neither repeat nor have a telling class.
     comments = "".join(f"<div class=c7><b>reader</b><p>{prose(n, 9)}</div>" for n in range(20))
