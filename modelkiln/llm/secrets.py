@@ -49,14 +49,18 @@ RULES = (
 CHARACTER_CLASSES = (
     CharacterClass("entropy_hex", "0-9a-fA-F", window=24, min_bits=3.1),
     CharacterClass("entropy_upper", "A-Z0-9", window=20, min_bits=3.5),
+    CharacterClass("entropy_lower", "a-z0-9", window=20, min_bits=3.5),
     CharacterClass("entropy_base64", "A-Za-z0-9+/_-", window=20, min_bits=3.8),
 )
 
+# Letters of one case are no word if six consonants follow each other; "h" and "y" do not count.
+_NOT_A_KEY = r"(?!(?=[a-z0-9]++$|[A-Z0-9]++$).*?(?i:[bcdfgj-np-tvwxz]){6})"
+
 # Varied but harmless strings: words and camel-case names, paths and slugs, UUIDs, placeholders,
 # and spelled-out alphabets.
 ALLOW_LIST = (
-    r"^(?:[A-Z]?+[a-z]{2,}+|[A-Z]++$)++$",
-    r"^[/_-]*+(?:(?:[A-Z]?+[a-z]++|[A-Z]++|[0-9]++)[0-9]{0,4}+(?:[/_-]++|$))++$",
+    "^" + _NOT_A_KEY + r"(?:[A-Z]?+[a-z]{2,}+|[A-Z]++$)++$",
+    "^" + _NOT_A_KEY + r"[/_-]*+(?:(?:[A-Z]?+[a-z]++|[A-Z]++|[0-9]++)[0-9]{0,4}+(?:[/_-]++|$))++$",
     r"(?i)^[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}$",
     r"(?i)example|placeholder|changeme|xxxxxx",
     r"(?i)abcdefgh|01234567",

@@ -91,5 +91,20 @@ def test_random_strings_are_found_and_harmless_ones_allowed(spark):
     assert unfiltered.count() >= len(found) + 4
 
 
+def test_keys_in_one_case_are_found_and_long_words_are_not(spark):
+    # Keys that are made up for the test.
+    found = {
+        "k3x9q3m7k2v9z5x8w7b2": "entropy_lower",
+        "qzvkwpxaudmtrjbfoslg": "entropy_lower",
+        "QZVKWPXAUDMTRJBFOSLG": "entropy_upper",
+    }
+    words = ["geschwindigkeitsbegrenzung", "GESCHICHTSSCHREIBUNGSFORM", "quickbrownfoxjumpsover"]
+    texts = [*found, *words]
+    rows = secrets.find_secrets(docs_frame(spark, list(enumerate(texts)))).collect()
+    spans = {texts[row.doc_id]: row.spans for row in rows}
+    assert all((0, len(key), kind) in spans[key] for key, kind in found.items())
+    assert not any(spans[word] for word in words)
+
+
 def test_an_empty_table_has_no_secrets(spark):
     assert secrets.find_secrets(docs_frame(spark, [])).isEmpty()
