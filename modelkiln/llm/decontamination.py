@@ -10,12 +10,16 @@ min-hash are then verified on their full sets.
 Test items often share a template, such as the wording of a question. Searching for it would pair
 each of them with every document that has the phrase, so items are found by what is their own.
 
+An item shorter than a shingle is its own only shingle. Each such length that the benchmark has
+takes one more search, among the documents' shingles of that length.
+
 Signatures are bottom-k MinHash, the k smallest values of one hash function, so one sorted array
 serves every partition. Only built-in functions are used. While the items' signatures fit a checked
 broadcast, the search shuffles nothing but its hits.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +32,18 @@ from modelkiln.llm.staging import MAX_BROADCAST_ROWS, broadcast_if_few, settle
 # The largest set of a size partition is about this many times its smallest.
 _PARTITION_RATIO = 1.25
 
+# Scripts that are written without spaces: Thai, Lao, Myanmar, Khmer, kana and Han.
+_UNSPACED = (
+    r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\uFF66-\uFF9F"
+    r"\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]"
+)
+
+
+def _words(text: Column) -> Column:
+    """Lower-cased runs of letters and digits; in a script without spaces, each character."""
+    spaced = F.regexp_replace(F.lower(text), _UNSPACED, " $0 ")
+    return F.array_remove(F.split(spaced, r"[^\p{L}\p{M}\p{N}]+"), "")
+
 
 @dataclass(frozen=True)
 class Containment:
@@ -55,8 +71,7 @@ class Containment:
             )
             return F.when(last >= 0, hashes).otherwise(F.array())
 
-        words = F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{M}\p{N}]+"), "")
-        return F.sort_array(F.array_distinct(let(words, hashed)))
+        return F.sort_array(F.array_distinct(let(_words(text), hashed)))
 
     def signature_length(self, partition: Column, item_partition: Column) -> Column:
         """How many min-hashes a set of one partition must show to the items of another.
@@ -119,7 +134,7 @@ def _candidates(docs: DataFrame, items: DataFrame, search: Containment) -> DataF
     )
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, search: Containment) -> DataFrame:
+def _leaks_of_width(docs: DataFrame, benchmark: DataFrame, search: Containment) -> DataFrame:
     docs = keyed(docs)
     items = settle(
         benchmark.select("item_id", text_or_empty())
@@ -129,7 +144,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, search: Containment) -> DataFr
             F.monotonically_increasing_id().alias("item"),
             search.shingles(F.col("text")).alias("item_shingles"),
         )
-    ).where(F.size("item_shingles") > 0)
+    )
     candidates = settle(_candidates(docs, items, search))
     suspects = (
         docs.join(broadcast_if_few(candidates, search.max_broadcast_rows), KEY, "left_semi")
@@ -146,6 +161,17 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, search: Containment) -> DataFr
     )
 
 
+def _leaks(docs: DataFrame, benchmark: DataFrame, search: Containment) -> DataFrame:
+    """Search for every item that has a word, by the widest shingles that it can fill."""
+    width = F.least(F.size(_words(text_or_empty())), F.lit(search.shingle_words))
+    widths = sorted(own for (own,) in benchmark.select(width).distinct().collect() if own > 0)
+    leaks = (
+        _leaks_of_width(docs, benchmark.where(width == own), replace(search, shingle_words=own))
+        for own in widths or [search.shingle_words]
+    )
+    return reduce(lambda found, more: found.unionByName(more), leaks)
+
+
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, search: Containment = Containment()
 ) -> DataFrame:
@@ -153,9 +179,11 @@ def find_leaks(
 
     The columns are ``doc_id``, ``item_id``, the item's ``n_shingles``, the ``n_shared`` among them
     and their ratio, ``containment``. Words are runs of letters and digits in whole texts of any
-    length, so case, punctuation and line breaks hide nothing. A text that is null, empty or shorter
-    than one shingle matches nothing, on either side. Null ids are reported as null, rows with the
-    same id and text count once, and other columns are ignored. An empty table has no leaks.
+    length, so case, punctuation and line breaks hide nothing; in scripts without spaces, each
+    character is a word. An item shorter than one shingle has leaked wherever all its words stand in
+    a row, so an item of one common word matches many documents. A text that is null or has no words
+    matches nothing, on either side. Null ids are reported as null, rows with the same id and text
+    count once, and other columns are ignored. An empty table has no leaks.
     """
     containment = (F.col("n_shared") / F.col("n_shingles")).alias("containment")
     leaks = _leaks(docs, benchmark, search)

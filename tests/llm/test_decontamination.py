@@ -11,16 +11,23 @@ from tests.support import assert_rows, read_input
 def plain_leaks(docs, items):
     """Compare every document with every item."""
 
-    def shingled(rows):
+    def words(text):
+        return re.findall(r"[^\W_]+", (text or "").lower())
+
+    def shingled(rows, width):
         for row_id, text in set(rows):
-            words = re.findall(r"[^\W_]+", (text or "").lower())
-            yield row_id, set(zip(*(words[at:] for at in range(5))))
+            own = words(text)
+            yield row_id, set(zip(*(own[at:] for at in range(width))))
 
-    wanted = [(item_id, own) for item_id, own in shingled(items) if own]
+    wanted = {
+        width: list(shingled([row for row in items if min(len(words(row[1])), 5) == width], width))
+        for width in range(1, 6)
+    }
     return [
         (doc_id, item_id, len(item), len(item & doc), len(item & doc) / len(item))
-        for doc_id, doc in shingled(docs)
-        for item_id, item in wanted
+        for width in filter(wanted.get, wanted)
+        for doc_id, doc in shingled(docs, width)
+        for item_id, item in wanted[width]
         if 100 * len(item & doc) >= 80 * len(item)
     ]
 
@@ -80,12 +87,21 @@ def test_items_that_are_little_but_their_template_leak_with_it(spark):
     assert_rows(find_leaks(docs_frame(spark, docs), items_frame(spark, items)), expected)
 
 
+def test_short_items_and_items_without_spaces_are_found(spark):
+    items = [(1, "Name three primes"), (2, "水的沸点是多少"), (3, "?!")]
+    docs = [(1, f"{prose(1, 900)} name THREE,\nprimes."), (2, "请问水的沸点是多少度呢")]
+    docs += [(3, "name three odd primes?!"), (4, "水的颜色")]
+    leaks = find_leaks(docs_frame(spark, docs), items_frame(spark, items))
+    assert_native(leaks)
+    assert_rows(leaks, [(1, 1, 1, 1, 1.0), (2, 2, 3, 3, 1.0)])
+
+
 def test_odd_rows_on_both_sides(spark):
     docs, items = ODD_DOCS + ODD_DOCS[3:4], items_frame(spark, ODD_DOCS[:8] * 2)
     assert_rows(find_leaks(docs_frame(spark, docs), items), plain_leaks(docs, ODD_DOCS[:8]))
     clean = drop_contaminated(docs_frame(spark, docs), items)
     assert clean.dtypes == docs_frame(spark, []).dtypes
-    leaked = (ODD_DOCS[3], ODD_DOCS[7])
+    leaked = (ODD_DOCS[3], ODD_DOCS[5], ODD_DOCS[7])
     assert_rows(clean.select("doc_id", "text"), [row for row in docs if row not in leaked])
 
 
