@@ -11,8 +11,8 @@ story, go as well. And articles quote and copy each other, so a repeat inside th
 nearly every page of the host has it.
 
 A host too large for one task is salted into several suffix arrays. Each interval of such a *part*
-stands for a *window* of tokens. The pages of every window are summed over the entire host and handed
-back to the parts, so the result does not depend on how a host is divided.
+stands for a *window* of tokens. The pages of every window are summed over the entire host and
+handed back to the parts, so the result does not depend on how a host is divided.
 """
 
 import zlib
