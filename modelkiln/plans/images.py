@@ -16,8 +16,8 @@ from modelkiln.sources.images import (
 )
 from modelkiln.sources.published import publish
 
-# Each row is over half a megabyte of floats that neither repeat nor compress well. Small pages and
-# row groups keep the writer's and the reader's buffers small.
+# Each row is up to half a megabyte of floats that are packed already. Small pages and row groups
+# keep the writer's and the reader's buffers small.
 WIDE_ROWS = {
     "compression": "snappy",
     "parquet.enable.dictionary": "false",
@@ -67,7 +67,8 @@ def prepare_images(
     """Publish every image as a normalised tensor, with its path and class, in ``output/tensors``.
 
     ``preparation`` is ``resize``, ``center_crop`` for evaluation, or ``augment`` for training.
+    The files hold the tensors packed; ``operators.images.unpacked`` restores them for a reader.
     """
     images = read_image_folder(spark, files, folder).balanced()
     tensors = ops.with_tensors(images, preparation, side, seed)
-    return publish(tensors, f"{output}/tensors", options=WIDE_ROWS).read()
+    return ops.unpacked(publish(tensors, f"{output}/tensors", options=WIDE_ROWS).read())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from modelkiln.frames import stage
 from modelkiln.functions.numbers import draw
 from modelkiln.operators.datasets import dataset_rows
-from modelkiln.operators.images import with_tensors
+from modelkiln.operators.images import unpacked, with_tensors
 from modelkiln.operators.ordering import with_position
 from modelkiln.operators.splits import three_way_split
 from modelkiln.plans.images import WIDE_ROWS
@@ -86,7 +86,7 @@ def _publish_images(
     tensors = with_tensors(balanced, transform=transform)
     splits = publish(tensors, f"{output}/splits", partition_by=["split"], options=WIDE_ROWS).read()
     publish(splits.where("NOT decode_ok").select("path"), f"{output}/unreadable", "json")
-    return splits
+    return unpacked(splits)
 
 
 def build_loader(

@@ -5,6 +5,7 @@ import zlib
 import numpy as np
 import pytest
 
+from modelkiln.functions.packing import pack_tensor, unpack_tensor
 from modelkiln.models.pixels import Augmentation
 from modelkiln.plans.images import index_images, map_classes, prepare_images, read_class_mapping
 from modelkiln.queries import images
@@ -194,3 +195,28 @@ def test_flipping_mirrors_left_and_right():
     pixels = noise(8, 6, 3)
     mirrored = Augmentation(0, 0, 6, 8, True, 1, 1, 1).apply(pixels).transpose(1, 2, 0)
     np.testing.assert_allclose(mirrored, plain.resized(pixels)[:, ::-1], atol=1e-12)
+
+
+@pytest.mark.parametrize("shape", [(3, 1, 1), (3, 2, 2), (3, 40, 40)])
+def test_packing_keeps_every_bit(shape):
+    any_bits = noise(*shape, depth=32).astype("<u4").view("<f4")
+    special = np.resize(np.array([np.nan, np.inf, -np.inf, -0.0, 1e-45, 3e38, 0], "<f4"), shape)
+    smooth = np.sin(np.indices(shape).prod(0) / 300).astype("<f4")
+    for planes in (any_bits, special, smooth):
+        assert unpack_tensor(pack_tensor(planes), shape).tobytes() == planes.tobytes()
+
+
+def noisy_store(folder, count: int) -> str:
+    files = [(f"images/a/{n}.png", plain.png(noise(12 + n, 14, 3))) for n in range(count)]
+    return add_file(folder, "stored_files", files)
+
+
+@pytest.mark.parametrize("preparation", ["augment"])
+def test_stored_tensors_take_a_fraction_of_their_raw_size(spark, tmp_path, preparation):
+    output = tmp_path / "prepared"
+    rows = records(prepare_images(spark, noisy_store(tmp_path, 4), str(output), preparation))
+    for row in rows:
+        planes = np.frombuffer(row["tensor"], "<f4").reshape(3, 224, 224)
+        assert planes[:, 56, 168].tolist() == np.float32(row["probe"]).tolist()
+    stored = sum(file.stat().st_size for file in output.rglob("*.parquet"))
+    assert len(rows) == 4 and stored < sum(len(row["tensor"]) for row in rows) / 4
