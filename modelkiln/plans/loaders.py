@@ -17,8 +17,8 @@ from modelkiln.plans.images import WIDE_ROWS
 from modelkiln.sources.datasets import FORMATS, parse_files
 from modelkiln.sources.documents import write_document
 from modelkiln.sources.files import read_files
-from modelkiln.sources.images import MAX_MAPPED_CLASSES, class_names, read_image_folder
-from modelkiln.sources.published import publish
+from modelkiln.sources.images import MAX_MAPPED_CLASSES, ImageFolder, class_names, read_image_folder
+from modelkiln.sources.published import publish, publish_parts
 
 logger = logging.getLogger(__name__)
 
@@ -76,15 +76,19 @@ def _publish_images(
     # Only the paths are put in order; the pictures join them on the way to being decoded.
     images = _together({split: found.images.drop("class_idx") for split, found in folders.items()})
     places = batched(images.select("path", "split"), ["path"])
-    placed = (
+    placed = stage(
         images.drop("split")
         .join(classes.select("class_name", "class_idx"), "class_name", "left")
         .join(places, "path")
     )
-    n_images = sum(found.n_images for found in folders.values())
-    balanced = folders["train"]._replace(images=placed, n_images=n_images).balanced()
-    tensors = with_tensors(balanced, transform=transform)
-    splits = publish(tensors, f"{output}/splits", partition_by=["split"], options=WIDE_ROWS).read()
+
+    def tensors(split: str, n_images: int) -> DataFrame:
+        own = ImageFolder(classes, placed.where(F.col("split") == split), n_images)
+        return with_tensors(own.balanced(), transform=transform)
+
+    sizes = {"train": 0, **dict(placed.groupBy("split").count().collect())}
+    parts = {split: tensors(split, n_images) for split, n_images in sizes.items()}
+    splits = publish_parts(parts, f"{output}/splits", "split", WIDE_ROWS).read()
     publish(splits.where("NOT decode_ok").select("path"), f"{output}/unreadable", "json")
     return unpacked(splits)
 
