@@ -211,7 +211,7 @@ def noisy_store(folder, count: int) -> str:
     return add_file(folder, "stored_files", files)
 
 
-@pytest.mark.parametrize("preparation", ["augment", "center_crop"])
+@pytest.mark.parametrize("preparation", ["augment", "center_crop", "resize"])
 def test_stored_tensors_take_a_fraction_of_their_raw_size(spark, tmp_path, preparation):
     output = tmp_path / "prepared"
     rows = records(prepare_images(spark, noisy_store(tmp_path, 4), str(output), preparation))
