@@ -1,6 +1,6 @@
 """Signals: the quantities that dashboards plot and alert rules watch."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
 from functools import reduce
@@ -10,6 +10,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from modelkiln.frames import spread
 from modelkiln.functions.columns import all_of, any_of, matches_whole, switch
 from modelkiln.functions.labels import key_label, key_subset
 from modelkiln.operators.timeseries import (
@@ -20,6 +21,8 @@ from modelkiln.operators.timeseries import (
     window_rates,
 )
 
+_POINT = ("signal", "instance", "label_key", "step")
+
 _CHOICES = {
     "reading": ("latest", "slope", "rate"),
     "combine": (None, "sum", "mean"),
@@ -53,11 +56,16 @@ class Signal:
             if getattr(self, name) not in choices:
                 raise ValueError(f"A signal's {name} must be one of {choices}")
 
+    @property
+    def metrics(self) -> list[str]:
+        """The one or two metrics that are read."""
+        return [name for name in (self.metric, self.divided_by) if name]
+
     def selects(self, samples: DataFrame) -> Column:
         """Whether a row of ``samples`` belongs to one of this signal's series."""
         return all_of(
             [
-                F.col("metric").isin([name for name in (self.metric, self.divided_by) if name]),
+                F.col("metric").isin(self.metrics),
                 *(sample_label(samples, n) == value for n, value in self.equal.items()),
                 *(sample_label(samples, n) != value for n, value in self.unequal.items()),
                 *(matches_whole(sample_label(samples, n), p) for n, p in self.matching.items()),
@@ -74,13 +82,15 @@ class Panel:
     legend: str
 
 
-def _readings(samples: DataFrame, signals: Mapping[str, Signal], grid: Grid) -> DataFrame:
+def _readings(
+    samples: DataFrame, signals: Mapping[str, Signal], grid: Grid, n_samples: int
+) -> DataFrame:
     """What each series contributes to each of some signals that are all rates or all not."""
     selected = samples.where(any_of(signal.selects(samples) for signal in signals.values()))
     if any(signal.reading == "rate" for signal in signals.values()):
-        points = window_rates(selected, grid)
+        points = window_rates(selected, grid, n_samples)
     else:
-        points = latest_values(selected, grid).withColumnRenamed("value", "latest")
+        points = latest_values(selected, grid, n_samples).withColumnRenamed("value", "latest")
 
     def use(name: str, signal: Signal) -> Column:
         instance, key = F.col("instance"), F.col("label_key")
@@ -106,20 +116,34 @@ def _value(signal: Signal) -> Column:
     return F.expr(shown[signal.unit].format(value))
 
 
+def count_samples(samples: DataFrame, signals: Iterable[Signal]) -> int:
+    """How many samples some signals read at most; their labels are not looked at."""
+    metrics = [name for signal in signals for name in signal.metrics]
+    return samples.where(F.col("metric").isin(metrics)).count()
+
+
 def evaluate(samples: DataFrame, signals: Mapping[str, Signal], grid: Grid = Grid()) -> DataFrame:
     """The ``value`` of each named ``signal`` per ``instance``, ``label_key`` and ``step``.
 
-    However many signals there are, the samples are scanned at most twice, for the rates and for
-    the rest. Both sides of a quotient meet in the same aggregation, so nothing is joined.
+    However many signals there are, the samples are counted by metric and scanned at most twice,
+    for the rates and for the rest. Both sides of a quotient meet in the same aggregation, so
+    nothing is joined.
     """
     rates = {name: signal for name, signal in signals.items() if signal.reading == "rate"}
     others = {name: signal for name, signal in signals.items() if name not in rates}
-    parts = [_readings(samples, group, grid) for group in (rates, others) if group]
+    parts, n_samples = [], 0
+    for group in filter(None, (rates, others)):
+        n_read = count_samples(samples, group.values())
+        parts.append(_readings(samples, group, grid, n_read))
+        n_samples += n_read
+    readings = reduce(DataFrame.union, parts)
+    # Only what is combined across instances shrinks by being aggregated before the shuffle.
+    if any(not signal.combine or "instance" in signal.by for signal in signals.values()):
+        readings = spread(readings, _POINT, n_samples)
     undivided = [name for name, signal in signals.items() if not signal.divided_by]
     value = switch(F.col("signal"), {name: _value(signal) for name, signal in signals.items()})
     return (
-        reduce(DataFrame.union, parts)
-        .groupBy("signal", "instance", "label_key", "step")
+        readings.groupBy(*_POINT)
         .agg(
             F.expr("sum(if(is_divisor, NULL, reading)) AS top_sum"),
             F.expr("count_if(NOT is_divisor) AS top_count"),
@@ -128,7 +152,7 @@ def evaluate(samples: DataFrame, signals: Mapping[str, Signal], grid: Grid = Gri
         )
         .where("top_count > 0")
         .where(F.expr("bottom_count > 0") | F.col("signal").isin(undivided))
-        .select("signal", "instance", "label_key", "step", value.alias("value"))
+        .select(*_POINT, value.alias("value"))
     )
 
 

@@ -5,7 +5,8 @@ A series is a metric, an instance and a label set. Samples may carry their label
 
 No window reaches far back, so a series is cut into blocks of time that are worked on separately.
 The few samples that are also visible from the next block are copied into it. However long or busy
-a series is, no task sees more than a block of it at once.
+a series is, no task sees more than a block of it at once. The samples are counted first, unless the
+caller gives an upper bound ``n_samples``, so that more of them make more tasks and not larger ones.
 """
 
 from dataclasses import dataclass
@@ -13,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from modelkiln.frames import spread
 from modelkiln.functions.labels import key_label, key_text, label, label_key
 from modelkiln.functions.numbers import is_finite
 from modelkiln.functions.times import MICROS_PER_SECOND, period_number
@@ -79,7 +81,7 @@ def _steps(first: str, last: str) -> str:
     return f"if({first} <= {last}, sequence({first}, {last}), array())"
 
 
-def _linked_samples(samples: DataFrame, grid: Grid) -> DataFrame:
+def _linked_samples(samples: DataFrame, grid: Grid, n_samples: int | None) -> DataFrame:
     """Each sample once per block that sees it, with the steps of that block at which it matters.
 
     A sample is in the window from ``from_step`` to ``until``. It is the latest one up to
@@ -101,12 +103,17 @@ def _linked_samples(samples: DataFrame, grid: Grid) -> DataFrame:
     restart = F.max(F.expr("if(value < previous_value, paired_until, NULL)"))
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     rise = "if(value < previous_value, value, value - previous_value)"
-    return (
-        distinct_samples(samples)
+    in_blocks = (
+        usable_samples(samples)
         .select(*SERIES, "value", F.unix_micros("ts"), grid.first_step("ts"))
         .toDF(*SERIES, "value", "micros", "first")
         .withColumn("block", F.expr(blocks))
         .withColumn("block_hash", F.xxhash64("block", *SERIES))
+    )
+    return (
+        spread(in_blocks, ["block_hash"], samples.count() if n_samples is None else n_samples)
+        .groupBy(*_BLOCK, "micros", "first")
+        .agg(F.max("value").alias("value"))
         .withColumns({name: value.over(in_order) for name, value in neighbours.items()})
         .withColumn("restarted_until", restart.over(so_far))
         .selectExpr(
@@ -119,19 +126,23 @@ def _linked_samples(samples: DataFrame, grid: Grid) -> DataFrame:
     )
 
 
-def latest_values(samples: DataFrame, grid: Grid = Grid()) -> DataFrame:
+def latest_values(
+    samples: DataFrame, grid: Grid = Grid(), n_samples: int | None = None
+) -> DataFrame:
     """Per series and ``step``, the latest ``value`` in the window.
 
     ``slope`` is its rise per second, if the sample before it is in the window too.
     """
     return (
-        _linked_samples(samples, grid)
+        _linked_samples(samples, grid, n_samples)
         .withColumn("step", F.explode(F.expr(_steps("from_step", "latest_until"))))
         .selectExpr(*SERIES, "step", "value", "if(step <= paired_until, slope, NULL) AS slope")
     )
 
 
-def window_rates(samples: DataFrame, grid: Grid = Grid()) -> DataFrame:
+def window_rates(
+    samples: DataFrame, grid: Grid = Grid(), n_samples: int | None = None
+) -> DataFrame:
     """Per counter series and ``step`` with two samples in the window, how fast it grew.
 
     ``rate`` runs from the window's first sample to its last, without extrapolation, and ``irate``
@@ -145,7 +156,7 @@ def window_rates(samples: DataFrame, grid: Grid = Grid()) -> DataFrame:
     first_peak = f"max(if({is_peak} AND ({has_restarted}) IS NOT TRUE, value, NULL))"
     later_peaks = f"sum(if({is_peak} AND {has_restarted}, value, 0))"
     return (
-        _linked_samples(samples, grid)
+        _linked_samples(samples, grid, n_samples)
         .withColumn("peak_until", F.expr("if(next_value < value, until, latest_until)"))
         .withColumn("step", F.expr(f"explode(concat({as_peak}, {as_oldest}))"))
         .groupBy(*_BLOCK, "step")
