@@ -8,11 +8,12 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from modelkiln.frames import spread
 from modelkiln.functions.columns import switch
 from modelkiln.functions.labels import key_text
 from modelkiln.functions.numbers import settled
 from modelkiln.functions.times import SECONDS_PER_DAY
-from modelkiln.operators.signals import Signal, evaluate, render
+from modelkiln.operators.signals import Signal, count_samples, evaluate, render
 from modelkiln.operators.timeseries import Grid
 
 _SUBJECT = ("instance", "label_key", "rule")
@@ -63,11 +64,15 @@ def alert_periods(samples: DataFrame, rules: Sequence[AlertRule], grid: Grid = G
     hold = _per_rule(rules, lambda rule: math.ceil(rule.hold_seconds / grid.step_seconds))
     in_day = Window.partitionBy("day", *_SUBJECT).orderBy("step")
     may_fire = F.col("step") <= F.col("first") + hold
-    pieces = (
+    breaches = (
         evaluate(samples, {rule.name: rule.signal for rule in rules}, grid)
         .withColumnRenamed("signal", "rule")
         .where(_per_rule(rules, lambda rule: rule.is_breached(F.col("value"))))
         .withColumn("day", F.floor(F.col("step") * grid.step_seconds / SECONDS_PER_DAY))
+    )
+    n_samples = count_samples(samples, (rule.signal for rule in rules))
+    pieces = (
+        spread(breaches, ["day", *_SUBJECT], n_samples)
         .withColumn("first", _run_start("step", "step", in_day))
         .groupBy("day", *_SUBJECT, "first")
         .agg(
