@@ -8,9 +8,10 @@ import pyarrow as pa
 _SIZE_BYTES = 8
 
 
-def compress(data: bytes) -> bytes:
+def compress(data: bytes, level: int = 1) -> bytes:
     """The length of ``data`` as a little-endian 64-bit integer, followed by a Zstandard frame."""
-    return len(data).to_bytes(_SIZE_BYTES, "little") + pa.compress(data, "zstd", asbytes=True)
+    frame = pa.Codec("zstd", level).compress(data, asbytes=True)
+    return len(data).to_bytes(_SIZE_BYTES, "little") + frame
 
 
 def decompress(packed: bytes) -> bytes:

@@ -13,14 +13,18 @@ nearly every page of the host has it.
 A host too large for one task is salted into several suffix arrays. Each interval of such a *part*
 stands for a *window* of tokens. The pages of every window are summed over the entire host and
 handed back to the parts, so the result does not depend on how a host is divided.
+
+Every page is parsed once, where it is read. From there on only its compressed tokens and blocks
+travel, and a part is stored as one row, so that the passes over the windows need not gather it.
 """
 
-import zlib
+import json
+import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import chain
+from itertools import chain, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -29,19 +33,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelkiln.frames import for_hot_keys
+from modelkiln.functions.packing import compress, decompress, pack_integers, unpack_integers
 from modelkiln.llm.documents import text_or_empty
 from modelkiln.llm.html_blocks import Block, Container, Page
-from modelkiln.llm.staging import broadcast_if_few, settle, slices
+from modelkiln.llm.staging import (
+    MAX_BROADCAST_ROWS,
+    broadcast_if_few,
+    never_broadcast,
+    settle,
+    slices,
+)
 
 _HOST = r"^\s*(?:[a-zA-Z][\w+.-]*:)?//(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)"
 _PAGE_BYTES = 256
 _EXTRACTED = "page_id bigint, url string, text string"
-_WINDOWS = "host bigint, part bigint, n_parts bigint, page bigint, windows array<bigint>"
+_PART = "host bigint, part bigint, n_parts bigint"
+_PARSED = f"{_PART}, page binary"
+_GATHERED = f"{_PART}, prints array<bigint>, pages binary"
 _TALLIES = "host bigint, part bigint, bucket bigint, windows binary, n_pages binary"
 _ELSEWHERE = "host bigint, part bigint, bucket bigint, elsewhere binary"
 
-# Windows take more room than the HTML they come from, so only a share is shuffled at a time.
-_WAVES = 3
+# Only a share of the pages or windows is shuffled at a time, to spare the disk.
+_WAVES = 2
+
+# Parts stay on disk throughout, so they are worth compressing harder than single pages.
+_PART_COMPRESSION = 4
+
+# A bucket takes about as many windows as this many parts have in one wave.
+_PARTS_PER_BUCKET = 8
 
 
 @dataclass(frozen=True)
@@ -127,17 +146,61 @@ def pages_sharing(
     return [own[:-1] for own in np.split(covering, np.cumsum(np.add(lengths, 1))[:-1])]
 
 
-def _fingerprint(tokens: list[str]) -> int:
-    return xxhash.xxh3_64_intdigest(" ".join(tokens)) >> 1
+def _layout(page: Page) -> list[list]:
+    """The blocks outside of furniture and their containers, as plain values and without text."""
+    numbers, containers, blocks = {None: None}, [], []
+    for _, start, end, tag, container, in_article, in_furniture, mostly_links in page.blocks:
+        if in_furniture:
+            continue
+        unseen = takewhile(lambda outer: outer not in numbers, container.outwards())
+        for outer in reversed(list(unseen)):
+            numbers[outer] = len(containers)
+            containers.append((outer.name, numbers[outer.parent], outer.start, outer.end))
+        blocks.append((start, end, tag, numbers[container], in_article, in_furniture, mostly_links))
+    return [containers, blocks]
+
+
+def _blocks(tokens: list[str], layout: list[list]) -> list[Block]:
+    """The blocks that ``_layout`` has described."""
+    containers = {None: None}
+    for number, (name, parent, start, end) in enumerate(layout[0]):
+        containers[number] = Container(name, containers[parent], start, end)
+    return [
+        Block(" ".join(tokens[start:end]), start, end, tag, containers[number], *marks)
+        for start, end, tag, number, *marks in layout[1]
+    ]
+
+
+def _parse(rule: Boilerplate, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each page's id, URL, token stream and layout, as compressed JSON."""
+
+    def parsed(page_id: int | None, url: str | None, html: str) -> bytes:
+        page = Page(html)
+        record = [page_id, url, " ".join(page.tokens), _layout(page)]
+        return compress(json.dumps(record, ensure_ascii=False, separators=(",", ":")).encode())
+
+    for batch in slices(batches, "html", rule.array_bytes):
+        pages = [parsed(**row) for row in batch.select(["page_id", "url", "html"]).to_pylist()]
+        yield batch.select(["host", "part", "n_parts"]).append_column("page", pa.array(pages))
+
+
+def _fingerprint(stream: str) -> int:
+    return xxhash.xxh3_64_intdigest(stream) >> 1
 
 
-def _pack(counts: np.ndarray) -> bytes:
-    """Counts are nearly all alike, and shrink far more this way than in a shuffle."""
-    return zlib.compress(counts.astype("<u4").tobytes(), 4)
+def _gather(rows: pa.Table) -> pa.Table:
+    """The pages of a part as one row; compressed together, their template takes no room."""
+    pages = b"[%b]" % b",".join(map(decompress, rows["page"].to_pylist()))
+    prints = sorted({_fingerprint(stream) for _, _, stream, _ in json.loads(pages)})
+    part = rows.drop_columns("page").slice(0, 1).append_column("prints", [[prints]])
+    return part.append_column("pages", [[compress(pages, _PART_COMPRESSION)]])
 
 
-def _unpack(packed: pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(map(zlib.decompress, packed.to_pylist())), "<u4")
+def _open_part(packed: pa.Scalar) -> tuple[list[list], dict[str, list[str]]]:
+    """The id, URL, token stream and layout of each page, and the tokens of the distinct streams."""
+    pages = json.loads(decompress(packed.as_py()))
+    streams = dict.fromkeys(stream for _, _, stream, _ in pages)
+    return pages, {stream: stream.split(" ") for stream in streams}
 
 
 def _around_headline(blocks: list[Block], body: Container) -> list[Block]:
@@ -167,112 +230,106 @@ def _main_text(blocks: list[Block], unique: set[int], in_template: set[int]) ->
     return _around_headline(kept, body)
 
 
-def _extract(rule: Boilerplate, rows: pa.Table, counted: pa.Table) -> pa.Table:
+def _extract(rule: Boilerplate, part: pa.Table, counted: pa.Table) -> pa.Table:
     """The main texts of the pages of one suffix array, given what was ``counted`` host-wide."""
-    pages = [Page(source) for source in rows["html"].to_pylist()]
-    prints = [_fingerprint(page.tokens) for page in pages]
-    distinct = dict(zip(prints, pages))
+    pages, distinct = _open_part(part["pages"][0])
     elsewhere, n_distinct = None, len(distinct)
     if counted.num_rows:
         in_order = counted.sort_by([("wave", "ascending"), ("bucket", "ascending")])
-        elsewhere, n_distinct = _unpack(in_order["elsewhere"]), counted["n_distinct"][0].as_py()
-    streams = [page.tokens for page in distinct.values()]
+        elsewhere, n_distinct = _counts(in_order["elsewhere"]), counted["n_distinct"][0].as_py()
+    streams = list(distinct.values())
     by_token = dict(zip(distinct, pages_sharing(streams, rule.min_tokens, elsewhere)))
 
     texts = []
-    for page_print, page in zip(prints, pages):
-        blocks = [block for block in page.blocks if not block.in_furniture]
+    for _, _, stream, layout in pages:
+        blocks = _blocks(distinct[stream], layout)
         unique, in_template = set(), set()
         for block in blocks:
             uncovered = int((block.end - block.start) * (1 - rule.min_coverage))
-            sharing = int(np.sort(by_token[page_print][block.start : block.end])[uncovered])
+            sharing = int(np.sort(by_token[stream][block.start : block.end])[uncovered])
             if sharing == 1:
                 unique.add(block.start)
             elif sharing >= rule.template_pages and sharing / n_distinct >= rule.template_share:
                 in_template.add(block.start)
         main_text = _main_text(blocks, unique, in_template)
         texts.append("\n\n".join(block.text for block in main_text))
-    return rows.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+    ids, urls, *_ = zip(*pages)
+    columns = [pa.array(ids, pa.int64()), pa.array(urls, pa.string()), pa.array(texts, pa.string())]
+    return pa.table(columns, ["page_id", "url", "text"])
 
 
-def _print_pages(
-    rule: Boilerplate, wave: int | None, batches: Iterator[pa.RecordBatch]
+def _counts(packed: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([unpack_integers(own, "<u4") for own in packed.to_pylist()])
+
+
+def _tally(
+    rule: Boilerplate, wave: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Each page's fingerprint, with its distinct windows of one ``wave`` if that is given."""
+    """Each part's distinct windows of one ``wave`` by bucket, with two counts of their pages.
 
-    def of_wave(tokens: list[str]) -> np.ndarray | None:
-        if wave is None:
-            return None
+    The first is of all distinct pages; the second leaves out ``copies``, which another part counts.
+    The windows ascend, and are given by their differences, which take less room.
+    """
+
+    def of_wave(tokens: list[str]) -> np.ndarray:
         windows = _windows(tokens, rule.min_tokens)
         windows = np.sort(windows[_range_of(windows, _WAVES) == wave])
         return np.append(windows[:1], windows[1:][windows[1:] != windows[:-1]])
 
-    for batch in slices(batches, "html", rule.array_bytes):
-        streams = [Page(source).tokens for source in batch["html"].to_pylist()]
-        yield (
-            batch.select(["host", "part", "n_parts"])
-            .append_column("page", pa.array(map(_fingerprint, streams), pa.int64()))
-            .append_column("windows", pa.array(map(of_wave, streams), pa.list_(pa.int64())))
-        )
-
-
-def _tally(pages: pa.Table, copies: pa.Table) -> pa.Table:
-    """A part's distinct windows by bucket, each with two counts of the pages that have it.
-
-    The first is of all distinct pages; the second leaves out ``copies``, which another part counts.
-    """
-    prints, firsts = np.unique(pages["page"].to_numpy(), return_index=True)
-    copied = firsts[np.isin(prints, copies["page"].to_pylist())]
-    every, of_copies = (
-        pages["windows"].take(rows).combine_chunks().flatten().to_numpy()
-        for rows in (firsts, copied)
-    )
-    windows, n_here = np.unique(every, return_counts=True)
-    n_copied = np.bincount(np.searchsorted(windows, of_copies), minlength=len(windows))
-    n_pages = np.column_stack([n_here, n_here - n_copied])
-    buckets, starts = np.unique(_range_of(windows, pages["n_parts"][0].as_py()), return_index=True)
-    spans = list(map(slice, starts, [*starts[1:], None]))
-    tallies = {
-        "bucket": buckets,
-        "windows": pa.array([windows[span].astype("<i8").tobytes() for span in spans], pa.binary()),
-        "n_pages": pa.array([_pack(n_pages[span]) for span in spans], pa.binary()),
-    }
-    part = {name: pa.repeat(pages[name][0], len(buckets)) for name in ("host", "part")}
-    return pa.table(part | tallies)
+    for part in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
+        _, distinct = _open_part(part["pages"][0])
+        by_page = {_fingerprint(stream): of_wave(tokens) for stream, tokens in distinct.items()}
+        windows, n_here = np.unique(np.concatenate(list(by_page.values())), return_counts=True)
+        n_pages = np.column_stack([n_here, n_here])
+        for copy in part["copies"][0].as_py() or ():
+            n_pages[np.searchsorted(windows, by_page[copy]), 1] -= 1
+        n_buckets = _WAVES * math.ceil(part["n_parts"][0].as_py() / _PARTS_PER_BUCKET)
+        buckets, starts = np.unique(_range_of(windows, n_buckets), return_index=True)
+        spans = list(map(slice, starts, [*starts[1:], None]))
+        steps = [pack_integers(np.diff(windows[span], prepend=0), "<i8") for span in spans]
+        counts = [pack_integers(n_pages[span], "<u4") for span in spans]
+        tallies = {
+            "bucket": buckets,
+            "windows": pa.array(steps, pa.binary()),
+            "n_pages": pa.array(counts, pa.binary()),
+        }
+        origin = {name: pa.repeat(part[name][0], len(buckets)) for name in ("host", "part")}
+        yield pa.record_batch(origin | tallies)
 
 
 def _sum_bucket(tallies: pa.Table) -> pa.Table:
     """For each window of each tally, its pages on the host that the tally's part does not have."""
-    windows = [np.frombuffer(own, "<i8") for own in tallies["windows"].to_pylist()]
-    n_here, n_counted = _unpack(tallies["n_pages"]).reshape(-1, 2).T
+    windows = [unpack_integers(own, "<i8").cumsum() for own in tallies["windows"].to_pylist()]
+    n_here, n_counted = _counts(tallies["n_pages"]).reshape(-1, 2).T
     _, numbers = np.unique(np.concatenate(windows), return_inverse=True)
     elsewhere = np.bincount(numbers, n_counted)[numbers] - n_here
     by_tally = np.split(elsewhere, np.cumsum([len(own) for own in windows])[:-1])
-    packed = pa.array(map(_pack, by_tally), pa.binary())
+    packed = pa.array([pack_integers(own, "<u4") for own in by_tally], pa.binary())
     return tallies.select(["host", "part", "bucket"]).append_column("elsewhere", packed)
 
 
-def _count_across_parts(pages: DataFrame, rule: Boilerplate) -> DataFrame:
-    """For each part of a salted host, its windows' pages ``elsewhere`` among all ``n_distinct``.
+def _together(waves: Iterable[DataFrame]) -> DataFrame:
+    return reduce(lambda done, wave: done.union(wave), waves)
 
-    A host has as many buckets as parts, and even the hottest window has one entry for each part.
-    """
 
-    def printed(wave: int | None) -> DataFrame:
-        sources = pages.select("host", "part", "n_parts", "html")
-        return sources.mapInArrow(partial(_print_pages, rule, wave), _WINDOWS)
+def _count_across_parts(parts: DataFrame, rule: Boilerplate) -> DataFrame:
+    """For each part of a salted host, its windows' pages ``elsewhere`` among all ``n_distinct``.
 
-    prints = settle(printed(None).select("host", "part", "page").distinct())
+    A host's buckets grow with its parts, and even the hottest window has one entry for each part.
+    """
+    prints = parts.select("host", "part", F.explode("prints").alias("page"))
     firsts = prints.groupBy("host", "page").agg(F.min("part").alias("first_part"))
     copies = settle(prints.join(for_hot_keys(firsts), ["host", "page"]).where("part > first_part"))
     hosts = settle(firsts.groupBy("host").agg(F.count("*").alias("n_distinct")))
+    by_part = copies.groupBy("host", "part").agg(F.collect_list("page").alias("copies"))
+    by_part = (F.broadcast if copies.count() <= MAX_BROADCAST_ROWS else never_broadcast)(by_part)
+    parts = parts.drop("prints").join(by_part, ["host", "part"], "left")
 
     def counted(wave: int) -> DataFrame:
-        parts = printed(wave).groupBy("host", "part").cogroup(copies.groupBy("host", "part"))
-        buckets = parts.applyInArrow(_tally, _TALLIES).groupBy("host", "bucket")
+        buckets = parts.mapInArrow(partial(_tally, rule, wave), _TALLIES).groupBy("host", "bucket")
         return settle(buckets.applyInArrow(_sum_bucket, _ELSEWHERE).withColumn("wave", F.lit(wave)))
 
-    waves = reduce(lambda done, wave: done.union(wave), map(counted, range(_WAVES)))
+    waves = _together(map(counted, range(_WAVES)))
     return waves.join(broadcast_if_few(hosts), "host")
 
 
@@ -292,10 +349,22 @@ def extract_main_text(pages: DataFrame, rule: Boilerplate = Boilerplate()) -> Da
     n_parts = F.ceil(F.sum(F.octet_length("html") + _PAGE_BYTES) / rule.array_bytes)
     sizes = pages.groupBy("host").agg(n_parts.alias("n_parts"), F.count("*").alias("n_host_pages"))
     large = broadcast_if_few(settle(sizes.where("n_parts > 1")))
-    part = F.zeroifnull(F.pmod(F.xxhash64("page_id", "url", "html"), F.col("n_parts")))
-    pages = pages.join(large, "host", "left").withColumn("part", part)
-    counted = _count_across_parts(pages.where("n_parts > 1"), rule)
-    arrays = pages.select("host", "part", "page_id", "url", "html").groupBy("host", "part")
-    return arrays.cogroup(counted.groupBy("host", "part")).applyInArrow(
-        lambda rows, counts: _extract(rule, rows, counts), _EXTRACTED
-    )
+    pages = pages.join(large.select("host", "n_parts"), "host", "left").fillna({"n_parts": 1})
+    part = F.pmod(F.xxhash64("page_id", "url", "html"), F.col("n_parts"))
+    pages = pages.withColumn("part", part)
+    wave = F.pmod(F.xxhash64("host", "part"), F.lit(_WAVES))
+
+    def gathered(number: int) -> DataFrame:
+        parsed = pages.where(wave == number).mapInArrow(partial(_parse, rule), _PARSED)
+        return settle(parsed.groupBy("host", "part").applyInArrow(_gather, _GATHERED))
+
+    parts = [gathered(number) for number in range(_WAVES)]
+    counted = _count_across_parts(_together(parts).where("n_parts > 1"), rule)
+
+    def extracted(number: int) -> DataFrame:
+        own = counted.where(wave == number).groupBy("host", "part")
+        arrays = parts[number].groupBy("host", "part").cogroup(own)
+        texts = arrays.applyInArrow(lambda rows, counts: _extract(rule, rows, counts), _EXTRACTED)
+        return settle(texts) if number < _WAVES - 1 else texts
+
+    return _together(map(extracted, range(_WAVES)))

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from modelkiln.llm import queries
+from modelkiln.llm import html_extraction, queries
 from modelkiln.llm.html_blocks import Page
 from modelkiln.llm.html_extraction import Boilerplate, extract_main_text, pages_sharing
 from tests.llm.corpus import prose
@@ -141,3 +141,19 @@ def test_odd_pages(spark):
     expected = [(1, ""), (2, ""), (None, "plain"), (None, "plain"), (3, ""), (3, long)]
     assert_rows(extracted(spark, pages), expected)
     assert extracted(spark, []).isEmpty()
+
+
+@pytest.mark.parametrize("max_broadcast_rows", [0, 1000])
+def test_the_pages_of_a_divided_host_are_parsed_once(spark, monkeypatch, max_broadcast_rows):
+    n_parsed = spark.sparkContext.accumulator(0)
+
+    def counted_page(source):
+        n_parsed.add(1)
+        return Page(source)
+
+    monkeypatch.setattr(html_extraction, "Page", counted_page)
+    monkeypatch.setattr(html_extraction, "MAX_BROADCAST_ROWS", max_broadcast_rows, raising=False)
+    stories = [prose(n % 12, 40) for n in range(20)]
+    pages = [(n, "http://a.example", unlabelled_page([own], 0)) for n, own in enumerate(stories)]
+    assert_rows(extracted(spark, pages, Boilerplate(array_bytes=4000)), enumerate(stories))
+    assert n_parsed.value == len(pages)
