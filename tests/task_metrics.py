@@ -16,6 +16,11 @@ def stages_of(spark: SparkSession, work: Callable[[], object]) -> list:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = map(store.lastStageAttempt, {number for job in jobs for number in job.stageIds})
-    return [stage for stage in stages if stage.numCompleteTasks()]
+    stages = {}
+    for job in map(tracker.getJobInfo, tracker.getJobIdsForGroup(group)):
+        # A long session forgets its skipped stages first. None that ran may be missing.
+        known = {n: store.lastStageAttempt(n) for n in job.stageIds if tracker.getStageInfo(n)}
+        n_tasks = sum(stage.numCompleteTasks() for stage in known.values())
+        assert n_tasks >= store.job(job.jobId).numCompletedTasks()
+        stages |= known
+    return [stage for stage in stages.values() if stage.numCompleteTasks()]
