@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelkiln.config import load_monitoring
-from modelkiln.frames import concurrently
+from modelkiln.frames import concurrently, spread_in_order
 from modelkiln.functions.columns import any_of
 from modelkiln.functions.labels import key_text, label_key
 from modelkiln.operators import alerts, timeseries
@@ -40,15 +40,18 @@ def ingest_samples(
     store = KeyedTable(spark, f"{output}/samples", identity, FOLDERS)
     rejected = KeyedTable(spark, f"{output}/rejected", [*identity, "value"], ["day"])
 
-    def greatest(rows: DataFrame) -> DataFrame:
-        return in_folders(timeseries.distinct_samples(rows))
-
     def apply(batch: DataFrame) -> None:
+        def greatest(rows: DataFrame) -> DataFrame:
+            # A range of time holds all repeats of its samples and fills few folders, so one shuffle
+            # serves both. Each sample of the batch may bring a stored one along.
+            ranges = spread_in_order(rows.drop(*FOLDERS), ["ts", *SERIES], 2 * batch.count())
+            return in_folders(timeseries.distinct_samples(ranges))
+
         recent = near(batch) if store.exists() else everything
         unusable = batch.withColumn("reason", F.expr(_REJECTION)).where("reason IS NOT NULL")
         concurrently(
             spark,
-            lambda: store.merge(keyed(batch), greatest, recent),
+            lambda: store.merge(keyed(batch), greatest, recent, clustered=True),
             lambda: rejected.merge(keyed(unusable), lambda rows: rows.distinct(), recent),
         )
 
