stream_alert_transitions: keep a backlog without shuffling it

Symptom: Following the alerts shuffled 291 MB for 45 MB of samples.
Evidence: 107 MB of that only gathered the 4.5 million watched samples by day before they were kept in the inputs table, where each task then sorted up to 84 MB. The evaluation deals them anew by series anyway.
Fix: In a windowed stream, the tasks that read the first or a large batch write it themselves, with an open file per day and no sort. Small later batches are still gathered into a file per day.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 717 -> 814 s, shuffle 3.21 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 1.03 GB, longest task 10 -> 18 s, peak JVM execution memory of a task 671 -> 415 MB; at 6 GB of input CPU 3556 -> 3686 s, shuffle 20.91 -> 10.10 GB, spill 4.83 -> 3.14 GB, read 5.43 -> 6.19 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 2248 -> 906 MB; with hot keys, at 1 GB of input CPU 890 -> 967 s, shuffle 3.85 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 1.10 GB, longest task 12 -> 23 s, peak JVM execution memory of a task 671 -> 537 MB.

@@ -4,7 +4,7 @@ import json
 import math
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from modelkiln.session import scratch_folder, shared_folder
+from modelkiln.session import scratch_folder, setting, shared_folder
 
 CONCURRENT_ACTIONS = 8
 
 # How many narrow rows a task sorts or groups at most, where their number is known.
 ROWS_PER_TASK = 200_000
 
+# How many files a task writes to at once at most. Each holds its buffers and its compressed rows.
+OPEN_FILES = 64
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor."""
@@ -67,6 +70,14 @@ def spread_in_order(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFr
     return rows.repartitionByRange(max(1, math.ceil(n_rows / ROWS_PER_TASK)), *keys)
 
 
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager:
+    """A block in which a task keeps a file open per folder, instead of sorting its rows by folder.
+
+    A task that reaches ``OPEN_FILES`` folders sorts the rest of its rows after all.
+    """
+    return setting(spark, "spark.sql.maxConcurrentOutputFileWriters", OPEN_FILES)
+
+
 def for_hot_keys(aggregate: DataFrame) -> DataFrame:
     """Prepare an aggregate for being joined, on its own keys, to rows in which some keys are hot.
 

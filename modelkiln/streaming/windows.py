@@ -12,7 +12,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelkiln.frames import broadcast_if_small, cached
+from modelkiln.frames import ROWS_PER_TASK, broadcast_if_small, cached, unsorted_writes
 from modelkiln.functions.times import SECONDS_PER_DAY, period_number, utc_day
 from modelkiln.sources.ledgers import KeyedTable, Ledger, Scope, matching
 from modelkiln.streaming.runner import run_batches
@@ -80,13 +80,19 @@ def maintain_windows(
     def dated_results(rows: DataFrame) -> DataFrame:
         return compute(rows.drop("day")).withColumn("day", utc_day(time_column))
 
+    def keep(batch: DataFrame, is_backlog: bool) -> None:
+        # The tasks that read a backlog meet few days each, so they write it themselves. The many
+        # small batches after it are worth gathering into a file per day.
+        with unsorted_writes(batch.sparkSession):
+            inputs.append(batch, is_backlog)
+
     def apply(batch: DataFrame) -> None:
         if not results.exists():
-            inputs.append(batch)
+            keep(batch, is_backlog=True)
             results.restate(dated_results(inputs.read()))
             return
         with cached(batch):
-            inputs.append(batch)
+            keep(batch, is_backlog=batch.count() > ROWS_PER_TASK)
             context = inputs.read(near(batch, "ts", keys, reach_seconds, (-1, 0, 1)))
             affected = near(batch, time_column, keys, reach_seconds, (0, 1))
             results.restate(affected(dated_results(context)), affected)
