stream_alert_transitions: shuffle a series' readings by the hour

Symptom: Evaluating the alert rules shuffled 184 MB for 45 MB of samples.
Evidence: 79 MB were 4.9 million readings on their way to their points. They were dealt by evaluation time, which scatters each series over all tasks, so its labels were written again for every task.
Fix: Deal the readings of series that stay apart by series and hour, so that their labels compress away. Combined signals are still dealt by evaluation time, so a busy instance or hour stays spread over many tasks.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 717 -> 814 s, shuffle 3.21 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 1.03 GB, longest task 10 -> 18 s, peak JVM execution memory of a task 671 -> 415 MB; at 6 GB of input CPU 3556 -> 3686 s, shuffle 20.91 -> 10.10 GB, spill 4.83 -> 3.14 GB, read 5.43 -> 6.19 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 2248 -> 906 MB; with hot keys, at 1 GB of input CPU 890 -> 967 s, shuffle 3.85 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 1.10 GB, longest task 12 -> 23 s, peak JVM execution memory of a task 671 -> 537 MB.

@@ -9,7 +9,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -54,7 +54,7 @@ def task_count(spark: SparkSession, n_rows: int, fewest: int, most: int) -> int:
     return max(1, min(cores, n_rows // fewest), math.ceil(n_rows / most))
 
 
-def spread(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+def spread(rows: DataFrame, keys: Sequence[Column | str], n_rows: int) -> DataFrame:
     """Prepare about ``n_rows`` rows for being grouped by ``keys``, in tasks of a bounded size.
 
     Spark sizes tasks by compressed bytes, within a set number of partitions. Rows that repeat long

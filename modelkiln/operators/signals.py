@@ -116,6 +116,17 @@ def _value(signal: Signal) -> Column:
     return F.expr(shown[signal.unit].format(value))
 
 
+def _stretch(signals: Mapping[str, Signal], grid: Grid) -> Column:
+    """Numbers the stretches of steps whose readings are shuffled together.
+
+    Series that stay apart travel by the block, so that their repeated labels compress away. Those
+    that are combined travel by the step, because any number of them may meet in a point.
+    """
+    apart = [name for name, signal in signals.items() if not signal.combine]
+    block = F.floor(F.col("step") / grid.block_steps)
+    return F.when(F.col("signal").isin(apart), block).otherwise(F.col("step"))
+
+
 def count_samples(samples: DataFrame, signals: Iterable[Signal]) -> int:
     """How many samples some signals read at most; their labels are not looked at."""
     metrics = [name for signal in signals for name in signal.metrics]
@@ -137,13 +148,14 @@ def evaluate(samples: DataFrame, signals: Mapping[str, Signal], grid: Grid = Gri
         parts.append(_readings(samples, group, grid, n_read))
         n_samples += n_read
     readings = reduce(DataFrame.union, parts)
+    stretch = _stretch(signals, grid)
     # Only what is combined across instances shrinks by being aggregated before the shuffle.
     if any(not signal.combine or "instance" in signal.by for signal in signals.values()):
-        readings = spread(readings, _POINT, n_samples)
+        readings = spread(readings, ["signal", "instance", "label_key", stretch], n_samples)
     undivided = [name for name, signal in signals.items() if not signal.divided_by]
     value = switch(F.col("signal"), {name: _value(signal) for name, signal in signals.items()})
     return (
-        readings.groupBy(*_POINT)
+        readings.groupBy(*_POINT, stretch)
         .agg(
             F.expr("sum(if(is_divisor, NULL, reading)) AS top_sum"),
             F.expr("count_if(NOT is_divisor) AS top_count"),
