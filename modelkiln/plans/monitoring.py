@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelkiln.config import load_monitoring, load_relabelling
-from modelkiln.frames import materialize
+from modelkiln.frames import bounded_scans, is_clustered, materialize, unsorted_writes
 from modelkiln.functions.times import MICROS_PER_SECOND, as_utc
 from modelkiln.operators import alerts, relabel, signals
 from modelkiln.sources.ledgers import KeyedTable, Ledger
@@ -18,14 +18,22 @@ from modelkiln.sources.sample_store import (
     is_kept,
     retention_limit,
 )
-from modelkiln.sources.tables import read_table
+from modelkiln.sources.tables import is_columnar, read_table
 
 RETENTION_DAYS = 15
 
 
 def store_samples(spark: SparkSession, samples: str, store: str) -> DataFrame:
-    """Publish the samples, exactly as they are, as a store with a folder per UTC day and hour."""
+    """Publish the samples, exactly as they are, as a store with a folder per UTC day and hour.
+
+    Files of scraped samples usually cover a few hours each. If a pass over the times confirms that,
+    the tasks that read the samples write them. Otherwise they are first gathered by folder.
+    """
     dated = in_folders(read_table(spark, samples, "metric_samples"))
+    if is_columnar(samples):
+        with bounded_scans(spark, dated.count()), unsorted_writes(spark):
+            if is_clustered(dated, FOLDERS):
+                return publish(dated, store, partition_by=FOLDERS).read()
     return publish(dated.hint("rebalance", *FOLDERS), store, partition_by=FOLDERS).read()
 
 
